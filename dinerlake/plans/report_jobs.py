@@ -22,6 +22,17 @@ def _ts(value: dt.datetime) -> str:
     return value.strftime("%Y-%m-%d %H:%M:%S")
 
 
+def render_sql(sql: str, as_of: dt.datetime) -> str:
+    """Fill the ``{name}`` cut-off placeholders of a SQL statement for ``as_of``.
+
+    Only the known placeholder names are replaced, so struct literals in braces
+    pass through untouched.
+    """
+    for key, value in sql_params(as_of).items():
+        sql = sql.replace("{" + key + "}", value)
+    return sql
+
+
 def sql_params(as_of: dt.datetime) -> dict[str, str]:
     """Literal cut-offs that the SQL statements below are rendered with."""
     return {
@@ -117,7 +128,7 @@ def format_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The same reports in SQL, rendered with ``sql_params(as_of)``.
+# The same reports in SQL; ``render_sql`` fills in the cut-offs.
 
 _PAID_SALES = """
 SELECT {bucket} AS period, count(*) AS order_count, coalesce(sum(total_amount), 0) AS total_sales

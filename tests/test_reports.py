@@ -7,7 +7,6 @@ from dinerlake.session import DEFAULT_AS_OF
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
-PARAMS = jobs.sql_params(DEFAULT_AS_OF)
 
 CASES = [
     ("sales_daily", lambda s, r: jobs.sales_daily(s, r), jobs.SALES_PER_DAY_SQL),
@@ -32,7 +31,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, scale, name, job, sql):
     root = data_dir(scale)
-    assert_same(job(spark, root), root, sql.format(**PARAMS))
+    assert_same(job(spark, root), root, jobs.render_sql(sql, DEFAULT_AS_OF))
 
 
 def test_unknown_sales_period_is_refused(spark):
