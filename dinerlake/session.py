@@ -52,14 +52,29 @@ def resolve_as_of(spark: SparkSession, as_of: _dt.datetime | str | None) -> _dt.
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage write there. It must be set on the session
-    (``spark.checkpoint.dir``); a machine-local default would not survive
-    the loss of an executor, so none is invented here.
+    Iterative jobs cut their lineage there, so a lost executor costs a re-read,
+    not a recomputation of every earlier round. On a cluster the setting is
+    required: a machine-local folder would not survive the loss of a node. A
+    single-machine session (``local`` master) without the setting gets a fresh
+    folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="dinerlake-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and continue from the stored copy."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
