@@ -55,7 +55,10 @@ def with_items(orders: DataFrame, items: DataFrame, as_of: dt.datetime | None =
     order without lines gets an empty array. With ``as_of`` each line also gets
     ``is_new``: added strictly later than ``as_of`` minus 30 seconds.
     """
-    lines = _line_struct(items)
+    # Lines are a fact table: join them by shuffle on the order id (never by a
+    # broadcast sized from compressed file statistics) so that the grouping
+    # below reuses the join's partitioning.
+    lines = _line_struct(items).hint("shuffle_merge")
     joined = orders.join(lines, orders["id"] == lines["_order_id"], "left")
     others = [F.first(c).alias(c) for c in orders.columns if c != "id"]
     grouped = joined.groupBy("id").agg(*others, F.collect_set("_line").alias("_lines"))

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from dinerlake import schemas
 from dinerlake.operators.commands import CONSTRAINT, NOT_FOUND, UNKNOWN_OP, items_amount, validation_error
 from dinerlake.operators.shaping import broadcast_if_small
-from dinerlake.session import cut_lineage
+from dinerlake.session import cut_lineage, reuse
 
 ORDER_OPS = ("create", "add_items", "cancel_item", "cancel_order", "ready", "pay", "delete")
 # Status that each status-setting request leaves behind.
@@ -174,7 +174,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     """Apply a command log in ``seq`` order to ``state`` (default: empty tables)."""
     spark = commands.sparkSession
     state = state or ReplayState.empty(spark)
-    cmds = cut_lineage(commands.dropDuplicates(["seq"]))
+    cmds = reuse(commands.dropDuplicates(["seq"]))
     op = F.col("op")
 
     # --- creates: validation, id reuse -------------------------------------------
@@ -196,9 +196,9 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     initial_active = state.orders.where(F.col("status") == "active").select("id", "table_number")
     initial_ends = (initial_active.join(enders, initial_active["id"] == enders["_eo"], "left")
                     .groupBy("id", "table_number").agg(F.min("_es").alias("end")))
-    admitted = admitted_creates(cut_lineage(ends), initial_ends.select("table_number", "end"))
+    admitted = admitted_creates(reuse(ends), initial_ends.select("table_number", "end"))
     accepted = candidates.join(admitted, "seq", "left_semi")
-    accepted = cut_lineage(accepted)
+    accepted = reuse(accepted)
     busy = candidates.join(admitted, "seq", "left_anti").select("seq", F.lit("table_busy").alias("error"))
 
     # --- every order's lifetime: born, deleted ------------------------------------
@@ -207,7 +207,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     deletes = cmds.where(op == "delete").select(F.col("order_id").alias("_do"), F.col("seq").alias("_ds"))
     lives = (born.join(deletes, (F.col("order_id") == F.col("_do")) & (F.col("_ds") > F.col("_born")), "left")
              .groupBy("order_id", "_born", "table_number").agg(F.min("_ds").alias("_died")))
-    lives = cut_lineage(lives)
+    lives = reuse(lives)
 
     # --- requests on existing orders ----------------------------------------------
     others = cmds.where(op.isin(*[o for o in ORDER_OPS if o not in ("create", "cancel_item")]))
@@ -219,7 +219,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     others = others.withColumn("error", F.when(F.col("_lo").isNull(), F.lit(NOT_FOUND))
                                .when((op == "add_items") & bad_items, F.lit(CONSTRAINT))
                                .when((op == "cancel_order") & F.col("reason").isNull(), F.lit(CONSTRAINT)))
-    others = cut_lineage(others)
+    others = reuse(others)
     applied = others.where(F.col("error").isNull())
 
     # --- lines: their birth and order ---------------------------------------------
@@ -236,7 +236,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
              .unionByName(new_lines(applied.where(op == "add_items"))))
     lines = lines.join(lives.select(F.col("order_id").alias("_lo"), "_died"), F.col("order_id") == F.col("_lo"),
                        "left").drop("_lo")
-    lines = cut_lineage(lines)
+    lines = reuse(lines)
 
     # --- line cancellations ------------------------------------------------------
     cancel_items = cmds.where(op == "cancel_item")
@@ -250,7 +250,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
         F.max_by(F.struct("_lid", "_line_order", "_amount"), "_lborn").alias("_line"))
     hits = hits.withColumn("error", F.when(F.col("_line._lid").isNull(), F.lit(NOT_FOUND))
                            .when(F.col("reason").isNull(), F.lit(CONSTRAINT)))
-    hits = cut_lineage(hits)
+    hits = reuse(hits)
     item_cancels = hits.where(F.col("error").isNull())
 
     # --- final orders ------------------------------------------------------------

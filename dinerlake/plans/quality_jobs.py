@@ -122,7 +122,7 @@ _ORPHANS_SQL = "\nUNION ALL ".join(
     for child, column, parent in quality.FOREIGN_KEYS
 )
 
-ORPHAN_ROWS_SQL = "SELECT DISTINCT * FROM (" + _ORPHANS_SQL.replace("{prefix}", "") + ")"
+ORPHAN_ROWS_SQL = "SELECT DISTINCT * FROM (" + _ORPHANS_SQL.replace("{prefix}", "orphan:") + ")"
 
 DATA_QUALITY_AUDIT_SQL = (
     "SELECT DISTINCT * FROM (" + _ROW_RULES_SQL + _KEY_RULES_SQL + "\nUNION ALL "

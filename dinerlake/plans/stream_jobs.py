@@ -1,9 +1,11 @@
 """Replay, intake and streaming jobs over a snapshot folder.
 
 The streaming jobs run their Structured Streaming query over the snapshot's
-log until it is drained (``availableNow``), into a new folder under the
-session's checkpoint folder, and return the final state of their view, which
-equals the batch replay of the same log.
+log until it is drained (``availableNow``), into a folder under the session's
+checkpoint folder, and return the final state of their view, which equals the
+batch replay of the same log. One stream feeds all views of a log: within a
+session, the views of the same log resume the same query from its checkpoint,
+so a later call only processes files that arrived since.
 """
 
 from __future__ import annotations
@@ -57,12 +59,24 @@ def write_order_intake(spark: SparkSession, root: str, out_root: str, ledger: st
     result.ledger.write.mode("errorifexists").parquet(f"{out_root}/intake_ledger.parquet")
 
 
+# Output folder of each log's stream in this process: (application, log, clock) -> folder.
+_STREAM_FOLDERS: dict[tuple, str] = {}
+
+
+def _stream_folder(spark: SparkSession, label: str, source: str, *key) -> str:
+    ident = (spark.sparkContext.applicationId, label, source, *key)
+    if ident not in _STREAM_FOLDERS:
+        _STREAM_FOLDERS[ident] = orders.scratch_root(spark, label)
+    return _STREAM_FOLDERS[ident]
+
+
 def run_order_views(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> str:
     """Drain the snapshot's command log through the order-view stream; returns its folder."""
     s = Snapshot(spark, root)
-    out_root = out_root or orders.scratch_root(spark, "orders")
-    query = orders.run_order_views(spark, table_path(root, "order_commands"), out_root, s.waiters,
-                                   s.daily_sessions, resolve_as_of(spark, as_of))
+    as_of = resolve_as_of(spark, as_of)
+    source = table_path(root, "order_commands")
+    out_root = out_root or _stream_folder(spark, "orders", source, as_of)
+    query = orders.run_order_views(spark, source, out_root, s.waiters, s.daily_sessions, as_of)
     query.awaitTermination()
     return out_root
 
@@ -74,6 +88,11 @@ def stream_admission(spark: SparkSession, root: str) -> DataFrame:
     return decisions.where(F.col("op") == "create").select("seq", "order_id", "table_number", "error")
 
 
+def stream_order_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The change event of every applied order command, with the order's table."""
+    return orders.appended(spark, run_order_views(spark, root), "events")
+
+
 def stream_ready_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One alert per applied ready command, for all waiters."""
     return orders.appended(spark, run_order_views(spark, root), "alerts")
@@ -91,8 +110,8 @@ def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 def _dimension_events(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
-    menu_out = orders.scratch_root(spark, "menu")
-    staff_out = orders.scratch_root(spark, "staff")
+    menu_out = _stream_folder(spark, "menu", table_path(root, "menu_changes"))
+    staff_out = _stream_folder(spark, "staff", table_path(root, "staff_changes"))
     refs = (s.daily_sessions, s.dining_orders, s.order_items, s.cancellations)
     menu_q = dimensions.run_dimension_log(spark, "menu", table_path(root, "menu_changes"), menu_out, s.menu_items)
     staff_q = dimensions.run_dimension_log(spark, "staff", table_path(root, "staff_changes"), staff_out, s.waiters,

@@ -37,3 +37,27 @@ def test_report_matches_sql(spark, scale, name, job, sql):
 def test_unknown_sales_period_is_refused(spark):
     with pytest.raises(ValueError):
         jobs.sales_report(spark, data_dir("sf0.001"), "year")
+
+
+def test_indian_grouping_and_labels(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from dinerlake.operators.reports import format_report
+
+    rows = [
+        (dt.date(2024, 3, 4), 1234567, Decimal("1234.50")),
+        (dt.date(2024, 3, 5), 5, Decimal("100000.00")),
+        (dt.date(2024, 3, 6), 0, None),
+        (dt.date(2024, 12, 25), 12, Decimal("-12345678.05")),
+        (dt.date(2024, 1, 1), 100, Decimal("999.99")),
+        (dt.date(2024, 1, 2), 1000, Decimal("0.10")),
+    ]
+    df = spark.createDataFrame(rows, "period date, order_count bigint, total_sales decimal(20,2)")
+    got = {r.period: (r.period_label, r.sales_text, r.count_text, r.label_text) for r in format_report(df).collect()}
+    assert got[dt.date(2024, 3, 4)] == ("03-04", "1,234.5", "12,34,567", "03-04")
+    assert got[dt.date(2024, 3, 5)] == ("03-05", "1,00,000", "5", "03-05")
+    assert got[dt.date(2024, 3, 6)] == ("03-06", "0", "0", "03-06")
+    assert got[dt.date(2024, 12, 25)] == ("12-25", "-1,23,45,678.05", "12", "12-25")
+    assert got[dt.date(2024, 1, 1)][1:3] == ("999.99", "100")
+    assert got[dt.date(2024, 1, 2)][1:3] == ("0.1", "1,000")
