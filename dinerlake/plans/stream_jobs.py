@@ -19,6 +19,7 @@ from dinerlake.session import resolve_as_of
 from dinerlake.sources.requests import parse_order_requests
 from dinerlake.sources.tables import Snapshot, table_path
 from dinerlake.streaming import dimensions, orders
+from dinerlake.streaming import requests as request_stream
 
 
 def replay_order_commands(spark: SparkSession, root: str) -> DataFrame:
@@ -108,6 +109,14 @@ def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return orders.latest_version(spark, run_order_views(spark, root), "dashboard")
 
 
+def stream_parse_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Typed commands decoded from the raw request feed as it streamed in."""
+    source = table_path(root, "raw_requests")
+    out_root = _stream_folder(spark, "requests", source)
+    request_stream.run_request_decoder(spark, source, out_root).awaitTermination()
+    return orders.appended(spark, out_root, "commands")
+
+
 def _dimension_events(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     menu_out = _stream_folder(spark, "menu", table_path(root, "menu_changes"))

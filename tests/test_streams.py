@@ -116,3 +116,17 @@ def test_order_intake_matches_sql_and_reruns_add_nothing(spark, scratch_dir):
     second = os.path.join(scratch_dir, "v2")
     stream_jobs.write_order_intake(spark, first, second, ledger=f"{first}/intake_ledger.parquet")
     assert spark.read.parquet(f"{second}/dining_orders.parquet").count() == added
+
+
+def test_request_stream_equals_batch_decoding(spark, scratch_dir):
+    from dinerlake.sources.requests import parse_order_requests
+    from dinerlake.streaming.requests import run_request_decoder
+
+    root = data_dir("sf0.01")
+    source = os.path.join(scratch_dir, "raw")
+    _split(f"{root}/raw_requests.parquet", source, 3)
+    out = os.path.join(scratch_dir, "decoded")
+    run_request_decoder(spark, source, out, files_per_batch=1).awaitTermination()
+    raw = Snapshot(spark, root).raw_requests
+    assert spark_rows(orders.appended(spark, out, "commands")) == spark_rows(parse_order_requests(raw))
+    assert orders.appended(spark, out, "rejects").count() == parse_order_requests(raw).where("error is not null").count()
