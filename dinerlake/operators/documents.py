@@ -105,7 +105,7 @@ def open_orders(orders: DataFrame, items: DataFrame, waiters: DataFrame) -> Data
     open_rows = orders.where(F.col("status").isin(*OPEN_STATUSES))
     docs = order_documents(open_rows, items, waiters)
     order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
-    return global_position(docs, order)
+    return global_position(docs, order, ["created_at", "id"], ["id"])
 
 
 def kitchen_orders(orders: DataFrame, items: DataFrame, waiters: DataFrame, sessions: DataFrame,

@@ -9,18 +9,21 @@ from dinerlake.functions.text import course_rank, name_contains
 from dinerlake.operators.shaping import global_position
 
 
+_MENU_KEYS = ["category", "name", "id"]
+
+
 def _menu_order():
     return [F.col("category").asc_nulls_last(), F.col("name").asc(), F.col("id").asc()]
 
 
 def available_menu(menu: DataFrame) -> DataFrame:
     """Dishes with ``available`` exactly true, numbered by category (nulls last), name, id."""
-    return global_position(menu.where(F.col("available") == F.lit(True)), _menu_order())
+    return global_position(menu.where(F.col("available") == F.lit(True)), _menu_order(), _MENU_KEYS, ["id"])
 
 
 def full_menu(menu: DataFrame) -> DataFrame:
     """Every dish, unavailable ones too, numbered by category (nulls last), name, id."""
-    return global_position(menu, _menu_order())
+    return global_position(menu, _menu_order(), _MENU_KEYS, ["id"])
 
 
 def search_menu(menu: DataFrame, text: str, trim_blank: bool = False) -> DataFrame:
@@ -42,7 +45,7 @@ def menu_in_course_order(menu: DataFrame) -> DataFrame:
 def menu_categories(menu: DataFrame) -> DataFrame:
     """Distinct non-null categories as stored, numbered in binary order."""
     cats = menu.where(F.col("category").isNotNull()).select("category").distinct()
-    return global_position(cats, [F.col("category").asc()])
+    return global_position(cats, [F.col("category").asc()], ["category"], ["category"])
 
 
 def menu_by_category(menu: DataFrame, text: str = "") -> DataFrame:
@@ -77,4 +80,4 @@ def staff_roster(waiters: DataFrame, include_manager: bool = True) -> DataFrame:
     staff = waiters.select("id", "name")
     if not include_manager:
         staff = staff.where(F.lower("name") != F.lit("manager"))
-    return global_position(staff, [F.col("name").asc(), F.col("id").asc()])
+    return global_position(staff, [F.col("name").asc(), F.col("id").asc()], ["name", "id"], ["id"])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dinerlake.session import cut_lineage
+
 # Rows a lookup table may have and still be broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -21,18 +23,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "position",
-                    partitions: int | None = None) -> DataFrame:
+def global_position(df: DataFrame, order: list[Column], columns: list[str], unique: list[str],
+                    name: str = "position", partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order`` without funnelling them through one task.
 
-    Rows are range-partitioned on the (unique) sort key and sorted within each
-    partition; ``monotonically_increasing_id`` then encodes (partition, offset in
-    partition). Per-partition row counts -- one row per partition -- give each
-    partition's starting offset. ``order`` must be a total order.
+    ``columns`` are the columns ``order`` reads, ``unique`` (among them) a
+    non-null key that identifies a row; ``order`` must be a total order. Only those key
+    columns are ranked: they are stored once in the checkpoint folder (so every
+    later read sees the same rows in the same order, and the range partitioner's
+    sample is the same in both branches below), range-partitioned on the sort
+    key and sorted within each partition. ``monotonically_increasing_id`` then
+    encodes (partition, offset in partition), and per-partition row counts --
+    one row per partition -- give each partition's starting offset. The
+    positions are joined back to the rows on ``unique``.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keys = cut_lineage(df.select(*columns))
+    ranged = keys.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_rid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_rid", 33)).withColumn(
         "_local", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
@@ -42,9 +50,11 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_start"))
     # At most one row per partition: a bounded broadcast.
-    ranked = tagged.join(F.broadcast(starts), "_part")
-    return ranked.withColumn(name, (F.col("_start") + F.col("_local") + 1).cast("int")).drop(
-        "_rid", "_part", "_local", "_start")
+    ranks = tagged.join(F.broadcast(starts), "_part").select(
+        *[F.col(c).alias(f"_k_{c}") for c in unique],
+        (F.col("_start") + F.col("_local") + 1).cast("int").alias(name))
+    cond = [df[c] == ranks[f"_k_{c}"] for c in unique]
+    return df.join(ranks, cond, "inner").drop(*[f"_k_{c}" for c in unique])
 
 
 def latest_by(key: list[Column]) -> Column:
