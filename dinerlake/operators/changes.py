@@ -64,7 +64,7 @@ def _ids(df: DataFrame, alias: str = "_id") -> DataFrame:
 
 def _exists(df: DataFrame, key: str, parent: DataFrame, flag: str) -> DataFrame:
     """``df`` plus boolean ``flag``: ``df[key]`` names a row of ``parent``."""
-    ids = broadcast_if_small(_ids(parent).withColumn(flag, F.lit(True)))
+    ids = broadcast_if_small(_ids(parent).withColumn(flag, F.lit(True)), probe=parent)
     joined = df.join(ids, df[key] == ids["_id"], "left").drop("_id")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinerlake.operators.shaping import broadcast_if_small
-
 MISSING_FIELDS = "missing_fields"
 INVALID_TABLE = "invalid_table"
 INVALID_ITEM = "invalid_item"
@@ -74,11 +72,12 @@ def first_free_per_table(requests: DataFrame, orders: DataFrame) -> DataFrame:
 
     The first request per table is a ``min`` aggregate, combined map-side, so a
     table that receives a third of all requests costs no more than any other;
-    the per-table result is joined back by a checked broadcast or a shuffle.
+    the per-table result (one row per table) is joined back, broadcast when
+    adaptive execution measures it small.
     """
     free = requests.join(busy_tables(orders), "table_number", "left_anti")
     firsts = free.groupBy("table_number").agg(F.min("seq").alias("_first"))
-    marked = requests.join(broadcast_if_small(firsts), "table_number", "left")
+    marked = requests.join(firsts, "table_number", "left")
     return marked.withColumn("accepted", F.coalesce(F.col("seq") == F.col("_first"), F.lit(False))).drop("_first")
 
 

@@ -100,7 +100,8 @@ def orphan_rows(tables: dict[str, DataFrame], label: str = "orphan:{column}") ->
     parts = []
     for child, column, parent in FOREIGN_KEYS:
         keys = tables[child].where(F.col(column).isNotNull()).select("id", F.col(column).alias("_key"))
-        parent_ids = broadcast_if_small(tables[parent].select(F.col("id").alias("_key")).distinct())
+        # Repeated parent ids do not change an anti join, so no distinct is needed.
+        parent_ids = broadcast_if_small(tables[parent].select(F.col("id").alias("_key")))
         dangling = keys.join(parent_ids, "_key", "left_anti")
         parts.append(dangling.select(F.lit(child).alias("table"), "id",
                                      F.lit(label.format(column=column)).alias("column")))

@@ -180,7 +180,8 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     # --- creates: validation, id reuse -------------------------------------------
     creates = cmds.where(op == "create").withColumn(
         "_err", validation_error(F.col("table_number"), F.col("waiter_id"), F.col("items")))
-    known_ids = broadcast_if_small(state.created_ids.select(F.col("order_id").alias("_cid")).distinct())
+    known_ids = broadcast_if_small(state.created_ids.select(F.col("order_id").alias("_cid")).distinct(),
+                                   probe=state.created_ids)
     creates = creates.join(known_ids, creates["order_id"] == known_ids["_cid"], "left")
     first_valid = F.min(F.when(F.col("_err").isNull(), F.col("seq"))).over(Window.partitionBy("order_id"))
     creates = creates.withColumn("_err", F.when(F.col("_err").isNotNull(), F.col("_err")).when(

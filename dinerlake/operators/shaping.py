@@ -11,14 +11,20 @@ from dinerlake.session import cut_lineage
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df``.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       probe: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``.
 
-    The bound is checked with a bounded count (``limit(max_rows + 1)``), which
-    stops scanning once the bound is exceeded. Beyond the bound the join is left
-    to the planner: a sort-merge join whose hot keys adaptive execution splits.
+    The bound is checked with a bounded count (``limit(max_rows + 1)``) of
+    ``probe`` -- a plain scan that ``df`` derives from by projection, filter or
+    ``distinct`` (default ``df`` itself) -- which stops reading once the bound
+    is exceeded. Beyond the bound the join is left to the planner: a sort-merge
+    join whose hot keys adaptive execution splits, or a broadcast that adaptive
+    execution picks from measured shuffle sizes. Aggregated results are not
+    passed here; adaptive execution sizes those at run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    source = df if probe is None else probe
+    if source.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
