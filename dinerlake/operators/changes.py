@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerlake import schemas
@@ -25,7 +25,7 @@ from dinerlake.operators.commands import (
     validation_error,
 )
 from dinerlake.operators.reports import distinct_lines
-from dinerlake.operators.shaping import broadcast_if_small
+from dinerlake.operators.shaping import broadcast_if_small, last_value_before, with_key_minimum
 
 ORDER_COLUMNS = schemas.ORDER_COLUMNS
 ITEM_COLUMNS = [f.name for f in schemas.ORDER_ITEMS.fields]
@@ -123,14 +123,14 @@ def create_orders(commands: DataFrame, orders: DataFrame, items: DataFrame, wait
     checked = _exists(checked, "order_id", orders, "_known_order")
     checked = _exists(checked, "waiter_id", waiters, "_known_waiter")
     checked = _exists(checked, "session_id", sessions, "_known_session")
-    first_of_id = Window.partitionBy("order_id").orderBy("seq")
     key_broken = (F.col("_known_order")
                   | (F.col("waiter_id").isNotNull() & ~F.col("_known_waiter"))
                   | (F.col("session_id").isNotNull() & ~F.col("_known_session")))
     checked = checked.withColumn("_err", F.when(F.col("_err").isNotNull(), F.col("_err"))
                                  .when(key_broken, F.lit(CONSTRAINT)))
     passed = checked.where(F.col("_err").isNull())
-    passed = passed.withColumn("_dup", F.row_number().over(first_of_id) > 1)
+    passed = with_key_minimum(passed, "order_id", F.col("seq"), "_first")
+    passed = passed.withColumn("_dup", F.col("seq") != F.col("_first")).drop("_first")
     dup = passed.where(F.col("_dup")).select("seq", F.lit(CONSTRAINT).alias("error"))
     admitted = first_free_per_table(passed.where(~F.col("_dup")).drop("_dup"), orders)
     accepted = admitted.where(F.col("accepted"))
@@ -282,8 +282,8 @@ def add_menu_items(changes: DataFrame, menu: DataFrame) -> TableChange:
     """Append dishes (always available); the first valid add of a new id wins."""
     adds = _exists(one_per_seq(changes, "add"), "id", menu, "_known")
     valid = F.col("name").isNotNull() & F.col("price").isNotNull() & ~F.col("_known")
-    first = F.min(F.when(valid, F.col("seq"))).over(Window.partitionBy("id"))
-    adds = adds.withColumn("error", F.when(~valid | (F.col("seq") != first), F.lit(CONSTRAINT)))
+    adds = with_key_minimum(adds, "id", F.when(valid, F.col("seq")), "_first")
+    adds = adds.withColumn("error", F.when(~valid | (F.col("seq") != F.col("_first")), F.lit(CONSTRAINT)))
     new = adds.where(F.col("error").isNull()).select("id", "name", "price", "category",
                                                      F.lit(True).alias("available"))
     return TableChange(menu.select(*MENU_COLUMNS).unionByName(new), _rejects(adds))
@@ -322,8 +322,8 @@ def add_waiters(changes: DataFrame, waiters: DataFrame) -> TableChange:
     """Append staff (name as given, ``created_at`` = ts); the first valid add of a new id wins."""
     adds = _exists(one_per_seq(changes, "add"), "id", waiters, "_known")
     valid = F.col("name").isNotNull() & ~F.col("_known")
-    first = F.min(F.when(valid, F.col("seq"))).over(Window.partitionBy("id"))
-    adds = adds.withColumn("error", F.when(~valid | (F.col("seq") != first), F.lit(CONSTRAINT)))
+    adds = with_key_minimum(adds, "id", F.when(valid, F.col("seq")), "_first")
+    adds = adds.withColumn("error", F.when(~valid | (F.col("seq") != F.col("_first")), F.lit(CONSTRAINT)))
     new = adds.where(F.col("error").isNull()).select("id", "name", F.col("ts").alias("created_at"))
     return TableChange(waiters.select(*WAITER_COLUMNS).unionByName(new), _rejects(adds))
 
@@ -360,12 +360,11 @@ def _existence_before(log: DataFrame, initial: DataFrame, sets: Column, resets:
     A change that can only succeed on a missing row (an add) leaves the row
     present whether or not it applied, and one that can only succeed on a
     present row (a delete) leaves it absent. So the state before a change is
-    the kind of the last such change before it, or the initial table. One
-    window per id, ordered by seq.
+    the kind of the last such change before it, or the initial table: a
+    two-level "last value before" scan per id.
     """
     kind = F.when(sets, F.lit(True)).when(resets, F.lit(False))
-    before = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    marked = log.withColumn("_kind", kind).withColumn("_last", F.last("_kind", ignorenulls=True).over(before))
+    marked = last_value_before(log.withColumn("_kind", kind), "id", "_kind", "_last")
     marked = _exists(marked, "id", initial, "_initial")
     return marked.withColumn("_exists", F.coalesce(F.col("_last"), F.col("_initial"))).drop("_kind", "_last")
 

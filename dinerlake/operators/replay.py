@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from dinerlake import schemas
 from dinerlake.operators.commands import CONSTRAINT, NOT_FOUND, UNKNOWN_OP, items_amount, validation_error
-from dinerlake.operators.shaping import broadcast_if_small
+from dinerlake.operators.shaping import broadcast_if_small, with_key_minimum
 from dinerlake.session import cut_lineage, reuse
 
 ORDER_OPS = ("create", "add_items", "cancel_item", "cancel_order", "ready", "pay", "delete")
@@ -183,9 +183,9 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     known_ids = broadcast_if_small(state.created_ids.select(F.col("order_id").alias("_cid")).distinct(),
                                    probe=state.created_ids)
     creates = creates.join(known_ids, creates["order_id"] == known_ids["_cid"], "left")
-    first_valid = F.min(F.when(F.col("_err").isNull(), F.col("seq"))).over(Window.partitionBy("order_id"))
+    creates = with_key_minimum(creates, "order_id", F.when(F.col("_err").isNull(), F.col("seq")), "_first")
     creates = creates.withColumn("_err", F.when(F.col("_err").isNotNull(), F.col("_err")).when(
-        F.col("_cid").isNotNull() | (F.col("seq") != first_valid), F.lit(CONSTRAINT))).drop("_cid")
+        F.col("_cid").isNotNull() | (F.col("seq") != F.col("_first")), F.lit(CONSTRAINT))).drop("_cid", "_first")
     candidates = creates.where(F.col("_err").isNull())
 
     # --- when does each order stop being active? ---------------------------------

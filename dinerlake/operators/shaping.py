@@ -63,7 +63,37 @@ def global_position(df: DataFrame, order: list[Column], columns: list[str], uniq
     return df.join(ranks, cond, "inner").drop(*[f"_k_{c}" for c in unique])
 
 
-def latest_by(key: list[Column]) -> Column:
-    """An ordering struct for ``max_by``: non-null first component wins over null,
-    then larger values, then the following tie-breaks."""
-    return F.struct(*key)
+def with_key_minimum(df: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """``df`` plus ``name``: the smallest ``value`` over the rows sharing ``key``.
+
+    A ``min`` aggregate (combined map-side, so a key holding a third of the rows
+    is no heavier than any other) joined back on the key, instead of a window
+    that would put all rows of a key into one task.
+    """
+    mins = df.groupBy(key).agg(F.min(value).alias(name))
+    return df.join(mins, key, "left")
+
+
+# Sequence numbers per block of the first level of a blocked scan.
+SCAN_BLOCK = 1 << 16
+
+
+def last_value_before(df: DataFrame, key: str, value: str, name: str, block: int = SCAN_BLOCK) -> DataFrame:
+    """``df`` plus ``name``: the last non-null ``value`` among rows of the same
+    ``key`` with a smaller ``seq`` (null when there is none).
+
+    Two levels, so that no key is ever one window partition: a running "last
+    non-null" inside each (key, seq block), and for rows that find nothing in
+    their own block, the last non-null value of the nearest earlier block, from
+    a running scan over the far smaller per-block summary.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)))
+    in_block = Window.partitionBy(key, "_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("_local", F.last(value, ignorenulls=True).over(in_block))
+    summary = blocked.groupBy(key, "_blk").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col("seq"))).alias("_blk_last"))
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.withColumn("_carry", F.last("_blk_last", ignorenulls=True).over(earlier)).select(
+        key, "_blk", "_carry")
+    joined = local.join(carried, [key, "_blk"], "left")
+    return joined.withColumn(name, F.coalesce("_local", "_carry")).drop("_blk", "_local", "_carry")

@@ -46,3 +46,22 @@ def test_sales_grains_add_up_to_the_same_totals(spark, rows):
     assert sums[0] == sums[1] == sums[2]
     paid = [amount or 0 for _, status, amount in rows if status == "paid"]
     assert sums[0] == (len(paid), sum(paid))
+
+
+events = st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.booleans())), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(events, st.sampled_from([1, 2, 5, 1 << 16]))
+def test_last_value_before_equals_a_scan(spark, rows, block):
+    from dinerlake.operators.shaping import last_value_before
+
+    data = [(seq * 3, key, value) for seq, (key, value) in enumerate(rows, start=1)]
+    want, last = {}, {}
+    for seq, key, value in data:
+        want[seq] = last.get(key)
+        if value is not None:
+            last[key] = value
+    df = spark.createDataFrame(data, "seq bigint, id int, v boolean")
+    got = {r.seq: r.before for r in last_value_before(df, "id", "v", "before", block).collect()}
+    assert got == want
