@@ -40,6 +40,7 @@ def test_change_job_matches_sql(spark, scale, name, job, sql):
     assert_same(job(spark, root), root, sql)
 
 
+# Commands, orders and lines in these tests are made up for the test.
 T0 = dt.datetime(2024, 3, 4, 10, 0)
 
 

@@ -21,6 +21,7 @@ def d(text):
 
 @pytest.fixture(scope="module")
 def golden(spark):
+    # Staff, menu, orders and lines below are made up for the test.
     waiters = spark.createDataFrame([
         (1, "Ada", ts("2024-01-01 00:00:00")), (2, "Bo", ts("2024-01-01 00:00:00")),
         (3, "Manager", ts("2024-01-01 00:00:00")), (4, "Cy", ts("2024-01-01 00:00:00")),

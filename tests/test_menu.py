@@ -57,6 +57,7 @@ def test_cart_blocks_match_plain_fold(spark):
 
 
 def test_search_is_literal_and_case_blind(spark):
+    # Dishes made up for the test.
     m = spark.createDataFrame(
         [(1, "Soup", "Starter", True), (2, "100% Tea", "Drink", False), (3, "Green_tea", "Drink", True)],
         "id bigint, name string, category string, available boolean")

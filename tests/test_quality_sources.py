@@ -33,6 +33,7 @@ def test_job_matches_sql(spark, scale, name, job, sql):
 
 
 def _tables(spark, rows):
+    """Snapshot tables from rows made up for the test; tables not given are empty."""
     out = {}
     for name in schemas.SNAPSHOT_TABLES:
         out[name] = spark.createDataFrame(rows.get(name, []), schemas.TABLES[name])
@@ -94,6 +95,7 @@ def test_ingest_writes_distinct_rows_and_refuses_wrong_types(spark, scratch_dir)
               for r in snapshot.ingest_order_snapshot(spark, root, out).collect()}
     written = spark.read.parquet(os.path.join(out, "order_items.parquet"))
     assert written.count() == counts["order_items"][1] <= counts["order_items"][0]
+    # A waiters table with a wrong column type, made up for the test.
     bad = os.path.join(scratch_dir, "bad")
     spark.range(3).select(F.col("id"), F.col("id").cast("string").alias("name"),
                           F.lit("x").alias("created_at")).write.parquet(os.path.join(bad, "waiters.parquet"))

@@ -43,6 +43,7 @@ def test_replay_of_generated_log(spark, scale):
     check_same(spark, spark.read.schema(schemas.ORDER_COMMANDS).parquet(path), dicts)
 
 
+# The command logs below are made up for the test.
 T0 = dt.datetime(2024, 3, 4, 10, 0)
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from dinerlake import schemas
@@ -32,8 +33,9 @@ def _split(path, out_dir, parts):
     return files
 
 
-def test_order_views_equal_batch_after_restart(spark, scratch_dir):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_order_views_equal_batch_after_restart(spark, scratch_dir, scale):
+    root = data_dir(scale)
     snap = Snapshot(spark, root)
     staged = os.path.join(scratch_dir, "staged")
     files = _split(f"{root}/order_commands.parquet", staged, 3)
