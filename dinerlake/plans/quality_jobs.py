@@ -83,6 +83,16 @@ def backfill_column(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.backfill_column(Snapshot(spark, root).waiters)
 
 
+def write_backfilled_waiters(spark: SparkSession, root: str, out_path: str, source: str | None = None) -> None:
+    """Write the staff table widened by ``name_key`` into a new folder.
+
+    ``source`` reads an earlier widened version instead of the snapshot's
+    table (it keeps its ``name_key`` as it is).
+    """
+    waiters = spark.read.parquet(source) if source else Snapshot(spark, root).waiters
+    snapshot.backfill_column(waiters).write.mode("errorifexists").parquet(out_path)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements.
 
