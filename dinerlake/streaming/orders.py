@@ -14,6 +14,7 @@ named by its batch id:
 * ``dashboard``  -- cash, paid and cancelled counts per creation day, with only
   the touched days recomputed
 * ``state``      -- the order tables after the batch, which the next batch reads
+  together with the previous board and dashboard
 
 Writing by batch id makes a retried batch overwrite its own output, so a
 restart from the checkpoint neither loses nor repeats rows. The state needs no
@@ -96,8 +97,8 @@ class OrderViews:
         state = ReplayState(read(f"{prev}/orders"), read(f"{prev}/items"), read(f"{prev}/cancellations"),
                             read(f"{prev}/created_ids"))
         high = read(f"{prev}/progress").first()["high_water"]
-        board = read(f"{prev}/board")
-        dash = read(f"{prev}/dashboard")
+        board = read(_batch_dir(self.out_root, "board", batch_id - 1))
+        dash = read(_batch_dir(self.out_root, "dashboard", batch_id - 1))
         return state, board, dash, high
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -120,20 +121,20 @@ class OrderViews:
             recent.join(touched, recent["id"] == touched["order_id"], "left_semi"),
             self.spark.read.parquet(f"{nxt}/items"), self.waiters, self.sessions)
         kept = board.join(touched, board["id"] == touched["order_id"], "left_anti")
-        write(kept.unionByName(rebuilt), f"{nxt}/board")
+        write(kept.unionByName(rebuilt), _batch_dir(self.out_root, "board", batch_id))
         # Dashboard: recompute the creation days of touched orders, before and after.
         before = state.orders.join(touched, state.orders["id"] == touched["order_id"], "left_semi")
         after = stored.join(touched, stored["id"] == touched["order_id"], "left_semi")
         days = before.select(F.to_date("created_at").alias("date")).unionByName(
             after.select(F.to_date("created_at").alias("date"))).where(F.col("date").isNotNull()).distinct()
         fresh = _daily_figures(stored.join(days, F.to_date(stored["created_at"]) == days["date"], "left_semi"))
-        write(dash.join(days, "date", "left_anti").unionByName(fresh), f"{nxt}/dashboard")
+        write(dash.join(days, "date", "left_anti").unionByName(fresh),
+              _batch_dir(self.out_root, "dashboard", batch_id))
         seen = batch.agg(F.max("seq").alias("m")).first()["m"]
         marks = [x for x in (high, seen) if x is not None]
         high_water = max(marks) if marks else None
+        # Written last: a batch whose progress marker exists has written everything.
         write(self.spark.createDataFrame([(high_water,)], "high_water bigint"), f"{nxt}/progress")
-        write(self.spark.read.parquet(f"{nxt}/board"), _batch_dir(self.out_root, "board", batch_id))
-        write(self.spark.read.parquet(f"{nxt}/dashboard"), _batch_dir(self.out_root, "dashboard", batch_id))
 
 
 def _board_schema(views: OrderViews):
