@@ -79,10 +79,16 @@ class ReplayResult:
     decisions: DataFrame  # seq, op, order_id, table_number, error: one row per distinct command
     events: DataFrame  # seq, type, order_id, table_number
     created_ids: DataFrame
+    kept: list  # intermediate results held for reuse while the outputs are computed
 
     def state(self) -> ReplayState:
         return ReplayState(self.orders, self.items, self.cancellations, self.created_ids)
 
+    def release(self) -> None:
+        """Drop the held intermediates once every output has been written."""
+        for df in self.kept:
+            df.unpersist()
+
 
 def _status_value(op: Column) -> Column:
     expr = F.lit(None).cast("string")
@@ -174,7 +180,13 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     """Apply a command log in ``seq`` order to ``state`` (default: empty tables)."""
     spark = commands.sparkSession
     state = state or ReplayState.empty(spark)
-    cmds = reuse(commands.dropDuplicates(["seq"]))
+    kept: list[DataFrame] = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        kept.append(reuse(df))
+        return kept[-1]
+
+    cmds = hold(commands.dropDuplicates(["seq"]))
     op = F.col("op")
 
     # --- creates: validation, id reuse -------------------------------------------
@@ -197,9 +209,9 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     initial_active = state.orders.where(F.col("status") == "active").select("id", "table_number")
     initial_ends = (initial_active.join(enders, initial_active["id"] == enders["_eo"], "left")
                     .groupBy("id", "table_number").agg(F.min("_es").alias("end")))
-    admitted = admitted_creates(reuse(ends), initial_ends.select("table_number", "end"))
+    admitted = admitted_creates(hold(ends), initial_ends.select("table_number", "end"))
     accepted = candidates.join(admitted, "seq", "left_semi")
-    accepted = reuse(accepted)
+    accepted = hold(accepted)
     busy = candidates.join(admitted, "seq", "left_anti").select("seq", F.lit("table_busy").alias("error"))
 
     # --- every order's lifetime: born, deleted ------------------------------------
@@ -208,7 +220,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     deletes = cmds.where(op == "delete").select(F.col("order_id").alias("_do"), F.col("seq").alias("_ds"))
     lives = (born.join(deletes, (F.col("order_id") == F.col("_do")) & (F.col("_ds") > F.col("_born")), "left")
              .groupBy("order_id", "_born", "table_number").agg(F.min("_ds").alias("_died")))
-    lives = reuse(lives)
+    lives = hold(lives)
 
     # --- requests on existing orders ----------------------------------------------
     others = cmds.where(op.isin(*[o for o in ORDER_OPS if o not in ("create", "cancel_item")]))
@@ -220,7 +232,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     others = others.withColumn("error", F.when(F.col("_lo").isNull(), F.lit(NOT_FOUND))
                                .when((op == "add_items") & bad_items, F.lit(CONSTRAINT))
                                .when((op == "cancel_order") & F.col("reason").isNull(), F.lit(CONSTRAINT)))
-    others = reuse(others)
+    others = hold(others)
     applied = others.where(F.col("error").isNull())
 
     # --- lines: their birth and order ---------------------------------------------
@@ -237,7 +249,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
              .unionByName(new_lines(applied.where(op == "add_items"))))
     lines = lines.join(lives.select(F.col("order_id").alias("_lo"), "_died"), F.col("order_id") == F.col("_lo"),
                        "left").drop("_lo")
-    lines = reuse(lines)
+    lines = hold(lines)
 
     # --- line cancellations ------------------------------------------------------
     cancel_items = cmds.where(op == "cancel_item")
@@ -251,7 +263,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
         F.max_by(F.struct("_lid", "_line_order", "_amount"), "_lborn").alias("_line"))
     hits = hits.withColumn("error", F.when(F.col("_line._lid").isNull(), F.lit(NOT_FOUND))
                            .when(F.col("reason").isNull(), F.lit(CONSTRAINT)))
-    hits = reuse(hits)
+    hits = hold(hits)
     item_cancels = hits.where(F.col("error").isNull())
 
     # --- final orders ------------------------------------------------------------
@@ -336,4 +348,4 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
         "seq", _event_type(F.col("_op")).alias("type"), "order_id", F.col("_et").alias("table_number"))
     decisions = cmds.select("seq", "op", "order_id", "table_number").join(rejects, "seq", "left")
     created_ids = state.created_ids.select("order_id").unionByName(accepted.select("order_id")).distinct()
-    return ReplayResult(orders, items, cancellations, rejects, decisions, events, created_ids)
+    return ReplayResult(orders, items, cancellations, rejects, decisions, events, created_ids, kept)

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from dinerlake import schemas
 from dinerlake.operators.documents import documents_with_fallback_names
 from dinerlake.operators.replay import ReplayState, replay_order_commands
+from dinerlake.operators.shaping import broadcast_if_small
 from dinerlake.functions.windows import since_midnight
 from dinerlake.session import checkpoint_dir
 
@@ -75,6 +76,39 @@ def _daily_figures(orders: DataFrame) -> DataFrame:
                  F.count_if(F.col("status") == "cancelled").alias("cancelled_orders")))
 
 
+def relevant_state(state: ReplayState, commands: DataFrame) -> tuple[ReplayState, DataFrame]:
+    """The part of the order state a batch of commands can read or change.
+
+    That is the orders the commands name, the orders of the lines they cancel,
+    and the active orders on the tables they create orders on -- with those
+    orders' lines and cancellations, and the batch's create ids among the ids
+    ever created. Returns that slice and the touched order ids (``order_id``).
+    The key sets come from the batch (at most two keys per command), so they are
+    broadcast when a bounded count of the batch proves it small.
+    """
+    cmds = commands.dropDuplicates(["seq"])
+
+    def small(df: DataFrame) -> DataFrame:
+        return broadcast_if_small(df, probe=commands)
+
+    named = cmds.where(F.col("order_id").isNotNull()).select("order_id")
+    cancelled_lines = cmds.where(F.col("op") == "cancel_item").select(F.col("item_id").alias("id"))
+    lines_hit = state.items.join(small(cancelled_lines.distinct()), "id", "left_semi").select("order_id")
+    tables = cmds.where(F.col("op") == "create").select("table_number").distinct()
+    blocking = (state.orders.where(F.col("status") == "active").join(small(tables), "table_number", "left_semi")
+                .select(F.col("id").alias("order_id")))
+    touched = named.unionByName(lines_hit).unionByName(blocking).distinct().persist()
+    keys = small(touched)
+    creates = cmds.where(F.col("op") == "create").select("order_id").distinct()
+    part = ReplayState(
+        state.orders.join(keys.withColumnRenamed("order_id", "id"), "id", "left_semi"),
+        state.items.join(keys, "order_id", "left_semi"),
+        state.cancellations.join(keys, "order_id", "left_semi"),
+        state.created_ids.join(small(creates), "order_id", "left_semi"),
+    )
+    return part, touched
+
+
 @dataclass
 class OrderViews:
     """foreachBatch handler that keeps the order state and publishes the live views."""
@@ -104,27 +138,38 @@ class OrderViews:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         state, board, dash, high = self._state(batch_id)
         commands = batch if high is None else batch.where(F.col("seq") > F.lit(high))
-        result = replay_order_commands(commands, state)
+        # Replay the batch against only the state it can touch, then carry the
+        # untouched rows over unchanged (a broadcast anti join, no shuffle).
+        part, touched = relevant_state(state, commands)
+        result = replay_order_commands(commands, part)
         nxt = f"{self.out_root}/state/{batch_id}"
         write(result.decisions, _batch_dir(self.out_root, "decisions", batch_id))
         write(result.events, _batch_dir(self.out_root, "events", batch_id))
         write(result.events.where(F.col("type") == "order_ready").select("seq", "order_id", "table_number"),
               _batch_dir(self.out_root, "alerts", batch_id))
-        for name, df in (("orders", result.orders), ("items", result.items),
-                         ("cancellations", result.cancellations), ("created_ids", result.created_ids)):
-            write(df, f"{nxt}/{name}")
+        keys = broadcast_if_small(touched, probe=commands)
+        created = result.events.where(F.col("type") == "new_order").select("order_id")
+        carried = (
+            ("orders", state.orders.join(keys.withColumnRenamed("order_id", "id"), "id", "left_anti"),
+             result.orders),
+            ("items", state.items.join(keys, "order_id", "left_anti"), result.items),
+            ("cancellations", state.cancellations.join(keys, "order_id", "left_anti"), result.cancellations),
+            ("created_ids", state.created_ids, created),
+        )
+        for name, kept, changed in carried:
+            write(kept.unionByName(changed.select(*kept.columns)), f"{nxt}/{name}")
         stored = self.spark.read.parquet(f"{nxt}/orders")
-        touched = result.events.select("order_id").distinct()
-        # Board: drop touched orders, rebuild them from the new state.
+        changed = result.events.select("order_id").distinct()
+        # Board: drop the orders the batch changed, rebuild them from the new state.
         recent = stored.where(since_midnight("created_at", self.as_of, BOARD_DAYS))
         rebuilt = documents_with_fallback_names(
-            recent.join(touched, recent["id"] == touched["order_id"], "left_semi"),
+            recent.join(changed, recent["id"] == changed["order_id"], "left_semi"),
             self.spark.read.parquet(f"{nxt}/items"), self.waiters, self.sessions)
-        kept = board.join(touched, board["id"] == touched["order_id"], "left_anti")
+        kept = board.join(changed, board["id"] == changed["order_id"], "left_anti")
         write(kept.unionByName(rebuilt), _batch_dir(self.out_root, "board", batch_id))
-        # Dashboard: recompute the creation days of touched orders, before and after.
-        before = state.orders.join(touched, state.orders["id"] == touched["order_id"], "left_semi")
-        after = stored.join(touched, stored["id"] == touched["order_id"], "left_semi")
+        # Dashboard: recompute the creation days of changed orders, before and after.
+        before = state.orders.join(changed, state.orders["id"] == changed["order_id"], "left_semi")
+        after = stored.join(changed, stored["id"] == changed["order_id"], "left_semi")
         days = before.select(F.to_date("created_at").alias("date")).unionByName(
             after.select(F.to_date("created_at").alias("date"))).where(F.col("date").isNotNull()).distinct()
         fresh = _daily_figures(stored.join(days, F.to_date(stored["created_at"]) == days["date"], "left_semi"))
@@ -135,6 +180,8 @@ class OrderViews:
         high_water = max(marks) if marks else None
         # Written last: a batch whose progress marker exists has written everything.
         write(self.spark.createDataFrame([(high_water,)], "high_water bigint"), f"{nxt}/progress")
+        result.release()
+        touched.unpersist()
 
 
 def _board_schema(views: OrderViews):
