@@ -139,8 +139,12 @@ class OrderViews:
         state, board, dash, high = self._state(batch_id)
         commands = batch if high is None else batch.where(F.col("seq") > F.lit(high))
         # Replay the batch against only the state it can touch, then carry the
-        # untouched rows over unchanged (a broadcast anti join, no shuffle).
-        part, touched = relevant_state(state, commands)
+        # untouched rows over unchanged (a broadcast anti join, no shuffle). The
+        # first batch starts from empty tables and needs no slicing.
+        if batch_id == 0:
+            part, touched = state, self.spark.createDataFrame([], "order_id bigint")
+        else:
+            part, touched = relevant_state(state, commands)
         result = replay_order_commands(commands, part)
         nxt = f"{self.out_root}/state/{batch_id}"
         write(result.decisions, _batch_dir(self.out_root, "decisions", batch_id))
