@@ -215,3 +215,23 @@ WITH lines AS (SELECT DISTINCT id, order_id, quantity, price FROM order_items WH
      b AS (SELECT order_id, sum(price * quantity) AS bill FROM lines GROUP BY order_id)
 SELECT o.id AS order_id, coalesce(b.bill, 0) AS bill FROM dining_orders o LEFT JOIN b ON b.order_id = o.id
 """
+
+# Indian grouping written without look-ahead: the last three integer digits stay
+# together, the digits before them are grouped in twos from the right.
+_GROUPED_INTEGER = """
+CASE WHEN length({d}) <= 3 THEN {d}
+     ELSE reverse(rtrim(regexp_replace(reverse(left({d}, length({d}) - 3)), '([0-9][0-9])', '\\1,', 'g'), ','))
+          || ',' || right({d}, 3) END"""
+
+DAILY_SALES_TEXT_SQL = """
+WITH s AS ({daily}),
+p AS (SELECT *, CAST(abs(total_sales) AS DECIMAL(38,2))::VARCHAR AS money, CAST(order_count AS VARCHAR) AS n FROM s),
+q AS (SELECT *, split_part(money, '.', 1) AS int_part, split_part(money, '.', 2) AS frac FROM p)
+SELECT period, strftime(period, '%m-%d') AS period_label,
+       (CASE WHEN total_sales < 0 THEN '-' ELSE '' END) || ({money_int})
+         || CASE WHEN rtrim(frac, '0') = '' THEN '' ELSE '.' || rtrim(frac, '0') END AS sales_text,
+       {count_int} AS count_text,
+       left(strftime(period, '%m-%d'), 12) AS label_text
+FROM q
+""".replace("{daily}", SALES_PER_DAY_SQL).replace("{money_int}", _GROUPED_INTEGER.replace("{d}", "int_part")) \
+   .replace("{count_int}", _GROUPED_INTEGER.replace("{d}", "n"))

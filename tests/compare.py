@@ -6,6 +6,8 @@ import datetime as dt
 import decimal
 import math
 
+import os
+
 import duckdb
 
 from dinerlake.schemas import SNAPSHOT_TABLES, TABLES
@@ -45,7 +47,8 @@ def duck_rows(root: str, sql: str, tables=ALL_TABLES):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in tables:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+        if os.path.exists(f"{root}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     rows = con.execute(sql).fetchall()
     con.close()
     return sorted((tuple(norm(v) for v in row) for row in rows), key=repr)

@@ -24,6 +24,7 @@ CASES = [
     ("monthly_outcomes", lambda s, r: jobs.monthly_outcomes(s, r, DEFAULT_AS_OF), jobs.OUTCOMES_PER_MONTH_SQL),
     ("recent_outcomes", lambda s, r: jobs.recent_outcomes(s, r, DEFAULT_AS_OF), jobs.RECENT_15_OUTCOMES_SQL),
     ("live_bills", lambda s, r: jobs.live_bills(s, r), jobs.LIVE_BILLS_SQL),
+    ("format_report", lambda s, r: jobs.format_report(s, r), jobs.DAILY_SALES_TEXT_SQL),
 ]
 
 
@@ -61,3 +62,19 @@ def test_indian_grouping_and_labels(spark):
     assert got[dt.date(2024, 12, 25)] == ("12-25", "-1,23,45,678.05", "12", "12-25")
     assert got[dt.date(2024, 1, 1)][1:3] == ("999.99", "100")
     assert got[dt.date(2024, 1, 2)][1:3] == ("0.1", "1,000")
+
+
+def test_sales_text_matches_sql_on_large_amounts(spark, scratch_dir):
+    import datetime as dt
+    import os
+    from decimal import Decimal
+
+    from dinerlake import schemas
+
+    # Orders with large and negative totals, made up for the test.
+    amounts = ["12345678.90", "1000.00", "99999999.99", "-1234567.05", "0.50", None, "100000.00"]
+    rows = [(i, 1, 1, "paid", Decimal(a) if a else None, dt.datetime(2024, 1, 1 + i, 12), None, None)
+            for i, a in enumerate(amounts)]
+    root = os.path.join(scratch_dir, "snap")
+    spark.createDataFrame(rows, schemas.ORDERS).write.parquet(os.path.join(root, "dining_orders.parquet"))
+    assert_same(jobs.format_report(spark, root), root, jobs.DAILY_SALES_TEXT_SQL)
