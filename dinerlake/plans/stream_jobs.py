@@ -171,3 +171,118 @@ SELECT seq, accepted, error,
        CASE WHEN accepted THEN (SELECT coalesce(max(id), 0) FROM dining_orders) + seq END AS order_id
 FROM d
 """.replace("{parsed}", PARSED_REQUESTS_SQL)
+
+
+# ---------------------------------------------------------------------------
+# The replay in SQL: table admission as a per-table recursive fold, the rest as
+# joins. Used for the replay and the stream views that equal it.
+
+_REPLAY_CTES = """
+WITH RECURSIVE
+c AS (SELECT DISTINCT ON (seq) * FROM order_commands),
+creates AS (
+  SELECT *, CASE
+    WHEN table_number IS NULL OR table_number = 0 OR waiter_id IS NULL OR waiter_id = 0
+         OR items IS NULL OR len(items) = 0 THEN 'missing_fields'
+    WHEN table_number < 1 THEN 'invalid_table'
+    WHEN list_bool_or(list_transform(items, lambda i: i.name IS NULL OR i.name = '' OR i.quantity IS NULL
+         OR i.quantity = 0 OR i.price IS NULL OR i.price = 0 OR i.quantity < 1 OR i.price < 0)) THEN 'invalid_item'
+  END AS verr
+  FROM c WHERE op = 'create'),
+firsts AS (SELECT order_id, min(seq) AS first_seq FROM creates WHERE verr IS NULL GROUP BY order_id),
+checked AS (
+  SELECT cr.*, CASE WHEN verr IS NOT NULL THEN verr WHEN cr.seq <> f.first_seq THEN 'constraint' END AS cerr
+  FROM creates cr LEFT JOIN firsts f ON f.order_id = cr.order_id),
+enders AS (SELECT order_id, seq FROM c
+           WHERE op IN ('ready', 'pay', 'delete') OR (op = 'cancel_order' AND reason IS NOT NULL)),
+cand AS (
+  SELECT k.seq, k.table_number,
+         (SELECT min(e.seq) FROM enders e WHERE e.order_id = k.order_id AND e.seq > k.seq) AS end_seq,
+         row_number() OVER (PARTITION BY k.table_number ORDER BY k.seq) AS rn
+  FROM checked k WHERE cerr IS NULL),
+fold(table_number, rn, seq, accepted, never, until) AS (
+  SELECT table_number, rn, seq, true, end_seq IS NULL, end_seq FROM cand WHERE rn = 1
+  UNION ALL
+  SELECT n.table_number, n.rn, n.seq,
+         NOT f.never AND (f.until IS NULL OR n.seq > f.until),
+         CASE WHEN NOT f.never AND (f.until IS NULL OR n.seq > f.until) THEN n.end_seq IS NULL ELSE f.never END,
+         CASE WHEN NOT f.never AND (f.until IS NULL OR n.seq > f.until) THEN n.end_seq ELSE f.until END
+  FROM fold f JOIN cand n ON n.table_number = f.table_number AND n.rn = f.rn + 1),
+admitted AS (SELECT k.* FROM checked k JOIN fold f ON f.seq = k.seq WHERE f.accepted),
+lives AS (
+  SELECT a.order_id, a.seq AS born, a.table_number,
+         (SELECT min(d.seq) FROM c d WHERE d.op = 'delete' AND d.order_id = a.order_id AND d.seq > a.seq) AS died
+  FROM admitted a),
+others AS (
+  SELECT x.*, l.order_id IS NOT NULL AS exists_now FROM c x
+  LEFT JOIN lives l ON l.order_id = x.order_id AND l.born < x.seq AND (l.died IS NULL OR x.seq <= l.died)
+  WHERE x.op IN ('add_items', 'cancel_order', 'ready', 'pay', 'delete')),
+applied AS (
+  SELECT * FROM others WHERE exists_now
+    AND NOT (op = 'add_items' AND (items IS NULL OR len(items) = 0 OR list_bool_or(list_transform(items,
+             lambda i: i.name IS NULL OR i.quantity IS NULL OR i.price IS NULL))))
+    AND NOT (op = 'cancel_order' AND reason IS NULL)),
+line_rows AS (
+  SELECT u.i.id AS line_id, s.order_id, s.seq AS born, u.i.price * u.i.quantity AS amount
+  FROM (SELECT seq, order_id, unnest(items) AS i FROM admitted
+        UNION ALL SELECT seq, order_id, unnest(items) AS i FROM applied WHERE op = 'add_items') u
+  JOIN (SELECT seq, order_id FROM admitted UNION ALL SELECT seq, order_id FROM applied WHERE op = 'add_items') s
+    ON s.seq = u.seq),
+line_cancels AS (
+  SELECT x.seq, x.reason, arg_max(l.order_id, l.born) AS line_order, arg_max(l.amount, l.born) AS amount,
+         count(l.line_id) AS hits
+  FROM c x
+  LEFT JOIN line_rows l ON l.line_id = x.item_id AND l.born < x.seq
+  LEFT JOIN lives v ON v.order_id = l.order_id
+  WHERE x.op = 'cancel_item' AND (l.line_id IS NULL OR v.died IS NULL OR x.seq < v.died)
+  GROUP BY x.seq, x.reason),
+item_applied AS (SELECT * FROM line_cancels WHERE hits > 0 AND reason IS NOT NULL),
+events AS (
+  SELECT a.seq, 'new_order' AS type, a.order_id FROM admitted a
+  UNION ALL
+  SELECT seq, CASE op WHEN 'add_items' THEN 'order_updated' WHEN 'cancel_order' THEN 'order_cancelled'
+                      WHEN 'ready' THEN 'order_ready' WHEN 'pay' THEN 'order_paid' ELSE 'order_deleted' END,
+         order_id FROM applied
+  UNION ALL
+  SELECT seq, 'item_cancelled', line_order FROM item_applied),
+final_orders AS (
+  SELECT a.order_id AS id, a.table_number, a.waiter_id,
+         coalesce((SELECT arg_max(CASE p.op WHEN 'ready' THEN 'ready' WHEN 'pay' THEN 'paid' ELSE 'cancelled' END,
+                                  p.seq)
+                   FROM applied p WHERE p.order_id = a.order_id AND p.op IN ('ready', 'pay', 'cancel_order')),
+                  'active') AS status,
+         CAST(list_sum(list_transform(a.items, lambda i: i.price * i.quantity))
+              + coalesce((SELECT sum(list_sum(list_transform(p.items, lambda i: i.price * i.quantity)))
+                          FROM applied p WHERE p.order_id = a.order_id AND p.op = 'add_items'), 0)
+              - coalesce((SELECT sum(t.amount) FROM item_applied t WHERE t.line_order = a.order_id), 0)
+              AS DECIMAL(10,2)) AS total_amount,
+         a.ts AS created_at,
+         (SELECT arg_max(p.ts, p.seq) FROM applied p WHERE p.order_id = a.order_id AND p.op = 'pay') AS paid_at,
+         a.session_id
+  FROM admitted a JOIN lives l ON l.order_id = a.order_id WHERE l.died IS NULL)
+"""
+
+REPLAYED_ORDERS_SQL = _REPLAY_CTES + "SELECT * FROM final_orders"
+
+CREATE_DECISIONS_SQL = _REPLAY_CTES + """
+SELECT k.seq, k.order_id, k.table_number,
+       CASE WHEN k.cerr IS NOT NULL THEN k.cerr WHEN a.seq IS NULL THEN 'table_busy' END AS error
+FROM checked k LEFT JOIN admitted a ON a.seq = k.seq
+"""
+
+READY_ALERTS_SQL = _REPLAY_CTES + """
+SELECT p.seq, p.order_id, l.table_number FROM applied p JOIN lives l ON l.order_id = p.order_id
+WHERE p.op = 'ready'
+"""
+
+ORDER_EVENTS_SQL = _REPLAY_CTES + """
+SELECT e.seq, e.type, e.order_id, l.table_number FROM events e LEFT JOIN lives l ON l.order_id = e.order_id
+"""
+
+DAILY_FIGURES_AFTER_LOG_SQL = _REPLAY_CTES + """
+SELECT CAST(created_at AS DATE) AS date,
+       coalesce(sum(total_amount) FILTER (WHERE status = 'paid'), 0) AS total_cash,
+       count(*) FILTER (WHERE status = 'paid') AS paid_orders,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled_orders
+FROM final_orders WHERE created_at IS NOT NULL GROUP BY 1
+"""

@@ -108,3 +108,16 @@ def test_random_logs_match_one_by_one_replay(spark):
         rng.shuffle(log)
         log.append(dict(log[0]))  # a repeated row with the same seq
         check_same(spark, spark.createDataFrame(log, schemas.ORDER_COMMANDS), log)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_replay_and_stream_views_match_sql(spark, scale):
+    from dinerlake.plans import stream_jobs
+    from tests.compare import assert_same
+
+    root = data_dir(scale)
+    assert_same(stream_jobs.replay_order_commands(spark, root), root, stream_jobs.REPLAYED_ORDERS_SQL)
+    assert_same(stream_jobs.stream_admission(spark, root), root, stream_jobs.CREATE_DECISIONS_SQL)
+    assert_same(stream_jobs.stream_ready_alerts(spark, root), root, stream_jobs.READY_ALERTS_SQL)
+    assert_same(stream_jobs.stream_order_changes(spark, root), root, stream_jobs.ORDER_EVENTS_SQL)
+    assert_same(stream_jobs.stream_dashboard(spark, root), root, stream_jobs.DAILY_FIGURES_AFTER_LOG_SQL)
