@@ -286,3 +286,53 @@ SELECT CAST(created_at AS DATE) AS date,
        count(*) FILTER (WHERE status = 'cancelled') AS cancelled_orders
 FROM final_orders WHERE created_at IS NOT NULL GROUP BY 1
 """
+
+
+# Applied menu and staff edits, from a plain fold of each id's edits in seq order.
+_MENU_EVENTS = """
+menu_steps AS (SELECT DISTINCT ON (seq) * FROM menu_changes),
+menu_o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM menu_steps),
+menu_f(id, rn, seq, ex, applied) AS (
+  SELECT DISTINCT o.id, 0, CAST(NULL AS BIGINT), m.id IS NOT NULL, false
+  FROM menu_o o LEFT JOIN menu_items m ON m.id = o.id
+  UNION ALL
+  SELECT f.id, o.rn, o.seq,
+    CASE WHEN o.op = 'add' AND o.name IS NOT NULL AND o.price IS NOT NULL THEN true
+         WHEN o.op = 'delete' THEN false ELSE f.ex END,
+    (o.op = 'add' AND NOT f.ex AND o.name IS NOT NULL AND o.price IS NOT NULL)
+      OR (o.op = 'update' AND f.ex AND o.name IS NOT NULL AND o.price IS NOT NULL)
+      OR (o.op = 'delete' AND f.ex)
+  FROM menu_f f JOIN menu_o o ON o.id = f.id AND o.rn = f.rn + 1),
+menu_events AS (SELECT 'menu' AS source, seq, 'menu_updated' AS type FROM menu_f WHERE applied),
+staff_steps AS (SELECT DISTINCT ON (seq) * FROM staff_changes),
+staff_refs AS (
+  SELECT waiter_id AS id FROM daily_sessions UNION SELECT waiter_id FROM dining_orders
+  UNION SELECT added_by FROM order_items UNION SELECT canceled_by FROM cancellations),
+staff_o AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn,
+                   id IN (SELECT id FROM staff_refs WHERE id IS NOT NULL) AS referenced FROM staff_steps),
+staff_f(id, rn, seq, ex, applied, kind) AS (
+  SELECT DISTINCT o.id, 0, CAST(NULL AS BIGINT), w.id IS NOT NULL, false, CAST(NULL AS VARCHAR)
+  FROM staff_o o LEFT JOIN waiters w ON w.id = o.id
+  UNION ALL
+  SELECT f.id, o.rn, o.seq,
+    CASE WHEN o.op = 'add' AND o.name IS NOT NULL THEN true
+         WHEN o.op = 'delete' AND NOT o.referenced THEN false ELSE f.ex END,
+    (o.op = 'add' AND NOT f.ex AND o.name IS NOT NULL) OR (o.op = 'delete' AND f.ex AND NOT o.referenced),
+    CASE WHEN o.op = 'add' THEN 'waiter_added' ELSE 'waiter_deleted' END
+  FROM staff_f f JOIN staff_o o ON o.id = f.id AND o.rn = f.rn + 1),
+staff_events AS (SELECT 'staff' AS source, seq, kind AS type FROM staff_f WHERE applied)
+"""
+
+DIMENSION_EVENTS_SQL = ("WITH RECURSIVE" + _MENU_EVENTS
+                        + "SELECT * FROM menu_events UNION ALL SELECT * FROM staff_events")
+
+# Screens each event refreshes, as in ``streaming.dimensions.EVENT_VIEWS``.
+_ROUTES = ", ".join(f"('{event}', '{view}')" for event, views in dimensions.EVENT_VIEWS.items() for view in views)
+
+ROUTED_EVENTS_SQL = _REPLAY_CTES.replace("WITH RECURSIVE", "WITH RECURSIVE" + _MENU_EVENTS + ",", 1) + f"""
+, routes(type, view) AS (VALUES {_ROUTES}),
+all_events AS (
+  SELECT 'order' AS source, seq, type FROM events
+  UNION ALL SELECT * FROM menu_events UNION ALL SELECT * FROM staff_events)
+SELECT e.source, e.seq, e.type, r.view FROM all_events e JOIN routes r ON r.type = e.type
+"""

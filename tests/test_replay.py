@@ -121,3 +121,5 @@ def test_replay_and_stream_views_match_sql(spark, scale):
     assert_same(stream_jobs.stream_ready_alerts(spark, root), root, stream_jobs.READY_ALERTS_SQL)
     assert_same(stream_jobs.stream_order_changes(spark, root), root, stream_jobs.ORDER_EVENTS_SQL)
     assert_same(stream_jobs.stream_dashboard(spark, root), root, stream_jobs.DAILY_FIGURES_AFTER_LOG_SQL)
+    assert_same(stream_jobs.stream_dimensions(spark, root), root, stream_jobs.DIMENSION_EVENTS_SQL)
+    assert_same(stream_jobs.stream_route_events(spark, root), root, stream_jobs.ROUTED_EVENTS_SQL)
