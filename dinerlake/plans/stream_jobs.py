@@ -229,13 +229,13 @@ line_rows AS (
   JOIN (SELECT seq, order_id FROM admitted UNION ALL SELECT seq, order_id FROM applied WHERE op = 'add_items') s
     ON s.seq = u.seq),
 line_cancels AS (
-  SELECT x.seq, x.reason, arg_max(l.order_id, l.born) AS line_order, arg_max(l.amount, l.born) AS amount,
-         count(l.line_id) AS hits
+  SELECT x.seq, x.reason, x.item_id, arg_max(l.order_id, l.born) AS line_order,
+         arg_max(l.amount, l.born) AS amount, max(l.born) AS line_born, count(l.line_id) AS hits
   FROM c x
   LEFT JOIN line_rows l ON l.line_id = x.item_id AND l.born < x.seq
   LEFT JOIN lives v ON v.order_id = l.order_id
   WHERE x.op = 'cancel_item' AND (l.line_id IS NULL OR v.died IS NULL OR x.seq < v.died)
-  GROUP BY x.seq, x.reason),
+  GROUP BY x.seq, x.reason, x.item_id),
 item_applied AS (SELECT * FROM line_cancels WHERE hits > 0 AND reason IS NOT NULL),
 events AS (
   SELECT a.seq, 'new_order' AS type, a.order_id FROM admitted a
@@ -259,7 +259,18 @@ final_orders AS (
          a.ts AS created_at,
          (SELECT arg_max(p.ts, p.seq) FROM applied p WHERE p.order_id = a.order_id AND p.op = 'pay') AS paid_at,
          a.session_id
-  FROM admitted a JOIN lives l ON l.order_id = a.order_id WHERE l.died IS NULL)
+  FROM admitted a JOIN lives l ON l.order_id = a.order_id WHERE l.died IS NULL),
+line_full AS (
+  SELECT u.i.id AS id, u.order_id, u.i.name AS name, u.i.quantity AS quantity, u.i.price AS price,
+         u.ts AS added_at, u.seq AS born
+  FROM (SELECT seq, order_id, ts, unnest(items) AS i FROM admitted
+        UNION ALL SELECT seq, order_id, ts, unnest(items) AS i FROM applied WHERE op = 'add_items') u),
+final_lines AS (
+  SELECT f.*, CASE WHEN EXISTS (SELECT 1 FROM item_applied t WHERE t.item_id = f.id AND t.line_born = f.born)
+                     OR EXISTS (SELECT 1 FROM applied p WHERE p.op = 'cancel_order' AND p.order_id = f.order_id
+                                AND p.seq > f.born)
+                   THEN 'cancelled' ELSE 'active' END AS status
+  FROM line_full f JOIN lives v ON v.order_id = f.order_id WHERE v.died IS NULL)
 """
 
 REPLAYED_ORDERS_SQL = _REPLAY_CTES + "SELECT * FROM final_orders"
@@ -336,3 +347,17 @@ all_events AS (
   UNION ALL SELECT * FROM menu_events UNION ALL SELECT * FROM staff_events)
 SELECT e.source, e.seq, e.type, r.view FROM all_events e JOIN routes r ON r.type = e.type
 """
+
+BOARD_AFTER_LOG_SQL = _REPLAY_CTES + """
+, nested AS (
+  SELECT order_id, list({'id': id, 'name': name, 'quantity': quantity, 'price': price, 'status': status,
+                         'added_at': added_at} ORDER BY added_at ASC NULLS LAST, id) AS items
+  FROM final_lines GROUP BY order_id),
+session_names AS (SELECT s.id, w.name FROM daily_sessions s JOIN waiters w ON w.id = s.waiter_id)
+SELECT o.*, coalesce(w.name, sn.name) AS waiter_name, coalesce(n.items, []) AS items
+FROM final_orders o
+LEFT JOIN waiters w ON w.id = o.waiter_id
+LEFT JOIN session_names sn ON sn.id = o.session_id
+LEFT JOIN nested n ON n.order_id = o.id
+WHERE o.created_at >= TIMESTAMP '{cut180}'
+"""

@@ -113,6 +113,8 @@ def test_random_logs_match_one_by_one_replay(spark):
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_replay_and_stream_views_match_sql(spark, scale):
     from dinerlake.plans import stream_jobs
+    from dinerlake.plans.report_jobs import render_sql
+    from dinerlake.session import DEFAULT_AS_OF
     from tests.compare import assert_same
 
     root = data_dir(scale)
@@ -123,3 +125,5 @@ def test_replay_and_stream_views_match_sql(spark, scale):
     assert_same(stream_jobs.stream_dashboard(spark, root), root, stream_jobs.DAILY_FIGURES_AFTER_LOG_SQL)
     assert_same(stream_jobs.stream_dimensions(spark, root), root, stream_jobs.DIMENSION_EVENTS_SQL)
     assert_same(stream_jobs.stream_route_events(spark, root), root, stream_jobs.ROUTED_EVENTS_SQL)
+    assert_same(stream_jobs.stream_order_board(spark, root), root,
+                render_sql(stream_jobs.BOARD_AFTER_LOG_SQL, DEFAULT_AS_OF))
