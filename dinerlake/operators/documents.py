@@ -57,8 +57,15 @@ def with_items(orders: DataFrame, items: DataFrame, as_of: dt.datetime | None =
     """
     # Lines are a fact table: join them by shuffle on the order id (never by a
     # broadcast sized from compressed file statistics) so that the grouping
-    # below reuses the join's partitioning.
-    lines = _line_struct(items).hint("shuffle_merge")
+    # below reuses the join's partitioning. When the orders are a provably small
+    # slice (a day preset, a list of ids), their ids first filter the lines
+    # map-side, so only the matching lines are shuffled.
+    lines = _line_struct(items)
+    wanted = orders.select(F.col("id").alias("_order_id"))
+    small = broadcast_if_small(wanted, probe=orders)
+    if small is not wanted:
+        lines = lines.join(small, "_order_id", "left_semi")
+    lines = lines.hint("shuffle_merge")
     joined = orders.join(lines, orders["id"] == lines["_order_id"], "left")
     others = [F.first(c).alias(c) for c in orders.columns if c != "id"]
     grouped = joined.groupBy("id").agg(*others, F.collect_set("_line").alias("_lines"))
@@ -161,8 +168,10 @@ def cancellation_log(cancellations: DataFrame, waiters: DataFrame, orders: DataF
     recent = cancellations.where(since_midnight("canceled_at", as_of, days))
     names = _waiter_names(waiters)
     tables = orders.select(F.col("id").alias("_oid"), F.col("table_number"))
-    out = (recent.join(names, recent["canceled_by"] == names["_wid"], "inner")
-           .join(tables, recent["order_id"] == tables["_oid"], "inner"))
+    # A lookback's cancellations are usually few: broadcast them (behind a
+    # bounded count) so the orders table is streamed, not shuffled.
+    named = broadcast_if_small(recent.join(names, recent["canceled_by"] == names["_wid"], "inner"), probe=recent)
+    out = tables.join(named, named["order_id"] == tables["_oid"], "inner")
     return out.select(*cancellations.columns, F.col("_wname").alias("canceled_by_name"), "table_number")
 
 

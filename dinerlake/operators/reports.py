@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dinerlake.functions.formats import indian_count, indian_money
 from dinerlake.functions.windows import apply_filter, day_preset, since_midnight
+from dinerlake.operators.shaping import broadcast_if_small
 
 # Sales bucket grains: name -> expression that maps created_at to the bucket's first day.
 _GRAINS = {
@@ -115,7 +116,10 @@ def top_dishes(items: DataFrame, orders: DataFrame, as_of: dt.datetime,
     days = DISH_PERIOD_DAYS.get(period, 30)
     paid = orders.where((F.col("status") == "paid") & since_midnight("created_at", as_of, days))
     lines = items.where(F.col("status") == "active").select("id", "order_id", "item_name", "quantity", "price")
-    counted = distinct_lines(lines.join(paid.select(F.col("id").alias("order_id")), "order_id", "left_semi"))
+    # A short lookback's paid orders filter the lines map-side when a bounded
+    # count proves them few; otherwise the semi join shuffles both sides.
+    paid_ids = broadcast_if_small(paid.select(F.col("id").alias("order_id")), probe=paid)
+    counted = distinct_lines(lines.join(paid_ids, "order_id", "left_semi"))
     return (
         counted.groupBy("item_name")
         .agg(
