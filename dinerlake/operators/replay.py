@@ -135,14 +135,14 @@ def _first_after(probes: DataFrame, targets: DataFrame, seq_block: int = SEQ_BLO
         "node", F.coalesce("_local", "_later").alias("nxt"))
 
 
-def admitted_creates(candidates: DataFrame, blocked_until: DataFrame) -> DataFrame:
+def admitted_creates(candidates: DataFrame, blocked_until: DataFrame | None = None) -> DataFrame:
     """The creates that the sequential loop admits.
 
     ``candidates``: ``seq, table_number, end`` for every create that passed its
     other checks, ``end`` being the seq at which its order stops being active
     (null: never). ``blocked_until``: ``table_number, end`` for tables that
-    already hold an active order when the log starts (null end: never freed).
-    Returns the admitted ``seq`` values.
+    already hold an active order when the log starts (null end: never freed);
+    None when no table does. Returns the admitted ``seq`` values.
     """
     nodes = candidates.select(F.col("seq").alias("node"), "table_number", F.col("end").alias("at"))
     succ = _first_after(nodes, candidates.select("seq", "table_number")).where(F.col("nxt").isNotNull())
@@ -150,15 +150,19 @@ def admitted_creates(candidates: DataFrame, blocked_until: DataFrame) -> DataFra
     # Heads: the first candidate of a free table, or the first one after a
     # blocked table frees up.
     firsts = candidates.groupBy("table_number").agg(F.min("seq").alias("_first"))
-    blocks = blocked_until.groupBy("table_number").agg(
-        F.max("end").alias("_end"), F.count_if(F.col("end").isNull()).alias("_never"))
-    free_heads = firsts.join(blocks, "table_number", "left_anti").select(F.col("_first").alias("node"))
-    # Probes for blocked tables get negative node ids, apart from every seq.
-    blocked = blocks.where(F.col("_never") == 0).select(
-        (F.lit(-(1 << 40)) - F.col("table_number").cast("bigint")).alias("node"), "table_number",
-        F.col("_end").alias("at"))
-    after_block = _first_after(blocked, candidates.select("seq", "table_number")).where(F.col("nxt").isNotNull())
-    heads = cut_lineage(free_heads.unionByName(after_block.select(F.col("nxt").alias("node"))).distinct())
+    if blocked_until is None:
+        heads = firsts.select(F.col("_first").alias("node"))
+    else:
+        blocks = blocked_until.groupBy("table_number").agg(
+            F.max("end").alias("_end"), F.count_if(F.col("end").isNull()).alias("_never"))
+        free_heads = firsts.join(blocks, "table_number", "left_anti").select(F.col("_first").alias("node"))
+        # Probes for blocked tables get negative node ids, apart from every seq.
+        blocked = blocks.where(F.col("_never") == 0).select(
+            (F.lit(-(1 << 40)) - F.col("table_number").cast("bigint")).alias("node"), "table_number",
+            F.col("_end").alias("at"))
+        after_block = _first_after(blocked, candidates.select("seq", "table_number")).where(
+            F.col("nxt").isNotNull())
+        heads = free_heads.unionByName(after_block.select(F.col("nxt").alias("node"))).distinct()
     # Jump tables: level k maps a node to its 2^k-th successor.
     levels = [succ]
     while True:
@@ -207,9 +211,12 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
             .join(enders, (F.col("order_id") == F.col("_eo")) & (F.col("_es") > F.col("seq")), "left")
             .groupBy("seq", "table_number").agg(F.min("_es").alias("end")))
     initial_active = state.orders.where(F.col("status") == "active").select("id", "table_number")
-    initial_ends = (initial_active.join(enders, initial_active["id"] == enders["_eo"], "left")
-                    .groupBy("id", "table_number").agg(F.min("_es").alias("end")))
-    admitted = admitted_creates(hold(ends), initial_ends.select("table_number", "end"))
+    blocked_until = None
+    if not initial_active.isEmpty():
+        initial_ends = (initial_active.join(enders, initial_active["id"] == enders["_eo"], "left")
+                        .groupBy("id", "table_number").agg(F.min("_es").alias("end")))
+        blocked_until = initial_ends.select("table_number", "end")
+    admitted = admitted_creates(hold(ends), blocked_until)
     accepted = candidates.join(admitted, "seq", "left_semi")
     accepted = hold(accepted)
     busy = candidates.join(admitted, "seq", "left_anti").select("seq", F.lit("table_busy").alias("error"))
