@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerlake.functions.windows import (
@@ -237,4 +237,4 @@ def orders_lookback(orders: DataFrame, as_of: dt.datetime, days: int) -> DataFra
     return orders.where(since_midnight("created_at", as_of, days))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame", "Window")]
+__all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame")]

@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-from dinerlake.schemas import SNAPSHOT_TABLES, TABLES
+from dinerlake.schemas import TABLES
 
 ALL_TABLES = tuple(TABLES)
 
@@ -62,4 +62,4 @@ def assert_same(df, root: str, sql: str):
         assert a == b, f"\nspark: {a}\nsql:   {b}"
 
 
-__all__ = ["assert_same", "duck_rows", "spark_rows", "SNAPSHOT_TABLES"]
+__all__ = ["assert_same", "duck_rows", "spark_rows"]
