@@ -236,5 +236,3 @@ def orders_lookback(orders: DataFrame, as_of: dt.datetime, days: int) -> DataFra
     """Orders created at or after midnight ``days`` days before today, no upper bound."""
     return orders.where(since_midnight("created_at", as_of, days))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame")]
