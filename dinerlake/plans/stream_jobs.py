@@ -94,6 +94,13 @@ def stream_order_changes(spark: SparkSession, root: str) -> DataFrame:
     return orders.appended(spark, run_order_views(spark, root), "events")
 
 
+def replay_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every command of the log that the one-by-one replay refuses, with its code."""
+    result = replay.replay_order_commands(Snapshot(spark, root).order_commands)
+    commands = Snapshot(spark, root).order_commands.select("seq", "op").dropDuplicates(["seq"])
+    return result.rejects.join(commands, "seq").select("seq", "op", "error")
+
+
 def stream_ready_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One alert per applied ready command, for all waiters."""
     return orders.appended(spark, run_order_views(spark, root), "alerts")
@@ -228,13 +235,13 @@ line_rows AS (
         UNION ALL SELECT seq, order_id, unnest(items) AS i FROM applied WHERE op = 'add_items') u
   JOIN (SELECT seq, order_id FROM admitted UNION ALL SELECT seq, order_id FROM applied WHERE op = 'add_items') s
     ON s.seq = u.seq),
+line_life AS (SELECT l.*, v.died FROM line_rows l JOIN lives v ON v.order_id = l.order_id),
 line_cancels AS (
   SELECT x.seq, x.reason, x.item_id, arg_max(l.order_id, l.born) AS line_order,
          arg_max(l.amount, l.born) AS amount, max(l.born) AS line_born, count(l.line_id) AS hits
   FROM c x
-  LEFT JOIN line_rows l ON l.line_id = x.item_id AND l.born < x.seq
-  LEFT JOIN lives v ON v.order_id = l.order_id
-  WHERE x.op = 'cancel_item' AND (l.line_id IS NULL OR v.died IS NULL OR x.seq < v.died)
+  LEFT JOIN line_life l ON l.line_id = x.item_id AND l.born < x.seq AND (l.died IS NULL OR x.seq < l.died)
+  WHERE x.op = 'cancel_item'
   GROUP BY x.seq, x.reason, x.item_id),
 item_applied AS (SELECT * FROM line_cancels WHERE hits > 0 AND reason IS NOT NULL),
 events AS (
@@ -361,3 +368,17 @@ LEFT JOIN session_names sn ON sn.id = o.session_id
 LEFT JOIN nested n ON n.order_id = o.id
 WHERE o.created_at >= TIMESTAMP '{cut180}'
 """
+
+REPLAY_REJECTS_SQL = _REPLAY_CTES + """
+SELECT k.seq, k.op, coalesce(k.cerr, 'table_busy') AS error
+FROM checked k LEFT JOIN admitted a ON a.seq = k.seq WHERE a.seq IS NULL
+UNION ALL
+SELECT seq, op, CASE WHEN NOT exists_now THEN 'not_found' ELSE 'constraint' END
+FROM others WHERE seq NOT IN (SELECT seq FROM applied)
+UNION ALL
+SELECT seq, 'cancel_item', CASE WHEN hits = 0 THEN 'not_found' ELSE 'constraint' END
+FROM line_cancels WHERE NOT (hits > 0 AND reason IS NOT NULL)
+UNION ALL
+SELECT seq, op, 'unknown_op' FROM c
+WHERE op IS NULL OR op NOT IN ('create', 'add_items', 'cancel_item', 'cancel_order', 'ready', 'pay', 'delete')
+"""

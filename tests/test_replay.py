@@ -119,6 +119,7 @@ def test_replay_and_stream_views_match_sql(spark, scale):
 
     root = data_dir(scale)
     assert_same(stream_jobs.replay_order_commands(spark, root), root, stream_jobs.REPLAYED_ORDERS_SQL)
+    assert_same(stream_jobs.replay_rejects(spark, root), root, stream_jobs.REPLAY_REJECTS_SQL)
     assert_same(stream_jobs.stream_admission(spark, root), root, stream_jobs.CREATE_DECISIONS_SQL)
     assert_same(stream_jobs.stream_ready_alerts(spark, root), root, stream_jobs.READY_ALERTS_SQL)
     assert_same(stream_jobs.stream_order_changes(spark, root), root, stream_jobs.ORDER_EVENTS_SQL)
