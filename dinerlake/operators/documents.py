@@ -48,12 +48,15 @@ def _line_struct(items: DataFrame) -> DataFrame:
     )
 
 
-def with_items(orders: DataFrame, items: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def with_items(orders: DataFrame, items: DataFrame, as_of: dt.datetime | None = None,
+               narrow: bool = False) -> DataFrame:
     """Order rows plus ``items``: their lines by ``added_at`` (nulls last), then id.
 
     Cancelled lines are included, repeated copies of a line appear once, and an
     order without lines gets an empty array. With ``as_of`` each line also gets
     ``is_new``: added strictly later than ``as_of`` minus 30 seconds.
+    ``narrow`` says the orders are a selective slice (a day preset, a tab, a
+    list of ids), worth filtering the lines with before they are shuffled.
     """
     # Lines are a fact table: join them by shuffle on the order id (never by a
     # broadcast sized from compressed file statistics) so that the grouping
@@ -61,10 +64,11 @@ def with_items(orders: DataFrame, items: DataFrame, as_of: dt.datetime | None =
     # slice (a day preset, a list of ids), their ids first filter the lines
     # map-side, so only the matching lines are shuffled.
     lines = _line_struct(items)
-    wanted = orders.select(F.col("id").alias("_order_id"))
-    small = broadcast_if_small(wanted, probe=orders)
-    if small is not wanted:
-        lines = lines.join(small, "_order_id", "left_semi")
+    if narrow:
+        wanted = orders.select(F.col("id").alias("_order_id"))
+        small = broadcast_if_small(wanted, probe=orders)
+        if small is not wanted:
+            lines = lines.join(small, "_order_id", "left_semi")
     lines = lines.hint("shuffle_merge")
     joined = orders.join(lines, orders["id"] == lines["_order_id"], "left")
     others = [F.first(c).alias(c) for c in orders.columns if c != "id"]
@@ -98,7 +102,7 @@ def order_documents(orders: DataFrame, items: DataFrame, waiters: DataFrame,
             orders = orders.where(F.col("id").isin(list(ids)))
     names = _waiter_names(waiters)
     named = orders.join(names, orders["waiter_id"] == names["_wid"], "inner")
-    docs = with_items(named.drop("_wid"), items)
+    docs = with_items(named.drop("_wid"), items, narrow=ids is not None)
     return docs.select(*ORDER_COLUMNS, F.col("_wname").alias("waiter_name"), "items")
 
 
@@ -116,23 +120,25 @@ def open_orders(orders: DataFrame, items: DataFrame, waiters: DataFrame) -> Data
 
 
 def kitchen_orders(orders: DataFrame, items: DataFrame, waiters: DataFrame, sessions: DataFrame,
-                   as_of: dt.datetime, days: int = 180, flag_new: bool = False) -> DataFrame:
+                   as_of: dt.datetime, days: int = 180, flag_new: bool = False,
+                   narrow: bool = False) -> DataFrame:
     """Documents of every order created in the lookback, any status.
 
     ``waiter_name`` is the order's waiter, else the waiter of the order's
     session, else null. The window filter is applied before any join.
     """
     recent = orders.where(since_midnight("created_at", as_of, days))
-    return documents_with_fallback_names(recent, items, waiters, sessions, as_of if flag_new else None)
+    return documents_with_fallback_names(recent, items, waiters, sessions, as_of if flag_new else None, narrow)
 
 
 def documents_with_fallback_names(orders: DataFrame, items: DataFrame, waiters: DataFrame,
-                                  sessions: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+                                  sessions: DataFrame, as_of: dt.datetime | None = None,
+                                  narrow: bool = False) -> DataFrame:
     names = _waiter_names(waiters)
     session_waiter = sessions.select(F.col("id").alias("_sid"), F.col("waiter_id").alias("_swid"))
     session_names = session_waiter.join(names, session_waiter["_swid"] == names["_wid"], "inner").select(
         "_sid", F.col("_wname").alias("_sname"))
-    docs = with_items(orders, items, as_of)
+    docs = with_items(orders, items, as_of, narrow)
     own = docs.join(names, docs["waiter_id"] == names["_wid"], "left")
     both = own.join(session_names, own["session_id"] == session_names["_sid"], "left")
     return both.select(*ORDER_COLUMNS, F.coalesce("_wname", "_sname").alias("waiter_name"), "items")
@@ -146,17 +152,19 @@ def kitchen_board(orders, items, waiters, sessions, as_of: dt.datetime) -> DataF
 def manager_orders(orders, items, waiters, sessions, as_of: dt.datetime,
                    tab: str = "all", preset: str = "today") -> DataFrame:
     """30-day documents narrowed by status tab and day preset (filters before joins)."""
-    narrowed = apply_filter(apply_filter(orders, status_tab("status", tab, "manager")),
-                            day_preset("created_at", as_of, preset))
-    return kitchen_orders(narrowed, items, waiters, sessions, as_of, 30)
+    tab_filter, day_filter = status_tab("status", tab, "manager"), day_preset("created_at", as_of, preset)
+    narrowed = apply_filter(apply_filter(orders, tab_filter), day_filter)
+    return kitchen_orders(narrowed, items, waiters, sessions, as_of, 30,
+                          narrow=tab_filter is not None or day_filter is not None)
 
 
 def waiter_board(orders, items, waiters, sessions, as_of: dt.datetime,
                  tab: str = "open", preset: str = "today") -> DataFrame:
     """180-day documents narrowed as waiters see them: unknown tabs mean open orders."""
-    narrowed = apply_filter(apply_filter(orders, status_tab("status", tab, "waiter")),
-                            day_preset("created_at", as_of, preset))
-    return kitchen_orders(narrowed, items, waiters, sessions, as_of, 180)
+    tab_filter, day_filter = status_tab("status", tab, "waiter"), day_preset("created_at", as_of, preset)
+    narrowed = apply_filter(apply_filter(orders, tab_filter), day_filter)
+    return kitchen_orders(narrowed, items, waiters, sessions, as_of, 180,
+                          narrow=tab_filter is not None or day_filter is not None)
 
 
 def cancellation_log(cancellations: DataFrame, waiters: DataFrame, orders: DataFrame,

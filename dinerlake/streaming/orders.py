@@ -168,7 +168,7 @@ class OrderViews:
         recent = stored.where(since_midnight("created_at", self.as_of, BOARD_DAYS))
         rebuilt = documents_with_fallback_names(
             recent.join(changed, recent["id"] == changed["order_id"], "left_semi"),
-            self.spark.read.parquet(f"{nxt}/items"), self.waiters, self.sessions)
+            self.spark.read.parquet(f"{nxt}/items"), self.waiters, self.sessions, narrow=True)
         kept = board.join(changed, board["id"] == changed["order_id"], "left_anti")
         write(kept.unionByName(rebuilt), _batch_dir(self.out_root, "board", batch_id))
         # Dashboard: recompute the creation days of changed orders, before and after.
