@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dinerlake.llm import chat_format, mixing, near_duplicates, personal_data, vector_duplicates
+from dinerlake.llm import (
+    chat_format, language_id, licenses, mixing, near_duplicates, personal_data, piece_encoding, quality, vector_duplicates,
+)
 from dinerlake.sources.tables import table_path
 
 
@@ -35,3 +40,34 @@ def conversations_as_text(spark: SparkSession, root: str) -> DataFrame:
 def documents_in_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix to target weights takes."""
     return mixing.mix_documents(read(spark, root, "documents"))
+
+
+def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents that people found good and harmless."""
+    return read(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document and whether it is good enough to keep."""
+    return quality.quality_report(read(spark, root, "documents"), trusted_documents(spark, root))
+
+
+def licenses_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.license_report(read(spark, root, "documents"))
+
+
+def encoded_documents(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Token ids of every document. The model defaults to the SentencePiece file in the folder ``TOKENIZER_DIR`` names."""
+    return piece_encoding.encode_documents(read(spark, root, "documents"), model_path or default_model())
+
+
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    docs = read(spark, root, "documents")
+    part = F.crc32(F.col("doc_id").cast("string")) % 4
+    return language_id.identify_languages(docs.withColumn("held_out", part == 2))
