@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +75,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A path for a new folder of tables beside the checkpoints, different at every call."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the checkpoint folder and continue from the stored copy."""
     checkpoint_dir(df.sparkSession)
