@@ -19,7 +19,9 @@ from dinerlake.operators.commands import (
     CONSTRAINT,
     NOT_FOUND,
     UNKNOWN_OP,
+    admit_once_per_id,
     first_free_per_table,
+    fits_total,
     items_amount,
     one_per_seq,
     validation_error,
@@ -83,7 +85,7 @@ def _bump_totals(orders: DataFrame, deltas: DataFrame) -> DataFrame:
     per_order = deltas.groupBy("order_id").agg(F.sum("_delta").alias("_delta"))
     joined = orders.join(per_order, orders["id"] == per_order["order_id"], "left")
     total = F.when(F.col("_delta").isNull(), F.col("total_amount")).otherwise(
-        (F.col("total_amount") + F.col("_delta")).cast("decimal(10,2)"))
+        (F.col("total_amount") + F.col("_delta")).try_cast("decimal(10,2)"))
     return joined.select(*[total.alias(c) if c == "total_amount" else F.col(c) for c in ORDER_COLUMNS])
 
 
@@ -123,23 +125,24 @@ def create_orders(commands: DataFrame, orders: DataFrame, items: DataFrame, wait
     checked = _exists(checked, "order_id", orders, "_known_order")
     checked = _exists(checked, "waiter_id", waiters, "_known_waiter")
     checked = _exists(checked, "session_id", sessions, "_known_session")
-    key_broken = (F.col("_known_order")
+    key_broken = (F.col("_known_order") | ~fits_total(items_amount(F.col("items")))
                   | (F.col("waiter_id").isNotNull() & ~F.col("_known_waiter"))
                   | (F.col("session_id").isNotNull() & ~F.col("_known_session")))
     checked = checked.withColumn("_err", F.when(F.col("_err").isNotNull(), F.col("_err"))
                                  .when(key_broken, F.lit(CONSTRAINT)))
     passed = checked.where(F.col("_err").isNull())
-    passed = with_key_minimum(passed, "order_id", F.col("seq"), "_first")
-    passed = passed.withColumn("_dup", F.col("seq") != F.col("_first")).drop("_first")
-    dup = passed.where(F.col("_dup")).select("seq", F.lit(CONSTRAINT).alias("error"))
-    admitted = first_free_per_table(passed.where(~F.col("_dup")).drop("_dup"), orders)
-    accepted = admitted.where(F.col("accepted"))
-    busy = admitted.where(~F.col("accepted")).select("seq", F.lit("table_busy").alias("error"))
+    taken, in_time = admit_once_per_id(passed.select("seq", "order_id", "table_number"),
+                                       lambda asking: first_free_per_table(asking, orders).where("accepted").select("seq"))
+    accepted = passed.join(taken, "seq", "left_semi")
+    late = passed.join(in_time, "seq", "left_anti")
+    dup = late.select("seq", F.lit(CONSTRAINT).alias("error"))
+    busy = passed.join(taken, "seq", "left_anti").join(late, "seq", "left_anti").select(
+        "seq", F.lit("table_busy").alias("error"))
     rejects = checked.where(F.col("_err").isNotNull()).select("seq", F.col("_err").alias("error")) \
         .unionByName(dup).unionByName(busy)
     new_orders = accepted.select(
         F.col("order_id").alias("id"), "table_number", "waiter_id", F.lit("active").alias("status"),
-        items_amount(F.col("items")).cast("decimal(10,2)").alias("total_amount"), F.col("ts").alias("created_at"),
+        items_amount(F.col("items")).try_cast("decimal(10,2)").alias("total_amount"), F.col("ts").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("paid_at"), "session_id")
     return OrderChange(
         orders=orders.select(*ORDER_COLUMNS).unionByName(new_orders),

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinerlake.session import cut_lineage
+
 MISSING_FIELDS = "missing_fields"
 INVALID_TABLE = "invalid_table"
 INVALID_ITEM = "invalid_item"
@@ -66,6 +70,35 @@ def busy_tables(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") == "active").select("table_number").distinct()
 
 
+def fits_total(amount: Column) -> Column:
+    """Whether an amount fits the ``total_amount`` column; true for null."""
+    return F.coalesce(F.abs(amount) < F.lit(10 ** 8), F.lit(True))
+
+
+def admit_once_per_id(creates: DataFrame, admit: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Admit creates when an order id may come more than once in ``creates(seq, order_id, ...)``.
+
+    ``admit`` returns the ``seq`` of the creates that get their table. Only an
+    accepted create claims its id: later ones with the same id are not asked,
+    but those after a refused one are. Which are asked and which are accepted hang on each
+    other, so both are worked out in turns until nothing changes; without repeated ids one turn
+    is enough. Returns the accepted ``seq`` and the creates that were asked.
+    """
+    firsts = creates.groupBy("order_id").agg(F.min("seq").alias("seq"))
+    asked = creates.join(firsts.select("seq"), "seq", "left_semi")
+    if creates.join(firsts.select("seq"), "seq", "left_anti").isEmpty():
+        return admit(asked), asked
+    asked = cut_lineage(asked)
+    while True:
+        accepted = cut_lineage(admit(asked))
+        claims = creates.join(accepted, "seq", "left_semi").groupBy("order_id").agg(F.min("seq").alias("_claimed"))
+        following = cut_lineage(creates.join(claims, "order_id", "left").where(
+            F.col("_claimed").isNull() | (F.col("seq") <= F.col("_claimed"))).select(*creates.columns))
+        if following.join(asked, "seq", "left_anti").isEmpty() and asked.join(following, "seq", "left_anti").isEmpty():
+            return accepted, asked
+        asked = following
+
+
 def first_free_per_table(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Mark each request ``accepted`` when its table holds no active order and no
     earlier (lower ``seq``) request on the same table came first.

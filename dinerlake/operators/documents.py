@@ -49,7 +49,8 @@ def _line_struct(items: DataFrame) -> DataFrame:
 
 
 def with_items(orders: DataFrame, items: DataFrame, as_of: dt.datetime | None = None,
-               narrow: bool = False) -> DataFrame:
+               narrow: bool = False,
+               probe: DataFrame | None = None) -> DataFrame:
     """Order rows plus ``items``: their lines by ``added_at`` (nulls last), then id.
 
     Cancelled lines are included, repeated copies of a line appear once, and an
@@ -66,7 +67,7 @@ def with_items(orders: DataFrame, items: DataFrame, as_of: dt.datetime | None =
     lines = _line_struct(items)
     if narrow:
         wanted = orders.select(F.col("id").alias("_order_id"))
-        small = broadcast_if_small(wanted, probe=orders)
+        small = broadcast_if_small(wanted, probe=orders if probe is None else probe)
         if small is not wanted:
             lines = lines.join(small, "_order_id", "left_semi")
     lines = lines.hint("shuffle_merge")
@@ -138,10 +139,11 @@ def documents_with_fallback_names(orders: DataFrame, items: DataFrame, waiters:
     session_waiter = sessions.select(F.col("id").alias("_sid"), F.col("waiter_id").alias("_swid"))
     session_names = session_waiter.join(names, session_waiter["_swid"] == names["_wid"], "inner").select(
         "_sid", F.col("_wname").alias("_sname"))
-    docs = with_items(orders, items, as_of, narrow)
-    own = docs.join(names, docs["waiter_id"] == names["_wid"], "left")
-    both = own.join(session_names, own["session_id"] == session_names["_sid"], "left")
-    return both.select(*ORDER_COLUMNS, F.coalesce("_wname", "_sname").alias("waiter_name"), "items")
+    # Names go to the bare order rows, so the joins never move nested lines.
+    own = orders.join(names, orders["waiter_id"] == names["_wid"], "left")
+    both = own.join(session_names, own["session_id"] == session_names["_sid"], "left").select(
+        *[orders[c] for c in ORDER_COLUMNS], F.coalesce("_wname", "_sname").alias("waiter_name"))
+    return with_items(both, items, as_of, narrow, probe=orders).select(*ORDER_COLUMNS, "waiter_name", "items")
 
 
 def kitchen_board(orders, items, waiters, sessions, as_of: dt.datetime) -> DataFrame:

@@ -32,8 +32,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinerlake import schemas
-from dinerlake.operators.commands import CONSTRAINT, NOT_FOUND, UNKNOWN_OP, items_amount, validation_error
-from dinerlake.operators.shaping import broadcast_if_small, with_key_minimum
+from dinerlake.operators.commands import (
+    CONSTRAINT, NOT_FOUND, UNKNOWN_OP, admit_once_per_id, fits_total, items_amount, validation_error,
+)
+from dinerlake.operators.shaping import broadcast_if_small
 from dinerlake.session import cut_lineage, reuse
 
 ORDER_OPS = ("create", "add_items", "cancel_item", "cancel_order", "ready", "pay", "delete")
@@ -199,9 +201,8 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     known_ids = broadcast_if_small(state.created_ids.select(F.col("order_id").alias("_cid")).distinct(),
                                    probe=state.created_ids)
     creates = creates.join(known_ids, creates["order_id"] == known_ids["_cid"], "left")
-    creates = with_key_minimum(creates, "order_id", F.when(F.col("_err").isNull(), F.col("seq")), "_first")
-    creates = creates.withColumn("_err", F.when(F.col("_err").isNotNull(), F.col("_err")).when(
-        F.col("_cid").isNotNull() | (F.col("seq") != F.col("_first")), F.lit(CONSTRAINT))).drop("_cid", "_first")
+    creates = hold(creates.withColumn("_err", F.when(F.col("_err").isNotNull(), F.col("_err")).when(
+        F.col("_cid").isNotNull() | ~fits_total(items_amount(F.col("items"))), F.lit(CONSTRAINT))).drop("_cid"))
     candidates = creates.where(F.col("_err").isNull())
 
     # --- when does each order stop being active? ---------------------------------
@@ -216,10 +217,13 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
         initial_ends = (initial_active.join(enders, initial_active["id"] == enders["_eo"], "left")
                         .groupBy("id", "table_number").agg(F.min("_es").alias("end")))
         blocked_until = initial_ends.select("table_number", "end")
-    admitted = admitted_creates(hold(ends), blocked_until)
-    accepted = candidates.join(admitted, "seq", "left_semi")
-    accepted = hold(accepted)
-    busy = candidates.join(admitted, "seq", "left_anti").select("seq", F.lit("table_busy").alias("error"))
+    ends = hold(ends)
+    admitted, in_time = admit_once_per_id(
+        candidates.select("seq", "order_id"),
+        lambda asking: admitted_creates(ends.join(asking.select("seq"), "seq", "left_semi"), blocked_until))
+    accepted = hold(candidates.join(admitted, "seq", "left_semi"))
+    refused = candidates.join(admitted, "seq", "left_anti").join(in_time.select("seq", F.lit(True).alias("_asked")), "seq", "left")
+    busy = refused.select("seq", F.when(F.col("_asked"), F.lit("table_busy")).otherwise(F.lit(CONSTRAINT)).alias("error"))
 
     # --- every order's lifetime: born, deleted ------------------------------------
     born = (state.orders.select(F.col("id").alias("order_id"), F.lit(BEFORE_LOG).alias("_born"), "table_number")
@@ -234,7 +238,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     life = lives.select(F.col("order_id").alias("_lo"), "_born", "_died", F.col("table_number").alias("_table"))
     others = others.join(life, (F.col("order_id") == F.col("_lo")) & (F.col("_born") < F.col("seq"))
                          & (F.col("_died").isNull() | (F.col("seq") <= F.col("_died"))), "left")
-    bad_items = (F.col("items").isNull() | (F.size("items") == 0)
+    bad_items = (~fits_total(items_amount(F.col("items"))) | F.col("items").isNull() | (F.size("items") == 0)
                  | F.exists("items", lambda i: i["name"].isNull() | i["quantity"].isNull() | i["price"].isNull()))
     others = others.withColumn("error", F.when(F.col("_lo").isNull(), F.lit(NOT_FOUND))
                                .when((op == "add_items") & bad_items, F.lit(CONSTRAINT))
@@ -278,7 +282,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     base = (state.orders.select(*ORDER_COLUMNS, F.lit(BEFORE_LOG).alias("_at"))
             .unionByName(accepted.select(
                 F.col("order_id").alias("id"), "table_number", "waiter_id", F.lit("active").alias("status"),
-                items_amount(F.col("items")).cast("decimal(10,2)").alias("total_amount"),
+                items_amount(F.col("items")).try_cast("decimal(10,2)").alias("total_amount"),
                 F.col("ts").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("paid_at"), "session_id",
                 F.col("seq").alias("_at"))))
     base = base.join(alive, base["id"] == alive["order_id"], "left_semi")
@@ -306,7 +310,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     )
     joined = base.join(per_order, base["id"] == per_order["order_id"], "left")
     total = F.when(F.col("_delta").isNull() | F.col("total_amount").isNull(), F.col("total_amount")).otherwise(
-        (F.col("total_amount") + F.col("_delta")).cast("decimal(10,2)"))
+        (F.col("total_amount") + F.col("_delta")).try_cast("decimal(10,2)"))
     orders = joined.select(
         "id", "table_number", "waiter_id",
         F.when(F.col("_last_status").isNotNull(), F.col("_last_status")).otherwise(F.col("status")).alias("status"),

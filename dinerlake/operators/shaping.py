@@ -15,16 +15,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                        probe: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``.
 
-    The bound is checked with a bounded count (``limit(max_rows + 1)``) of
-    ``probe`` -- a plain scan that ``df`` derives from by projection, filter or
-    ``distinct`` (default ``df`` itself) -- which stops reading once the bound
-    is exceeded. Beyond the bound the join is left to the planner: a sort-merge
+    The bound is checked by counting ``probe`` -- a plain scan that ``df`` derives
+    from by projection, filter or ``distinct`` (default ``df`` itself) -- which sends
+    one number per partition. Beyond the bound the join is left to the planner: a sort-merge
     join whose hot keys adaptive execution splits, or a broadcast that adaptive
     execution picks from measured shuffle sizes. Aggregated results are not
     passed here; adaptive execution sizes those at run time.
     """
     source = df if probe is None else probe
-    if source.limit(max_rows + 1).count() <= max_rows:
+    if source.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -35,19 +34,17 @@ def global_position(df: DataFrame, order: list[Column], columns: list[str], uniq
 
     ``columns`` are the columns ``order`` reads, ``unique`` (among them) a
     non-null key that identifies a row; ``order`` must be a total order. Only those key
-    columns are ranked: they are stored once in the checkpoint folder (so every
-    later read sees the same rows in the same order, and the range partitioner's
-    sample is the same in both branches below), range-partitioned on the sort
-    key and sorted within each partition. ``monotonically_increasing_id`` then
-    encodes (partition, offset in partition), and per-partition row counts --
+    columns are ranked: they are range-partitioned on the sort key and sorted
+    within each partition. ``monotonically_increasing_id`` then encodes (partition,
+    offset in partition). The rows are stored with it in the checkpoint folder,
+    because a range partitioner draws other boundaries when it runs again. Per-partition row counts --
     one row per partition -- give each partition's starting offset. The
     positions are joined back to the rows on ``unique``.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = cut_lineage(df.select(*columns))
-    ranged = keys.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_rid", F.monotonically_increasing_id())
+    ranged = df.select(*columns).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = cut_lineage(ranged.withColumn("_rid", F.monotonically_increasing_id()))
     tagged = tagged.withColumn("_part", F.shiftright("_rid", 33)).withColumn(
         "_local", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

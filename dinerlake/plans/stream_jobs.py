@@ -60,12 +60,16 @@ def write_order_intake(spark: SparkSession, root: str, out_root: str, ledger: st
     result.ledger.write.mode("errorifexists").parquet(f"{out_root}/intake_ledger.parquet")
 
 
-# Output folder of each log's stream in this process: (application, log, clock) -> folder.
+# Output folder of each log's stream in this process: (application, log, its files, clock) -> folder.
 _STREAM_FOLDERS: dict[tuple, str] = {}
 
 
-def _stream_folder(spark: SparkSession, label: str, source: str, *key) -> str:
-    ident = (spark.sparkContext.applicationId, label, source, *key)
+def _stream_folder(spark: SparkSession, label: str, source: str, *key, beside: tuple[str, ...] = ()) -> str:
+    """The folder of an earlier run over the very same files, or a new one."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = [r[0] for path in (source, *beside) for r in spark.read.parquet(path).select(
+        F.xxhash64(*file)).distinct().collect()]
+    ident = (spark.sparkContext.applicationId, label, source, tuple(sorted(files)), *key)
     if ident not in _STREAM_FOLDERS:
         _STREAM_FOLDERS[ident] = orders.scratch_root(spark, label)
     return _STREAM_FOLDERS[ident]
@@ -76,7 +80,8 @@ def run_order_views(spark: SparkSession, root: str, as_of=None, out_root: str |
     s = Snapshot(spark, root)
     as_of = resolve_as_of(spark, as_of)
     source = table_path(root, "order_commands")
-    out_root = out_root or _stream_folder(spark, "orders", source, as_of)
+    out_root = out_root or _stream_folder(
+        spark, "orders", source, as_of, beside=(table_path(root, "waiters"), table_path(root, "daily_sessions")))
     query = orders.run_order_views(spark, source, out_root, s.waiters, s.daily_sessions, as_of)
     query.awaitTermination()
     return out_root
@@ -126,8 +131,9 @@ def stream_parse_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def _dimension_events(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
-    menu_out = _stream_folder(spark, "menu", table_path(root, "menu_changes"))
-    staff_out = _stream_folder(spark, "staff", table_path(root, "staff_changes"))
+    menu_out = _stream_folder(spark, "menu", table_path(root, "menu_changes"), beside=(table_path(root, "menu_items"),))
+    staff_out = _stream_folder(spark, "staff", table_path(root, "staff_changes"), beside=tuple(
+        table_path(root, t) for t in ("waiters", "daily_sessions", "dining_orders", "order_items", "cancellations")))
     refs = (s.daily_sessions, s.dining_orders, s.order_items, s.cancellations)
     menu_q = dimensions.run_dimension_log(spark, "menu", table_path(root, "menu_changes"), menu_out, s.menu_items)
     staff_q = dimensions.run_dimension_log(spark, "staff", table_path(root, "staff_changes"), staff_out, s.waiters,

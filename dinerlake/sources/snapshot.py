@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +93,9 @@ def seed_menu_table(spark: SparkSession, target_path: str, seeds: DataFrame, out
     """
     try:
         target = spark.read.schema(schemas.MENU_ITEMS).parquet(target_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         spark.createDataFrame([], schemas.MENU_ITEMS).write.mode("errorifexists").parquet(target_path)
         target = spark.read.schema(schemas.MENU_ITEMS).parquet(target_path)
     if not target.isEmpty():

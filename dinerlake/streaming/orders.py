@@ -137,7 +137,12 @@ class OrderViews:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         state, board, dash, high = self._state(batch_id)
-        commands = batch if high is None else batch.where(F.col("seq") > F.lit(high))
+        commands = batch
+        if high is not None:
+            # A command may arrive after later ones; only those that were decided before are repeats.
+            late = batch.where(F.col("seq") <= F.lit(high)).select("seq").distinct()
+            decided = self.spark.read.parquet(f"{self.out_root}/decisions").where(F.col("batch_id") < batch_id).select("seq")
+            commands = batch.join(late.join(decided, "seq", "left_semi"), "seq", "left_anti").persist()
         # Replay the batch against only the state it can touch, then carry the
         # untouched rows over unchanged (a broadcast anti join, no shuffle). The
         # first batch starts from empty tables and needs no slicing.
@@ -185,6 +190,8 @@ class OrderViews:
         # Written last: a batch whose progress marker exists has written everything.
         write(self.spark.createDataFrame([(high_water,)], "high_water bigint"), f"{nxt}/progress")
         result.release()
+        if commands is not batch:
+            commands.unpersist()
         touched.unpersist()
 
 

@@ -122,3 +122,16 @@ def test_backfill_is_idempotent(spark):
     once = snapshot.backfill_column(w)
     assert [r.name_key for r in once.orderBy("id").collect()] == ["ada", None]
     assert snapshot.backfill_column(once).columns == once.columns
+
+
+def test_last_value_of_a_repeated_json_key_counts(spark):
+    import datetime as dt
+
+    from dinerlake import schemas
+    from dinerlake.sources.requests import parse_order_requests
+
+    # A made-up request body that names its table twice.
+    body = '{"tableNumber": 3, "waiterId": 7, "tableNumber": 5, "items": []}'
+    raw = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "POST", "/api/orders", body)], schemas.TABLES["raw_requests"])
+    row = parse_order_requests(raw).first()
+    assert (row.table_number, row.waiter_id, row.error) == (5, 7, None)

@@ -7,7 +7,10 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from dinerlake import schemas
+from dinerlake.operators.changes import create_orders
 from dinerlake.operators.replay import replay_order_commands
 from tests import sequential
 from tests.compare import norm
@@ -94,7 +97,9 @@ def test_random_logs_match_one_by_one_replay(spark):
             if kind < 0.35 or not created:
                 items = [_item(seq * 10 + k, rng.choice([1, 2, 0]), rng.choice(["1.50", "3.00", "0.00"]))
                          for k in range(rng.randint(0, 3))]
-                log.append(_cmd(seq, "create", next_order, rng.randint(-1, 4), items))
+                # Now and then a create names an id that was asked for before, accepted or not.
+                again = created and rng.random() < 0.25
+                log.append(_cmd(seq, "create", rng.choice(created) if again else next_order, rng.randint(-1, 4), items))
                 created.append(next_order)
                 next_order += 1
             else:
@@ -128,3 +133,21 @@ def test_replay_and_stream_views_match_sql(spark, scale):
     assert_same(stream_jobs.stream_route_events(spark, root), root, stream_jobs.ROUTED_EVENTS_SQL)
     assert_same(stream_jobs.stream_order_board(spark, root), root,
                 render_sql(stream_jobs.BOARD_AFTER_LOG_SQL, DEFAULT_AS_OF))
+
+
+def test_oversized_create_is_refused_alone(spark):
+    log = [_cmd(1, "create", 1, 1, [_item(11, 100, "99999999.99")]), _cmd(2, "create", 2, 2, [_item(21, 1, "2.00")])]
+    result = replay_order_commands(spark.createDataFrame(log, schemas.ORDER_COMMANDS))
+    assert [r.id for r in result.orders.collect()] == [2]
+    assert [(r.seq, r.error) for r in result.rejects.collect()] == [(1, "constraint")]
+
+
+def test_create_jobs_accept_an_id_refused_before(spark):
+    log = [_cmd(1, "create", 1, 1, [_item(11, 1, "2.00")]), _cmd(2, "create", 2, 1, [_item(21, 1, "2.00")]),
+           _cmd(3, "create", 2, 2, [_item(31, 1, "2.00")]), _cmd(4, "create", 2, 3, [_item(41, 1, "2.00")])]
+    commands = spark.createDataFrame(log, schemas.ORDER_COMMANDS).withColumn("session_id", F.lit(None).cast("bigint"))
+    staff = commands.select(F.col("waiter_id").alias("id")).distinct()
+    change = create_orders(commands, spark.createDataFrame([], schemas.ORDERS), spark.createDataFrame([], schemas.ORDER_ITEMS),
+                           staff, spark.createDataFrame([], schemas.DAILY_SESSIONS))
+    assert sorted((r.id, r.table_number) for r in change.orders.collect()) == [(1, 1), (2, 2)]
+    assert sorted((r.seq, r.error) for r in change.rejects.collect()) == [(2, "table_busy"), (4, "constraint")]

@@ -132,3 +132,20 @@ def test_request_stream_equals_batch_decoding(spark, scratch_dir):
     raw = Snapshot(spark, root).raw_requests
     assert spark_rows(orders.appended(spark, out, "commands")) == spark_rows(parse_order_requests(raw))
     assert orders.appended(spark, out, "rejects").count() == parse_order_requests(raw).where("error is not null").count()
+
+
+def test_late_commands_are_decided_once(spark, scratch_dir):
+    """Files that arrive out of seq order, the last one with a repeated file's rows."""
+    snap = Snapshot(spark, data_dir("sf0.001"))
+    files = _split(f"{data_dir('sf0.001')}/order_commands.parquet", os.path.join(scratch_dir, "staged"), 3)
+    source = os.path.join(scratch_dir, "incoming")
+    os.makedirs(source)
+    for place, part in enumerate((0, 2, 1, 2)):
+        name = os.path.join(source, f"{place}.parquet")
+        pq.write_table(pq.read_table(files[part]), name)
+        os.utime(name, (1_000_000 + place, 1_000_000 + place))
+    out = os.path.join(scratch_dir, "views")
+    orders.run_order_views(spark, source, out, snap.waiters, snap.daily_sessions, DEFAULT_AS_OF,
+                           files_per_batch=1).awaitTermination()
+    decided = sorted(r.seq for r in orders.appended(spark, out, "decisions").select("seq").collect())
+    assert decided == sorted(r.seq for r in snap.order_commands.select("seq").distinct().collect())
