@@ -190,7 +190,7 @@ FROM d
 # The replay in SQL: table admission as a per-table recursive fold, the rest as
 # joins. Used for the replay and the stream views that equal it.
 
-_REPLAY_CTES = """
+REPLAY_CTES = """
 WITH RECURSIVE
 c AS (SELECT DISTINCT ON (seq) * FROM order_commands),
 creates AS (
@@ -286,24 +286,24 @@ final_lines AS (
   FROM line_full f JOIN lives v ON v.order_id = f.order_id WHERE v.died IS NULL)
 """
 
-REPLAYED_ORDERS_SQL = _REPLAY_CTES + "SELECT * FROM final_orders"
+REPLAYED_ORDERS_SQL = REPLAY_CTES + "SELECT * FROM final_orders"
 
-CREATE_DECISIONS_SQL = _REPLAY_CTES + """
+CREATE_DECISIONS_SQL = REPLAY_CTES + """
 SELECT k.seq, k.order_id, k.table_number,
        CASE WHEN k.cerr IS NOT NULL THEN k.cerr WHEN a.seq IS NULL THEN 'table_busy' END AS error
 FROM checked k LEFT JOIN admitted a ON a.seq = k.seq
 """
 
-READY_ALERTS_SQL = _REPLAY_CTES + """
+READY_ALERTS_SQL = REPLAY_CTES + """
 SELECT p.seq, p.order_id, l.table_number FROM applied p JOIN lives l ON l.order_id = p.order_id
 WHERE p.op = 'ready'
 """
 
-ORDER_EVENTS_SQL = _REPLAY_CTES + """
+ORDER_EVENTS_SQL = REPLAY_CTES + """
 SELECT e.seq, e.type, e.order_id, l.table_number FROM events e LEFT JOIN lives l ON l.order_id = e.order_id
 """
 
-DAILY_FIGURES_AFTER_LOG_SQL = _REPLAY_CTES + """
+DAILY_FIGURES_AFTER_LOG_SQL = REPLAY_CTES + """
 SELECT CAST(created_at AS DATE) AS date,
        coalesce(sum(total_amount) FILTER (WHERE status = 'paid'), 0) AS total_cash,
        count(*) FILTER (WHERE status = 'paid') AS paid_orders,
@@ -353,7 +353,7 @@ DIMENSION_EVENTS_SQL = ("WITH RECURSIVE" + _MENU_EVENTS
 # Screens each event refreshes, as in ``streaming.dimensions.EVENT_VIEWS``.
 _ROUTES = ", ".join(f"('{event}', '{view}')" for event, views in dimensions.EVENT_VIEWS.items() for view in views)
 
-ROUTED_EVENTS_SQL = _REPLAY_CTES.replace("WITH RECURSIVE", "WITH RECURSIVE" + _MENU_EVENTS + ",", 1) + f"""
+ROUTED_EVENTS_SQL = REPLAY_CTES.replace("WITH RECURSIVE", "WITH RECURSIVE" + _MENU_EVENTS + ",", 1) + f"""
 , routes(type, view) AS (VALUES {_ROUTES}),
 all_events AS (
   SELECT 'order' AS source, seq, type FROM events
@@ -361,7 +361,7 @@ all_events AS (
 SELECT e.source, e.seq, e.type, r.view FROM all_events e JOIN routes r ON r.type = e.type
 """
 
-BOARD_AFTER_LOG_SQL = _REPLAY_CTES + """
+BOARD_AFTER_LOG_SQL = REPLAY_CTES + """
 , nested AS (
   SELECT order_id, list({'id': id, 'name': name, 'quantity': quantity, 'price': price, 'status': status,
                          'added_at': added_at} ORDER BY added_at ASC NULLS LAST, id) AS items
@@ -375,7 +375,7 @@ LEFT JOIN nested n ON n.order_id = o.id
 WHERE o.created_at >= TIMESTAMP '{cut180}'
 """
 
-REPLAY_REJECTS_SQL = _REPLAY_CTES + """
+REPLAY_REJECTS_SQL = REPLAY_CTES + """
 SELECT k.seq, k.op, coalesce(k.cerr, 'table_busy') AS error
 FROM checked k LEFT JOIN admitted a ON a.seq = k.seq WHERE a.seq IS NULL
 UNION ALL
