@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from dinerlake.plans import change_jobs, document_jobs, menu_jobs, quality_jobs, report_jobs, stream_jobs
+from dinerlake.plans import change_jobs, document_jobs, insight_jobs, menu_jobs, quality_jobs, report_jobs, stream_jobs
 from dinerlake.session import AS_OF_CONF, build_session
 
-MODULES = (report_jobs, document_jobs, menu_jobs, quality_jobs, change_jobs, stream_jobs)
+MODULES = (report_jobs, document_jobs, menu_jobs, quality_jobs, change_jobs, stream_jobs, insight_jobs)
 
 
 def jobs() -> dict:
@@ -29,7 +29,7 @@ def jobs() -> dict:
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "root"] and not name.startswith("write_") and not name.endswith("_change") \
-                    and not name.endswith("_result") and name != "run_order_views":
+                    and not name.endswith("_result") and not name.startswith("run_") and name != "order_log_applied":
                 found[name] = fn
     return found
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerlake.operators.shaping import broadcast_if_small
+from dinerlake.session import cut_lineage
 
 # NOT NULL columns per table (beyond the id).
 NOT_NULL = {
@@ -112,3 +113,31 @@ def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Schema breaches and dangling keys together, as ``(table, id, rule)``."""
     orphans = orphan_rows(tables).withColumnRenamed("column", "rule")
     return constraint_violations(tables).unionByName(orphans).distinct()
+
+
+# Every table after the tables its keys point to.
+LOAD_ORDER = ("waiters", "daily_sessions", "dining_orders", "order_items", "cancellations", "menu_items")
+
+
+def refused_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each table ``(id, rule)`` of the rows that a database with the schema's rules would not load.
+
+    Of several sessions of one waiter and day the one with the lowest id is
+    loaded. A key is refused when its parent is missing or itself refused, so
+    tables are decided parents first; each decision is stored before the next.
+    """
+    refused: dict[str, DataFrame] = {}
+    for name in LOAD_ORDER:
+        rows = tables[name]
+        parts = [_row_rules(name, rows).select("id", "rule")]
+        if name == "daily_sessions":
+            keyed = rows.where("waiter_id is not null and date is not null").select("id", "waiter_id", "date")
+            first = keyed.groupBy("waiter_id", "date").agg(F.min("id").alias("_first"))
+            parts.append(keyed.join(first, ["waiter_id", "date"]).where("id > _first").select(
+                "id", F.lit("session_unique").alias("rule")))
+        for column, parent in [(c, p) for child, c, p in FOREIGN_KEYS if child == name]:
+            loaded = tables[parent].select("id").join(refused[parent].select("id"), "id", "left_anti").withColumnRenamed("id", "_key")
+            keys = rows.where(F.col(column).isNotNull()).select("id", F.col(column).alias("_key"))
+            parts.append(keys.join(loaded, "_key", "left_anti").select("id", F.lit(f"orphan:{column}").alias("rule")))
+        refused[name] = cut_lineage(reduce(DataFrame.unionByName, parts).distinct())
+    return refused

@@ -182,8 +182,13 @@ def admitted_creates(candidates: DataFrame, blocked_until: DataFrame | None = No
     return marked.select(F.col("node").alias("seq"))
 
 
-def replay_order_commands(commands: DataFrame, state: ReplayState | None = None) -> ReplayResult:
-    """Apply a command log in ``seq`` order to ``state`` (default: empty tables)."""
+def replay_order_commands(commands: DataFrame, state: ReplayState | None = None,
+                          parents: tuple[DataFrame, DataFrame] | None = None) -> ReplayResult:
+    """Apply a command log in ``seq`` order to ``state`` (default: empty tables).
+
+    With ``parents``, the staff and session tables, a create that names a waiter
+    or a session they don't hold is refused as ``constraint``.
+    """
     spark = commands.sparkSession
     state = state or ReplayState.empty(spark)
     kept: list[DataFrame] = []
@@ -203,6 +208,12 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None)
     creates = creates.join(known_ids, creates["order_id"] == known_ids["_cid"], "left")
     creates = hold(creates.withColumn("_err", F.when(F.col("_err").isNotNull(), F.col("_err")).when(
         F.col("_cid").isNotNull() | ~fits_total(items_amount(F.col("items"))), F.lit(CONSTRAINT))).drop("_cid"))
+    if parents:
+        for column, table in zip(("waiter_id", "session_id"), parents):
+            known = broadcast_if_small(table.select(F.col("id").alias("_parent")).distinct(), probe=table)
+            creates = creates.join(known, F.col(column) == F.col("_parent"), "left").withColumn("_err", F.coalesce(
+                "_err", F.when(F.col(column).isNotNull() & F.col("_parent").isNull(), F.lit(CONSTRAINT)))).drop("_parent")
+        creates = hold(creates)
     candidates = creates.where(F.col("_err").isNull())
 
     # --- when does each order stop being active? ---------------------------------

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dinerlake import schemas
 from dinerlake.operators import documents, quality, reports
@@ -35,6 +38,23 @@ def write_data_quality_audit(spark: SparkSession, root: str, out_path: str) -> N
     data_quality_audit(spark, root).write.mode("errorifexists").parquet(out_path)
 
 
+def load_constrained_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every reason for which a row of the six tables can't be loaded under the schema's rules."""
+    refused = quality.refused_rows(_snapshot_tables(spark, root))
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("table"), "id", "rule") for name, rows in refused.items()])
+
+
+def write_constrained_tables(spark: SparkSession, root: str, out_root: str) -> None:
+    """Write the rows that can be loaded into a new folder, and the others with their rules below ``quarantine``."""
+    tables = _snapshot_tables(spark, root)
+    for name, refused in quality.refused_rows(tables).items():
+        rules = refused.groupBy("id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
+        rows = tables[name].distinct()
+        rows.join(rules, "id", "left_anti").select(*rows.columns).write.mode("errorifexists").parquet(f"{out_root}/{name}.parquet")
+        rows.join(rules, "id").write.mode("errorifexists").parquet(f"{out_root}/quarantine/{name}.parquet")
+
+
 def ingest_order_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Rows read and distinct rows per snapshot table (``snapshot.ingest_order_snapshot`` writes)."""
     for name in schemas.SNAPSHOT_TABLES:
@@ -201,3 +221,30 @@ FROM r
    .replace("{waiter_id}", _INT_FIELD.format(f="waiterId", t="BIGINT")) \
    .replace("{session_id}", _INT_FIELD.format(f="sessionId", t="BIGINT")) \
    .replace("{quantity}", _INT_FIELD.replace("j, ", "x, ").format(f="quantity", t="INTEGER"))
+
+
+REFUSED_ROWS_SQL = """
+WITH r AS ({rules}),
+bad_w AS (SELECT DISTINCT id FROM r WHERE "table" = 'waiters'),
+w AS (SELECT id FROM waiters WHERE id NOT IN (SELECT id FROM bad_w)),
+rs AS (SELECT id, rule FROM r WHERE "table" = 'daily_sessions'
+  UNION SELECT id, 'session_unique' FROM daily_sessions a WHERE EXISTS (
+    SELECT 1 FROM daily_sessions b WHERE b.id < a.id AND b.waiter_id = a.waiter_id AND b.date = a.date)
+  UNION SELECT id, 'orphan:waiter_id' FROM daily_sessions WHERE waiter_id IS NOT NULL AND waiter_id NOT IN (FROM w)),
+s AS (SELECT id FROM daily_sessions WHERE id NOT IN (SELECT id FROM rs)),
+ro AS (SELECT id, rule FROM r WHERE "table" = 'dining_orders'
+  UNION SELECT id, 'orphan:waiter_id' FROM dining_orders WHERE waiter_id IS NOT NULL AND waiter_id NOT IN (FROM w)
+  UNION SELECT id, 'orphan:session_id' FROM dining_orders WHERE session_id IS NOT NULL AND session_id NOT IN (FROM s)),
+o AS (SELECT id FROM dining_orders WHERE id NOT IN (SELECT id FROM ro)),
+ri AS (SELECT id, rule FROM r WHERE "table" = 'order_items'
+  UNION SELECT id, 'orphan:order_id' FROM order_items WHERE order_id IS NOT NULL AND order_id NOT IN (FROM o)
+  UNION SELECT id, 'orphan:added_by' FROM order_items WHERE added_by IS NOT NULL AND added_by NOT IN (FROM w)),
+i AS (SELECT id FROM order_items WHERE id NOT IN (SELECT id FROM ri)),
+rc AS (SELECT id, rule FROM r WHERE "table" = 'cancellations'
+  UNION SELECT id, 'orphan:order_id' FROM cancellations WHERE order_id IS NOT NULL AND order_id NOT IN (FROM o)
+  UNION SELECT id, 'orphan:item_id' FROM cancellations WHERE item_id IS NOT NULL AND item_id NOT IN (FROM i)
+  UNION SELECT id, 'orphan:canceled_by' FROM cancellations WHERE canceled_by IS NOT NULL AND canceled_by NOT IN (FROM w))
+SELECT DISTINCT "table", id, rule FROM r WHERE "table" IN ('waiters', 'menu_items')
+UNION ALL SELECT 'daily_sessions', * FROM rs UNION ALL SELECT 'dining_orders', * FROM ro
+UNION ALL SELECT 'order_items', * FROM ri UNION ALL SELECT 'cancellations', * FROM rc
+""".replace("{rules}", _ROW_RULES_SQL)

@@ -10,6 +10,8 @@ so a later call only processes files that arrived since.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,29 @@ def write_replay(spark: SparkSession, root: str, out_root: str) -> None:
         df.write.mode("errorifexists").parquet(f"{out_root}/{name}.parquet")
 
 
+def order_log_applied(spark: SparkSession, root: str, seqs: tuple[int, int] | None = None) -> replay.ReplayResult:
+    """The snapshot's order tables after its command log; ``seqs`` applies only commands from the first up to the second."""
+    s = Snapshot(spark, root)
+    given = replay.ReplayState(s.dining_orders, s.order_items, s.cancellations,
+                               s.dining_orders.select(F.col("id").alias("order_id")))
+    commands = s.order_commands if seqs is None else s.order_commands.where(F.col("seq").between(*seqs))
+    return replay.replay_order_commands(commands, given, parents=(s.waiters, s.daily_sessions))
+
+
+def apply_order_changes(spark: SparkSession, root: str) -> DataFrame:
+    """All orders after applying the whole command log to the current tables."""
+    return order_log_applied(spark, root).orders
+
+
+def write_order_log_applied(spark: SparkSession, root: str, out_root: str, seqs: tuple[int, int] | None = None) -> None:
+    """Write the changed orders, lines and cancellations, and the refused commands, into a new folder."""
+    result = order_log_applied(spark, root, seqs)
+    for name, df in (("dining_orders", result.orders), ("order_items", result.items),
+                     ("cancellations", result.cancellations), ("rejects", result.rejects)):
+        df.write.mode("errorifexists").parquet(f"{out_root}/{name}.parquet")
+    result.release()
+
+
 def order_intake_result(spark: SparkSession, root: str, handled: DataFrame | None = None) -> intake.IntakeResult:
     s = Snapshot(spark, root)
     return intake.order_intake(parse_order_requests(s.raw_requests), s.dining_orders, s.order_items, s.waiters,
@@ -116,6 +141,29 @@ def stream_order_board(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return orders.latest_version(spark, run_order_views(spark, root, as_of), "board")
 
 
+def live_kitchen_board(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The kitchen screen, new lines flagged, after the whole log has streamed through."""
+    s = Snapshot(spark, root)
+    as_of = resolve_as_of(spark, as_of)
+    return orders.live_board(spark, run_order_views(spark, root, as_of), s.waiters, s.daily_sessions, as_of)
+
+
+def run_live_kitchen_board(spark: SparkSession, root: str, out_root: str) -> None:
+    """Follow the command log until the process is stopped, with a new board in ``out_root/live_board`` every 5 seconds.
+
+    A later run with the same ``out_root`` goes on where this one stopped.
+    """
+    s = Snapshot(spark, root)
+    query = orders.run_order_views(spark, table_path(root, "order_commands"), out_root, s.waiters, s.daily_sessions,
+                                   dt.datetime.now(), until_drained=False)
+
+    def publish(now: dt.datetime) -> None:
+        board = orders.live_board(spark, out_root, s.waiters, s.daily_sessions, now)
+        board.write.mode("errorifexists").parquet(f"{out_root}/live_board/refreshed_at={now:%Y%m%dT%H%M%S%f}")
+
+    orders.refresh_while_running(query, publish)
+
+
 def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Cash, paid and cancelled counts per creation day after the whole log."""
     return orders.latest_version(spark, run_order_views(spark, root), "dashboard")
@@ -375,6 +423,9 @@ LEFT JOIN nested n ON n.order_id = o.id
 WHERE o.created_at >= TIMESTAMP '{cut180}'
 """
 
+LIVE_BOARD_SQL = BOARD_AFTER_LOG_SQL.replace("'added_at': added_at}", """'added_at': added_at,
+                         'is_new': coalesce(added_at > TIMESTAMP '{as_of}' - INTERVAL 30 SECOND, false)}""")
+
 REPLAY_REJECTS_SQL = REPLAY_CTES + """
 SELECT k.seq, k.op, coalesce(k.cerr, 'table_busy') AS error
 FROM checked k LEFT JOIN admitted a ON a.seq = k.seq WHERE a.seq IS NULL

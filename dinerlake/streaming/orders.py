@@ -25,14 +25,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dinerlake import schemas
-from dinerlake.operators.documents import documents_with_fallback_names
+from dinerlake.operators.documents import documents_with_fallback_names, kitchen_board
 from dinerlake.operators.replay import ReplayState, replay_order_commands
 from dinerlake.operators.shaping import broadcast_if_small
 from dinerlake.functions.windows import since_midnight
@@ -217,6 +221,33 @@ def run_order_views(spark: SparkSession, source: str, out_root: str, waiters: Da
     return writer.start()
 
 
+def live_board(spark: SparkSession, out_root: str, waiters: DataFrame, sessions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The kitchen screen at ``as_of`` over the orders and lines of the last finished batch."""
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/state/(\d+)/progress/", 1).cast("long")
+    try:
+        last = spark.read.parquet(f"{out_root}/state/*/progress").agg(F.max(batch)).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has finished yet.
+        empty = ReplayState.empty(spark)
+        return kitchen_board(empty.orders, empty.items, waiters, sessions, as_of)
+    read = spark.read.parquet
+    state = f"{out_root}/state/{last}"
+    return kitchen_board(read(f"{state}/orders"), read(f"{state}/items"), waiters, sessions, as_of)
+
+
+def refresh_while_running(query: StreamingQuery, publish: Callable[[dt.datetime], None], seconds: float = 5.0) -> None:
+    """Call ``publish`` with the time every ``seconds``, commands or none, and once more when the stream has ended."""
+    ended = False
+    while not ended:
+        started = time.monotonic()
+        ended = not query.isActive
+        publish(dt.datetime.now())
+        if not ended:
+            query.awaitTermination(max(0.1, seconds - (time.monotonic() - started)))
+
+
 def latest_version(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """The newest batch's copy of a per-batch view (board or dashboard)."""
     versions = spark.read.parquet(f"{out_root}/{name}")

@@ -20,13 +20,20 @@ def validation_error(c):
     return None
 
 
-def replay(commands):
-    """``commands``: dicts with the order-command columns. Returns tables as dicts."""
+def replay(commands, given=((), (), ()), parents=None):
+    """``commands``: dicts with the order-command columns. Returns tables as dicts.
+
+    ``given`` holds the orders, lines and cancellations to start from, ``parents``
+    the ids of waiters and of sessions that creates may name.
+    """
     seen = {}
     for c in commands:
         seen.setdefault(c["seq"], c)
-    orders, lines, cancels, rejects, events = {}, [], {}, {}, []
-    claimed_ids = set()
+    orders = {o["id"]: dict(o) for o in given[0]}
+    lines = [dict(ln) for ln in {ln["id"]: ln for ln in given[1]}.values()]
+    cancels = {("given", c["id"]): dict(c) for c in given[2]}
+    rejects, events = {}, []
+    claimed_ids = set(orders)
     for seq in sorted(seen):
         c = seen[seq]
         op, oid = c["op"], c["order_id"]
@@ -37,6 +44,9 @@ def replay(commands):
             err = validation_error(c)
             if err is None and oid in claimed_ids:
                 err = "constraint"
+            if err is None and parents and (c["waiter_id"] not in parents[0] or (
+                    c["session_id"] is not None and c["session_id"] not in parents[1])):
+                err = "constraint"
             if err is None and any(o["status"] == "active" and o["table_number"] == c["table_number"]
                                    for o in orders.values()):
                 err = "table_busy"
@@ -62,8 +72,8 @@ def replay(commands):
                 continue
             line = found[-1]
             line["status"] = "cancelled"
-            o = orders[line["order_id"]]
-            if o["total_amount"] is not None:
+            o = orders.get(line["order_id"])
+            if o and o["total_amount"] is not None:
                 o["total_amount"] -= line["price"] * line["quantity"]
             cancels[seq] = dict(id=seq, order_id=line["order_id"], item_id=c["item_id"], reason=c["reason"],
                                 canceled_by=c["waiter_id"], canceled_at=c["ts"], type="item")

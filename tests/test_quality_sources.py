@@ -135,3 +135,18 @@ def test_last_value_of_a_repeated_json_key_counts(spark):
     raw = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), "POST", "/api/orders", body)], schemas.TABLES["raw_requests"])
     row = parse_order_requests(raw).first()
     assert (row.table_number, row.waiter_id, row.error) == (5, 7, None)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_refused_rows_match_sql(spark, scale):
+    root = data_dir(scale)
+    assert_same(jobs.load_constrained_tables(spark, root), root, jobs.REFUSED_ROWS_SQL)
+
+
+def test_loaded_tables_refuse_nothing(spark, scratch_dir):
+    root, out = data_dir("odd"), os.path.join(scratch_dir, "loaded")
+    jobs.write_constrained_tables(spark, root, out)
+    assert jobs.load_constrained_tables(spark, out).count() == 0
+    for name in ("waiters", "dining_orders", "order_items"):
+        rows = spark.read.parquet(f"{root}/{name}.parquet").distinct().count()
+        assert rows == sum(spark.read.parquet(f"{out}/{part}{name}.parquet").count() for part in ("", "quarantine/"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dinerlake import schemas
 from dinerlake.operators.changes import create_orders
 from dinerlake.operators.replay import replay_order_commands
+from dinerlake.plans import stream_jobs
 from tests import sequential
 from tests.compare import norm
 from tests.conftest import data_dir
@@ -151,3 +152,18 @@ def test_create_jobs_accept_an_id_refused_before(spark):
                            staff, spark.createDataFrame([], schemas.DAILY_SESSIONS))
     assert sorted((r.id, r.table_number) for r in change.orders.collect()) == [(1, 1), (2, 2)]
     assert sorted((r.seq, r.error) for r in change.rejects.collect()) == [(2, "table_busy"), (4, "constraint")]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_log_applied_to_current_tables(spark, scale, scratch_dir):
+    root = data_dir(scale)
+    dicts = {name: pq.read_table(f"{root}/{name}.parquet").to_pylist() for name in (
+        "order_commands", "dining_orders", "order_items", "cancellations", "waiters", "daily_sessions")}
+    want = sequential.replay(
+        dicts["order_commands"], (dicts["dining_orders"], dicts["order_items"], dicts["cancellations"]),
+        [{r["id"] for r in dicts[name]} for name in ("waiters", "daily_sessions")])
+    result = stream_jobs.order_log_applied(spark, root)
+    assert _spark_rows(result.orders, ORDER_COLS) == _rows(want["orders"], ORDER_COLS)
+    assert _spark_rows(result.items, ITEM_COLS) == _rows(want["items"], ITEM_COLS)
+    assert _spark_rows(result.cancellations, CANCEL_COLS) == _rows(want["cancellations"], CANCEL_COLS)
+    assert sorted((r.seq, r.error) for r in result.rejects.collect()) == sorted(want["rejects"].items())

@@ -1,5 +1,6 @@
 """Streams equal their batch twins, across several micro-batches and a restart."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -12,10 +13,11 @@ from dinerlake.operators.documents import documents_with_fallback_names
 from dinerlake.operators.replay import replay_order_commands
 from dinerlake.functions.windows import since_midnight
 from dinerlake.plans import stream_jobs
+from dinerlake.plans.report_jobs import render_sql
 from dinerlake.session import DEFAULT_AS_OF
 from dinerlake.sources.tables import Snapshot
 from dinerlake.streaming import dimensions, orders
-from tests.compare import spark_rows
+from tests.compare import assert_same, spark_rows
 from tests.conftest import data_dir
 
 
@@ -149,3 +151,31 @@ def test_late_commands_are_decided_once(spark, scratch_dir):
                            files_per_batch=1).awaitTermination()
     decided = sorted(r.seq for r in orders.appended(spark, out, "decisions").select("seq").collect())
     assert decided == sorted(r.seq for r in snap.order_commands.select("seq").distinct().collect())
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_live_board_matches_sql(spark, scale):
+    root = data_dir(scale)
+    assert_same(stream_jobs.live_kitchen_board(spark, root), root, render_sql(stream_jobs.LIVE_BOARD_SQL, DEFAULT_AS_OF))
+
+
+def test_board_refreshes_without_new_commands(spark, scratch_dir):
+    snap = Snapshot(spark, data_dir("sf0.001"))
+    source, out = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "views")
+    snap.order_commands.where("op = 'create' and size(items) > 0").orderBy("seq").limit(40).coalesce(1).write.parquet(source)
+    query = orders.run_order_views(spark, source, out, snap.waiters, snap.daily_sessions, DEFAULT_AS_OF,
+                                   until_drained=False)
+    query.processAllAvailable()
+    last = spark.read.parquet(f"{out}/state/*/items").agg(F.max("added_at")).first()[0]
+    boards = []
+
+    def publish(_now):
+        # The clock is made up: it starts at the last line and moves on by a minute a refresh, then by 200 days.
+        moment = last + dt.timedelta(minutes=len(boards)) + dt.timedelta(days=200 * (len(boards) > 1))
+        board = orders.live_board(spark, out, snap.waiters, snap.daily_sessions, moment)
+        boards.append([any(i.is_new for i in r["items"]) for r in board.collect()])
+        if len(boards) == 3:
+            query.stop()
+
+    orders.refresh_while_running(query, publish, seconds=0.2)
+    assert any(boards[0]) and boards[1] and not any(boards[1]) and boards[2] == []
