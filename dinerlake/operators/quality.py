@@ -91,12 +91,10 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def orphan_rows(tables: dict[str, DataFrame], label: str = "orphan:{column}") -> DataFrame:
+def orphan_rows(tables: dict[str, DataFrame], label: str = "{column}") -> DataFrame:
     """Distinct ``(table, id, column)`` for non-null foreign keys without a parent row.
 
-    The third column names the broken rule, ``orphan:<key column>`` (``label``
-    formats it from the key's name), so the rows union directly with the schema
-    rule breaches.
+    The third column is the key's name, written as ``label`` formats it.
     """
     parts = []
     for child, column, parent in FOREIGN_KEYS:
@@ -111,7 +109,7 @@ def orphan_rows(tables: dict[str, DataFrame], label: str = "orphan:{column}") ->
 
 def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Schema breaches and dangling keys together, as ``(table, id, rule)``."""
-    orphans = orphan_rows(tables).withColumnRenamed("column", "rule")
+    orphans = orphan_rows(tables, "orphan:{column}").withColumnRenamed("column", "rule")
     return constraint_violations(tables).unionByName(orphans).distinct()
 
 
