@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinerlake.session import cut_lineage
+from dinerlake.session import cut_lineage, shared_folder
 
-# Characters in an n-gram, and symbols that characters are folded into. Together they bound the
-# model: SYMBOLS ** ORDER n-grams at most, however large the corpus is.
-ORDER = 4
-SYMBOLS = 64
+# Characters in an n-gram.
+ORDER = 7
+# Characters of texts that are looked up in the model together, so that each n-gram is asked for once.
+BLOCK_CHARS = 4_000_000
 # A text is rejected when it is more perplexing than this share of the trusted texts of its
 # language by more than the margin.
 TRUSTED_QUANTILE = 0.99
@@ -23,121 +24,148 @@ MARGIN = 1.25
 # Characters of ordinary text that every text is averaged with, so that a few odd ones don't decide on a short text.
 PRIOR_CHARS = 100
 
+# Stands before the first character of every text.
+_START = "\x02"
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-def _symbol(code: int) -> int:
-    """Lower-case letters and common punctuation by themselves, the rest in classes."""
-    char = chr(code)
-    if "a" <= char <= "z":
-        return 1 + code - ord("a")
-    if char.isupper():
-        return 27
-    if char.isdigit():
-        return 28
-    if char.isspace():
-        return 29
-    if char in ".,:;!?'\"()-":
-        return 30 + ".,:;!?'\"()-".index(char)
-    return 41 + code % 7 if code < 128 else 48 + code % 16
 
+def gram_keys(grams: np.ndarray) -> np.ndarray:
+    """64-bit keys of n-grams of one length, given as a row of code points each."""
+    first = np.full(len(grams), grams.shape[1], np.uint64)
+    return reduce(lambda keys, i: keys * _FACTOR + grams[:, i], range(grams.shape[1]), first).view(np.int64)
 
-_BY_CODE = np.array([_symbol(code) for code in range(0x3000)], np.int32)
 
-
-def symbol_grams(text: str) -> np.ndarray:
-    """The n-gram that ends at each character as one number; the text is preceded by boundary symbols (0)."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.where(codes < len(_BY_CODE), _BY_CODE[np.minimum(codes, len(_BY_CODE) - 1)], 48 + (codes % 16).astype(np.int32))
-    padded = np.concatenate([np.zeros(ORDER - 1, np.int32), symbols.astype(np.int32)])
-    return reduce(lambda grams, i: grams * SYMBOLS + padded[i:i + len(symbols)], range(ORDER), np.zeros(len(symbols), np.int32))
+def text_grams(texts: list[str]) -> np.ndarray:
+    """The n-gram that ends at each character of each text, as a row of code points."""
+    before = _START * (ORDER - 1)
+    codes = np.frombuffer("".join(before + text for text in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    # A string array drops zeros at the end, and half a surrogate pair is no text.
+    codes = np.where((codes == 0) | (codes >> 11 == 0x1B), np.uint32(0xFFFD), codes)
+    lengths = np.array([len(text) for text in texts], np.int64)
+    skipped = np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)
+    if not len(skipped):
+        return np.empty((0, ORDER), np.uint32)
+    return np.lib.stride_tricks.sliding_window_view(codes, ORDER)[np.arange(len(skipped)) + skipped]
 
 
 def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = [text for text in batch["text"] if text]
         for start in range(0, len(texts), 500):
-            grams, counts = np.unique(np.concatenate([symbol_grams(t) for t in texts[start:start + 500]]), return_counts=True)
-            yield pd.DataFrame({"gram": grams, "n": counts})
+            grams = text_grams(texts[start:start + 500])
+            _, places, counts = np.unique(gram_keys(grams), return_index=True, return_counts=True)
+            yield pd.DataFrame({"gram": grams[places].view(f"<U{ORDER}")[:, 0].astype(object), "n": counts})
+
 
+def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        codes = np.array(batch["gram"], f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
+        lengths, keys = batch["gram"].str.len().to_numpy(), np.empty(len(batch), np.int64)
+        for length in np.unique(lengths):
+            keys[lengths == length] = gram_keys(codes[lengths == length, :length])
+        yield batch.drop(columns="gram").assign(key=keys)
 
-def _discounted(grams: DataFrame, lower: tuple[DataFrame, int] | None) -> tuple[DataFrame, DataFrame]:
-    """``(gram, p)`` of the n-grams of one order and ``(context, left)``, the share each context leaves to the lower order.
 
-    An n-gram seen once, twice or more often gives up its own discount, worked out
-    from how many n-grams occur one to four times.
-    """
-    times = [F.count(F.when(F.col("n") == i, 1)).cast("double") for i in range(1, 5)]
-    seen = grams.agg(*[t.alias(f"n{i}") for i, t in enumerate(times, 1)]).first()
-    n = [max(1.0, x) for x in seen]
-    share = n[0] / (n[0] + 2 * n[1])
-    cuts = [min(i + 0.9, max(0.1, i + 1 - (i + 2) * share * n[i + 1] / n[i])) for i in range(3)]
-    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-    grams = grams.withColumn("cut", cut).withColumn("context", F.floor(F.col("gram") / SYMBOLS))
-    contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("left"))
-    # With the lower order's probability of the same last symbols, or an even one below single symbols.
-    joined = grams.join(contexts, "context")
-    if lower is None:
-        joined = joined.withColumn("below", F.lit(1.0 / SYMBOLS))
-    else:
-        joined = joined.withColumn("suffix", F.col("gram") % lower[1]).join(
-            lower[0].select(F.col("gram").alias("suffix"), F.col("p").alias("below")), "suffix")
-    return joined.select("gram", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("left") * F.col("below")).alias("p")), \
-        contexts.select("context", "left")
-
-
-def train(trusted: DataFrame) -> list[tuple[np.ndarray, ...]]:
-    """The model of ``trusted(text)``: for each order its n-grams, their probabilities, contexts and what those leave.
-
-    Counts of the highest order are those of all trusted texts; a lower order counts
-    in how many ways its n-grams are continued to the left. They are summed and
-    joined with their contexts and lower orders in shards by n-gram. Only the
-    finished tables, whose size the symbols bound, come to the driver.
+class Discounts(NamedTuple):
+    """What n-grams seen once, twice and more often give up, by order, and the even probability below single characters."""
+
+    cuts: list[list[float]]
+    even: float
+
+
+def train(trusted: DataFrame) -> tuple[DataFrame, Discounts]:
+    """The model of ``trusted(text)``: ``key, n, once, twice, more``, and its discounts.
+
+    A row has the count ``n`` of an n-gram or, with the last three columns, the
+    count of a context and how many n-grams follow it once, twice and more often. Counts of
+    the highest order are those of all trusted texts; a lower order counts in how
+    many ways its n-grams are continued to the left. The model grows with the
+    texts, so it stays a table in shards.
     """
-    counts = cut_lineage(trusted.select("text").mapInPandas(_gram_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    orders = [counts]
+    spark, folder = trusted.sparkSession, shared_folder(trusted.sparkSession, "grams")
+
+    def stored(grams: DataFrame, order: int) -> DataFrame:
+        # Parquet takes a fraction of a checkpoint's room.
+        grams.write.parquet(f"{folder}/{order}")
+        return spark.read.schema("gram string, n long").parquet(f"{folder}/{order}")
+
+    orders = [stored(trusted.select("text").mapInPandas(_gram_counts, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")), ORDER)]
     for order in range(ORDER - 1, 0, -1):
-        orders.append(cut_lineage(orders[-1].groupBy((F.col("gram") % SYMBOLS ** order).alias("gram")).agg(
-            F.count(F.lit(1)).alias("n"))))
-    model, lower = [], None
-    for order, grams in enumerate(reversed(orders), 1):
-        seen, contexts = _discounted(grams, lower)
-        seen = cut_lineage(seen)
-        lower = (seen, SYMBOLS ** order)
-        kept, left = seen.toPandas(), contexts.toPandas()
-        model.append((kept["gram"].to_numpy(np.int32), kept["p"].to_numpy(np.float32),
-                      left["context"].to_numpy(np.int32), left["left"].to_numpy(np.float32)))
-    return model
-
-
-def surprise_table(model: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """Minus the log-probability of every possible n-gram, unseen ones from the lower orders."""
-    table = np.full(1, 1.0 / SYMBOLS, np.float32)
-    for order, (grams, p, contexts, left) in enumerate(model, 1):
-        shares = np.ones(SYMBOLS ** (order - 1), np.float32)
-        shares[contexts] = left
-        # The lower order's value of an n-gram is that of its last symbols.
-        below = np.broadcast_to(table, (SYMBOLS if order > 1 else 1, len(table))).reshape(len(shares), -1)
-        table = (shares[:, None] * np.broadcast_to(below, (len(shares), SYMBOLS))).reshape(-1)
-        table[grams] = p
-    return -np.log(table)
-
-
-_tables: dict[int, np.ndarray] = {}
-
-
-def _surprises(key: int, shared) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One table serves all tasks of a worker process.
-        if key not in _tables:
-            _tables.clear()
-            _tables[key] = surprise_table(shared.value)
-        table = _tables[key]
-        for batch in batches:
-            sums = [float(table[symbol_grams(text)].sum(dtype=np.float64)) if text else 0.0 for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang": batch["lang"], "surprise": sums,
-                                "chars": [len(text or "") for text in batch["text"]]})
+        orders.append(stored(orders[-1].groupBy(F.substring("gram", 2, order).alias("gram")).agg(F.count(F.lit(1)).alias("n")), order))
+    grams = reduce(DataFrame.union, orders)
+    seen = {row.order: row for row in grams.groupBy(F.length("gram").alias("order")).agg(
+        F.count(F.lit(1)).alias("all"), *[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in range(1, 5)]).collect()}
+    cuts = []
+    for order in range(1, ORDER + 1):
+        n = [max(1, seen[order][f"n{i}"]) if order in seen else 1 for i in range(1, 5)]
+        share = n[0] / (n[0] + 2 * n[1])
+        cuts.append([min(i + 0.9, max(0.1, i + 1 - (i + 2) * share * n[i + 1] / n[i])) for i in range(3)])
+    often = [F.count(F.when(when, 1)).alias(name) for name, when in (("once", F.col("n") == 1), ("twice", F.col("n") == 2), ("more", F.col("n") > 2))]
+    contexts = grams.groupBy(F.expr("substring(gram, 1, length(gram) - 1)").alias("gram")).agg(F.sum("n").alias("n"), *often)
+    rows = grams.unionByName(contexts, allowMissingColumns=True)
+    # All characters that no trusted text has count as one more.
+    return rows.mapInPandas(_keyed, "key long, n long, once long, twice long, more long"), \
+        Discounts(cuts, 1.0 / (1 + (seen[1]["all"] if seen else 0)))
+
+
+def _distinct(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of some texts, and for each character the place of its own among them."""
+    grams = text_grams(texts)
+    _, places, which = np.unique(gram_keys(grams), return_index=True, return_inverse=True)
+    return grams[places], which
+
+
+def _asked(block: pd.DataFrame) -> pd.DataFrame:
+    """Keys of all that the model may know of a block's n-grams: their endings, and the contexts at the start of texts."""
+    grams, _ = _distinct([text for text in block["text"] if text])
+    starts = np.full((1, ORDER - 1), ord(_START), np.uint32)
+    keys = [np.unique(gram_keys(grams[:, i:])) for i in range(ORDER)] + [gram_keys(starts[:, i:]) for i in range(ORDER)]
+    return pd.DataFrame({"key": np.concatenate(keys)}).assign(block=block["block"].iloc[0])
+
+
+def surprises(grams: np.ndarray, model: pd.DataFrame, discounts: Discounts) -> np.ndarray:
+    """Minus the log-probability of each n-gram's last character by the rows of ``model`` that concern it."""
+    of_context = model["once"].notna()
+    counts, contexts = model[~of_context], model[of_context]
+    known, before = pd.Index(counts["key"]), pd.Index(contexts["key"])
+    n = np.append(counts["n"].to_numpy(np.float64), 0.0)  # the last, at -1, is for what the model does not know
+    total, follow = contexts["n"].to_numpy(np.float64), contexts[["once", "twice", "more"]].to_numpy(np.float64)
+    p, rows = np.full(len(grams), discounts.even), np.arange(len(grams))
+    for order, cuts in enumerate(discounts.cuts, 1):
+        endings = grams[rows, ORDER - order:]
+        places = before.get_indexer(gram_keys(endings[:, :-1]))
+        # A context that is unknown has no longer one that is known.
+        rows, endings, places = rows[places >= 0], endings[places >= 0], places[places >= 0]
+        times = n[known.get_indexer(gram_keys(endings))]
+        cut = np.array([0.0, *cuts])[np.minimum(times, 3).astype(int)]
+        p[rows] = (times - cut + follow[places] @ np.array(cuts) * p[rows]) / total[places]
+    return -np.log(p)
+
+
+def _scored(discounts: Discounts) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def run(block: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        texts = [text or "" for text in block["text"]]
+        grams, which = _distinct(texts)
+        ends = np.cumsum([0, *map(len, texts)])
+        sums = np.concatenate([[0.0], np.cumsum(surprises(grams, model, discounts)[which])])[ends]
+        return pd.DataFrame({"doc_id": block["doc_id"], "lang": block["lang"], "surprise": np.diff(sums), "chars": np.diff(ends)})
     return run
 
 
+def text_surprises(docs: DataFrame, model: DataFrame, discounts: Discounts) -> DataFrame:
+    """``doc_id, lang, surprise, chars`` for every row of ``docs(doc_id, text, lang)``.
+
+    Texts are dealt into blocks. The different n-grams of a block are joined with
+    the model, and what it knows of them goes back to the block.
+    """
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // BLOCK_CHARS + 1)))
+    asked = blocks.groupBy("block").applyInPandas(_asked, "key long, block long")
+    known = asked.join(model, "key")
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
+        _scored(discounts), "doc_id long, lang string, surprise double, chars long")
+
+
 def quality_report(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, kept`` for every row of ``docs(doc_id, text, lang)``.
 
@@ -152,10 +180,7 @@ def quality_report(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.col("lang").cast("string").alias("lang"))
     ids = trusted_ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    model = train(docs.join(ids, "doc_id", "left_semi"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = cut_lineage(docs.mapInPandas(
-        _surprises(shared._jbroadcast.id(), shared), "doc_id long, lang string, surprise double, chars long"))
+    scored = cut_lineage(text_surprises(docs, *train(docs.join(ids, "doc_id", "left_semi"))))
     usual = scored.agg(F.sum("surprise") / F.sum("chars")).first()[0] or 0.0
     mean = (F.col("surprise") + F.lit(usual * PRIOR_CHARS)) / (F.col("chars") + PRIOR_CHARS)
     scored = scored.withColumn("perplexity", F.when(F.col("chars") > 0, F.exp(mean)))
