@@ -75,6 +75,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Every bank account number. A match can take in capitals that follow the number, so its
+    shorter endings at the end of a word are tried too, longest first."""
+    m = _IBAN.search(text)
+    while m:
+        ends = [m.end(), *(i for i in range(m.end() - 1, m.start(), -1) if text[i] == " ")]
+        end = next((end for end in ends if iban_valid(text[m.start():end].replace(" ", ""))), None)
+        if end:
+            yield m.start(), end
+        # What follows a number, or the first word of what is none, can be the start of another.
+        m = _IBAN.search(text, end or m.start() + 4)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose pattern and checksum both hold."""
     for start, end in _emails(text):
@@ -92,9 +105,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 10 <= sum(map(m[0].count, "0123456789")) <= 15:
             yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        if iban_valid(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _IDENTITY.finditer(text):
         yield "identity", m.start(), m.end()
 
