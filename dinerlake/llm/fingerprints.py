@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Samples in a fingerprint. The likeness of two fingerprints is off by 1 / (2 * sqrt(SAMPLES)) at most, on average.
-SAMPLES = 16
+SAMPLES = 64
 
 
 def _uniform(bits: Column) -> Column:

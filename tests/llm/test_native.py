@@ -62,3 +62,4 @@ def test_likeness_estimates_weighted_similarity(spark):
     near = {r[0]: r[1] for r in found.select("id", likeness(found["a"], found["b"])).collect()}
     assert near[100] == near[101] == 1
     assert sum(near[n] for n in range(60)) / 60 == pytest.approx(sum(want) / 60, abs=0.05)
+    assert sum(abs(near[n] - want[n]) > 0.15 for n in range(60)) <= 4
