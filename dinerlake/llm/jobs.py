@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dinerlake.llm import (
-    chat_format, language_id, licenses, mixing, near_duplicates, personal_data, piece_encoding, quality, vector_duplicates,
+    chat_format, language_id, licenses, mixing, near_duplicates, packing, personal_data, piece_encoding, quality,
+    vector_duplicates,
 )
 from dinerlake.sources.tables import table_path
 
@@ -71,3 +72,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     part = F.crc32(F.col("doc_id").cast("string")) % 4
     return language_id.identify_languages(docs.withColumn("held_out", part == 2))
+
+
+def packed_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Where the pieces of every document lie in training sequences of 1,024 tokens, with a checksum of their ids.
+
+    The vocabulary defaults to the byte-level BPE file in the folder ``TOKENIZER_DIR`` names.
+    """
+    pieces = packing.token_pieces(read(spark, root, "documents"), vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).withColumn("length", F.col("length").cast("long"))
