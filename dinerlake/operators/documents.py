@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinerlake.functions.windows import (
@@ -74,6 +74,10 @@ def with_items(orders: DataFrame, items: DataFrame, as_of: dt.datetime | None =
     joined = orders.join(lines, orders["id"] == lines["_order_id"], "left")
     others = [F.first(c).alias(c) for c in orders.columns if c != "id"]
     grouped = joined.groupBy("id").agg(*others, F.collect_set("_line").alias("_lines"))
+    return grouped.select(*orders.columns, _public_lines(F.col("_lines"), as_of).alias("items"))
+
+
+def _public_lines(sortable: Column, as_of: dt.datetime | None) -> Column:
     cutoff = None if as_of is None else ntz(as_of - dt.timedelta(seconds=NEW_ITEM_SECONDS))
 
     def public_line(x):
@@ -82,8 +86,15 @@ def with_items(orders: DataFrame, items: DataFrame, as_of: dt.datetime | None =
             fields.append(F.coalesce(x["added_at"] > cutoff, F.lit(False)).alias("is_new"))
         return F.struct(*fields)
 
-    nested = F.transform(F.array_sort("_lines"), public_line)
-    return grouped.select(*orders.columns, nested.alias("items"))
+    return F.transform(F.array_sort(sortable), public_line)
+
+
+def nested_lines(lines: Column, as_of: dt.datetime | None = None) -> Column:
+    """The ``items`` of a document from an array of order lines, with ``is_new`` if ``as_of`` is given."""
+    sortable = F.transform(lines, lambda x: F.struct(
+        x["added_at"].isNull().alias("_late"), x["added_at"].alias("_at"), x["id"].alias("id"), x["item_name"].alias("name"),
+        *[x[f].alias(f) for f in ("quantity", "price", "status", "added_at")]))
+    return _public_lines(sortable, as_of)
 
 
 def _waiter_names(waiters: DataFrame) -> DataFrame:
@@ -135,15 +146,20 @@ def kitchen_orders(orders: DataFrame, items: DataFrame, waiters: DataFrame, sess
 def documents_with_fallback_names(orders: DataFrame, items: DataFrame, waiters: DataFrame,
                                   sessions: DataFrame, as_of: dt.datetime | None = None,
                                   narrow: bool = False) -> DataFrame:
+    # Names go to the bare order rows, so the joins never move nested lines.
+    both = with_fallback_names(orders.select(*ORDER_COLUMNS), waiters, sessions)
+    return with_items(both, items, as_of, narrow, probe=orders).select(*ORDER_COLUMNS, "waiter_name", "items")
+
+
+def with_fallback_names(orders: DataFrame, waiters: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``orders`` with ``waiter_name``: the order's waiter, else the waiter of its session, else null."""
     names = _waiter_names(waiters)
     session_waiter = sessions.select(F.col("id").alias("_sid"), F.col("waiter_id").alias("_swid"))
     session_names = session_waiter.join(names, session_waiter["_swid"] == names["_wid"], "inner").select(
         "_sid", F.col("_wname").alias("_sname"))
-    # Names go to the bare order rows, so the joins never move nested lines.
     own = orders.join(names, orders["waiter_id"] == names["_wid"], "left")
-    both = own.join(session_names, own["session_id"] == session_names["_sid"], "left").select(
-        *[orders[c] for c in ORDER_COLUMNS], F.coalesce("_wname", "_sname").alias("waiter_name"))
-    return with_items(both, items, as_of, narrow, probe=orders).select(*ORDER_COLUMNS, "waiter_name", "items")
+    return own.join(session_names, own["session_id"] == session_names["_sid"], "left").select(
+        *[orders[c] for c in orders.columns], F.coalesce("_wname", "_sname").alias("waiter_name"))
 
 
 def kitchen_board(orders, items, waiters, sessions, as_of: dt.datetime) -> DataFrame:

@@ -81,6 +81,9 @@ class ReplayResult:
     decisions: DataFrame  # seq, op, order_id, table_number, error: one row per distinct command
     events: DataFrame  # seq, type, order_id, table_number
     created_ids: DataFrame
+    starts: DataFrame  # every order as the log found or created it
+    steps: DataFrame  # seq, type, order_id and what the event did: status, paid_at, amount
+    line_lives: DataFrame  # every line with the seq that brought it (_born) and cancelled it (_cancelled)
     kept: list  # intermediate results held for reuse while the outputs are computed
 
     def state(self) -> ReplayState:
@@ -282,7 +285,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None,
                              & (F.col("_ldied").isNull() | (F.col("seq") < F.col("_ldied"))), "left")
     hits = hits.groupBy("seq").agg(
         *[F.first(c).alias(c) for c in ("op", "order_id", "item_id", "reason", "waiter_id", "ts")],
-        F.max_by(F.struct("_lid", "_line_order", "_amount"), "_lborn").alias("_line"))
+        F.max_by(F.struct("_lid", "_line_order", "_amount", "_lborn"), "_lborn").alias("_line"))
     hits = hits.withColumn("error", F.when(F.col("_line._lid").isNull(), F.lit(NOT_FOUND))
                            .when(F.col("reason").isNull(), F.lit(CONSTRAINT)))
     hits = hold(hits)
@@ -296,6 +299,7 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None,
                 items_amount(F.col("items")).try_cast("decimal(10,2)").alias("total_amount"),
                 F.col("ts").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("paid_at"), "session_id",
                 F.col("seq").alias("_at"))))
+    starts = base
     base = base.join(alive, base["id"] == alive["order_id"], "left_semi")
     status_changes = applied.where(op.isin("ready", "pay", "cancel_order")).select(
         "order_id", F.col("seq").alias("_at"), _status_value(op).alias("_status"),
@@ -330,14 +334,14 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None,
 
     # --- final lines -------------------------------------------------------------
     order_cancels = applied.where(op == "cancel_order").select(F.col("order_id").alias("_co"), F.col("seq").alias("_cs"))
+    # A line is known by its id and birth: a given one may have no order.
     cancelled_by_order = (lines.select("id", "order_id", "_born")
                           .join(order_cancels, (F.col("order_id") == F.col("_co")) & (F.col("_cs") > F.col("_born")))
-                          .select("id", "order_id", "_born").distinct())
-    cancelled_lines = (item_cancels.select(F.col("_line._lid").alias("id"), F.col("_line._line_order").alias("order_id"))
-                       .join(lines.select("id", "order_id", "_born"), ["id", "order_id"])
-                       .unionByName(cancelled_by_order).distinct().withColumn("_cancelled", F.lit(True)))
-    live_lines = lines.where(F.col("_died").isNull())
-    items = live_lines.join(cancelled_lines, ["id", "order_id", "_born"], "left").select(
+                          .select("id", "_born", "_cs"))
+    cancelled_lines = (item_cancels.select(F.col("_line._lid").alias("id"), F.col("_line._lborn").alias("_born"), F.col("seq").alias("_cs"))
+                       .unionByName(cancelled_by_order).groupBy("id", "_born").agg(F.min("_cs").alias("_cancelled")))
+    line_lives = lines.join(cancelled_lines, ["id", "_born"], "left")
+    items = line_lives.where(F.col("_died").isNull()).select(
         *[F.when(F.col("_cancelled").isNotNull(), F.lit("cancelled")).otherwise(F.col("status")).alias("status")
           if c == "status" else F.col(c) for c in ITEM_COLUMNS])
 
@@ -362,12 +366,16 @@ def replay_order_commands(commands: DataFrame, state: ReplayState | None = None,
                .unionByName(hits.where(F.col("error").isNotNull()).select("seq", "error"))
                .unionByName(unknown))
     order_tables = lives.select(F.col("order_id").alias("_eo"), F.col("table_number").alias("_et"))
-    events = (accepted.select("seq", F.lit("create").alias("_op"), "order_id")
-              .unionByName(applied.select("seq", F.col("op").alias("_op"), "order_id"))
-              .unionByName(item_cancels.select("seq", F.lit("cancel_item").alias("_op"),
-                                               F.col("_line._line_order").alias("order_id"))))
-    events = events.join(order_tables, F.col("order_id") == F.col("_eo"), "left").select(
-        "seq", _event_type(F.col("_op")).alias("type"), "order_id", F.col("_et").alias("table_number"))
+    steps = (accepted.select("seq", "op", "order_id", F.lit(None).cast("timestamp_ntz").alias("paid_at"),
+                             F.lit(None).cast("decimal(31,2)").alias("amount"))
+             .unionByName(applied.select("seq", "op", "order_id", F.when(op == "pay", F.col("ts")).alias("paid_at"), F.when(
+                 op == "add_items", items_amount(F.col("items"))).cast("decimal(31,2)").alias("amount")))
+             .unionByName(item_cancels.select("seq", "op", F.col("_line._line_order").alias("order_id"), F.lit(None).cast("timestamp_ntz").alias(
+                 "paid_at"), (-F.col("_line._amount")).cast("decimal(31,2)").alias("amount"))))
+    steps = steps.select("seq", _event_type(op).alias("type"), "order_id", _status_value(op).alias("status"), "paid_at", "amount")
+    events = steps.join(order_tables, F.col("order_id") == F.col("_eo"), "left").select(
+        "seq", "type", "order_id", F.col("_et").alias("table_number"))
     decisions = cmds.select("seq", "op", "order_id", "table_number").join(rejects, "seq", "left")
     created_ids = state.created_ids.select("order_id").unionByName(accepted.select("order_id")).distinct()
-    return ReplayResult(orders, items, cancellations, rejects, decisions, events, created_ids, kept)
+    return ReplayResult(orders, items, cancellations, rejects, decisions, events, created_ids,
+                        starts, steps, line_lives, kept)

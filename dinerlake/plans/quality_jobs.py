@@ -196,7 +196,7 @@ WITH r AS (
       WHEN method = 'POST' AND regexp_full_match(path, '/api/session/start') THEN 'session_start'
     END AS op,
     TRY_CAST(regexp_extract(path, '[0-9]+') AS BIGINT) AS path_id,
-    body IS NULL OR trim(body) = '' AS empty,
+    body IS NULL OR body = '' AS empty,
     CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' THEN body::JSON END AS j
   FROM raw_requests)
 SELECT seq, received_at, op,

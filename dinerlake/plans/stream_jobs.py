@@ -15,18 +15,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlake.operators import intake, replay
+from dinerlake.operators import history, intake, replay
 from dinerlake.plans.quality_jobs import PARSED_REQUESTS_SQL
-from dinerlake.session import resolve_as_of
+from dinerlake.session import cut_lineage, resolve_as_of
 from dinerlake.sources.requests import parse_order_requests
 from dinerlake.sources.tables import Snapshot, table_path
 from dinerlake.streaming import dimensions, orders
 from dinerlake.streaming import requests as request_stream
 
 
+def stored(rows: DataFrame, result: replay.ReplayResult) -> DataFrame:
+    """``rows`` of a replay, kept in the checkpoint folder so that what the replay holds can be released."""
+    rows = cut_lineage(rows)
+    result.release()
+    return rows
+
+
 def replay_order_commands(spark: SparkSession, root: str) -> DataFrame:
     """Orders left after applying the whole command log one command at a time."""
-    return replay.replay_order_commands(Snapshot(spark, root).order_commands).orders
+    result = replay.replay_order_commands(Snapshot(spark, root).order_commands)
+    return stored(result.orders, result)
 
 
 def write_replay(spark: SparkSession, root: str, out_root: str) -> None:
@@ -48,7 +56,8 @@ def order_log_applied(spark: SparkSession, root: str, seqs: tuple[int, int] | No
 
 def apply_order_changes(spark: SparkSession, root: str) -> DataFrame:
     """All orders after applying the whole command log to the current tables."""
-    return order_log_applied(spark, root).orders
+    result = order_log_applied(spark, root)
+    return stored(result.orders, result)
 
 
 def write_order_log_applied(spark: SparkSession, root: str, out_root: str, seqs: tuple[int, int] | None = None) -> None:
@@ -100,52 +109,59 @@ def _stream_folder(spark: SparkSession, label: str, source: str, *key, beside: t
     return _STREAM_FOLDERS[ident]
 
 
-def run_order_views(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> str:
-    """Drain the snapshot's command log through the order-view stream; returns its folder."""
-    s = Snapshot(spark, root)
-    as_of = resolve_as_of(spark, as_of)
+def run_order_stream(spark: SparkSession, root: str, out_root: str | None = None) -> str:
+    """Drain the snapshot's command log through the order stream; returns its folder."""
     source = table_path(root, "order_commands")
-    out_root = out_root or _stream_folder(
-        spark, "orders", source, as_of, beside=(table_path(root, "waiters"), table_path(root, "daily_sessions")))
-    query = orders.run_order_views(spark, source, out_root, s.waiters, s.daily_sessions, as_of)
-    query.awaitTermination()
+    out_root = out_root or _stream_folder(spark, "orders", source)
+    orders.run_order_stream(spark, source, out_root).awaitTermination()
     return out_root
 
 
 def stream_admission(spark: SparkSession, root: str) -> DataFrame:
     """Admission decisions of every create, as the stream made them."""
-    out = run_order_views(spark, root)
-    decisions = orders.appended(spark, out, "decisions")
-    return decisions.where(F.col("op") == "create").select("seq", "order_id", "table_number", "error")
+    decided = orders.changes(spark, run_order_stream(spark, root))
+    return decided.where(F.col("op") == "create").select("seq", "order_id", "table_number", "error")
 
 
 def stream_order_changes(spark: SparkSession, root: str) -> DataFrame:
     """The change event of every applied order command, with the order's table."""
-    return orders.appended(spark, run_order_views(spark, root), "events")
+    return orders.events(spark, run_order_stream(spark, root)).drop("document")
+
+
+def repair_late_commands(spark: SparkSession, root: str) -> DataFrame:
+    """The last decision on every command of the log, in whatever order the commands arrived."""
+    return orders.changes(spark, run_order_stream(spark, root)).select("seq", "op", "order_id", "error")
+
+
+def order_change_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every change event of the log with the order's document as it stood right after the change."""
+    s = Snapshot(spark, root)
+    result = replay.replay_order_commands(s.order_commands)
+    return stored(history.change_documents(result, s.waiters), result)
 
 
 def replay_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every command of the log that the one-by-one replay refuses, with its code."""
     result = replay.replay_order_commands(Snapshot(spark, root).order_commands)
-    commands = Snapshot(spark, root).order_commands.select("seq", "op").dropDuplicates(["seq"])
-    return result.rejects.join(commands, "seq").select("seq", "op", "error")
+    return stored(result.decisions.where("error is not null").select("seq", "op", "error"), result)
 
 
 def stream_ready_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One alert per applied ready command, for all waiters."""
-    return orders.appended(spark, run_order_views(spark, root), "alerts")
+    told = orders.events(spark, run_order_stream(spark, root))
+    return told.where(F.col("type") == "order_ready").select("seq", "order_id", "table_number")
 
 
 def stream_order_board(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The kitchen board after the whole log has streamed through."""
-    return orders.latest_version(spark, run_order_views(spark, root, as_of), "board")
+    s = Snapshot(spark, root)
+    return orders.board(spark, run_order_stream(spark, root), s.waiters, s.daily_sessions, resolve_as_of(spark, as_of))
 
 
 def live_kitchen_board(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The kitchen screen, new lines flagged, after the whole log has streamed through."""
     s = Snapshot(spark, root)
-    as_of = resolve_as_of(spark, as_of)
-    return orders.live_board(spark, run_order_views(spark, root, as_of), s.waiters, s.daily_sessions, as_of)
+    return orders.board(spark, run_order_stream(spark, root), s.waiters, s.daily_sessions, resolve_as_of(spark, as_of), flag_new=True)
 
 
 def run_live_kitchen_board(spark: SparkSession, root: str, out_root: str) -> None:
@@ -154,11 +170,10 @@ def run_live_kitchen_board(spark: SparkSession, root: str, out_root: str) -> Non
     A later run with the same ``out_root`` goes on where this one stopped.
     """
     s = Snapshot(spark, root)
-    query = orders.run_order_views(spark, table_path(root, "order_commands"), out_root, s.waiters, s.daily_sessions,
-                                   dt.datetime.now(), until_drained=False)
+    query = orders.run_order_stream(spark, table_path(root, "order_commands"), out_root, until_drained=False)
 
     def publish(now: dt.datetime) -> None:
-        board = orders.live_board(spark, out_root, s.waiters, s.daily_sessions, now)
+        board = orders.board(spark, out_root, s.waiters, s.daily_sessions, now, flag_new=True)
         board.write.mode("errorifexists").parquet(f"{out_root}/live_board/refreshed_at={now:%Y%m%dT%H%M%S%f}")
 
     orders.refresh_while_running(query, publish)
@@ -166,7 +181,7 @@ def run_live_kitchen_board(spark: SparkSession, root: str, out_root: str) -> Non
 
 def stream_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Cash, paid and cancelled counts per creation day after the whole log."""
-    return orders.latest_version(spark, run_order_views(spark, root), "dashboard")
+    return orders.daily_figures(spark, run_order_stream(spark, root))
 
 
 def stream_parse_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +213,7 @@ def stream_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_route_events(spark: SparkSession, root: str) -> DataFrame:
     """Every order, menu and staff event with each screen it refreshes."""
-    order_events = orders.appended(spark, run_order_views(spark, root), "events").select(
+    order_events = orders.events(spark, run_order_stream(spark, root)).select(
         F.lit("order").alias("source"), "seq", "type")
     return dimensions.route_events(order_events.unionByName(_dimension_events(spark, root)))
 

@@ -1,20 +1,20 @@
 """Live order views from the stream of order commands.
 
 One Structured Streaming query reads the command log (a folder that new files
-land in) and, per micro-batch, applies the batch to the order state with the
-same replay as the batch job. Each micro-batch then publishes, into folders
-named by its batch id:
-
-* ``decisions``  -- every command with its error (null when applied); the
-  create rows are the admission decisions
-* ``events``     -- one change event per applied command (new_order, ...)
-* ``alerts``     -- one alert per applied ``ready``, for every waiter
-* ``board``      -- the kitchen's 180-day board, with only the touched orders
-  rebuilt and deleted orders removed
-* ``dashboard``  -- cash, paid and cancelled counts per creation day, with only
-  the touched days recomputed
-* ``state``      -- the order tables after the batch, which the next batch reads
-  together with the previous board and dashboard
+land in) and applies each micro-batch to the orders it concerns. They are kept in
+hash buckets, and so is an index of which order sits at a table and holds a line. A
+batch reads and rewrites only the buckets it touches; its manifest names the
+current version of every bucket. What it publishes goes into folders named by its batch id:
+
+* ``outcome``   -- what became of every command, with the order's document right after it,
+  and all orders that changed, as they are now and were before
+* ``days``      -- what the changes add to and take from the counts of each creation day
+* ``received``  -- the commands themselves
+
+Commands belong where their ``seq`` says, whenever they arrive. When a batch brings one from
+before commands that were decided already, everything that hangs together with it through tables,
+orders and lines is decided again from its first command on, and outcomes that
+differ from what was published are published anew as corrections.
 
 Writing by batch id makes a retried batch overwrite its own output, so a
 restart from the checkpoint neither loses nor repeats rows. The state needs no
@@ -28,22 +28,29 @@ import os
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dinerlake import schemas
-from dinerlake.operators.documents import documents_with_fallback_names, kitchen_board
-from dinerlake.operators.replay import ReplayState, replay_order_commands
-from dinerlake.operators.shaping import broadcast_if_small
 from dinerlake.functions.windows import since_midnight
-from dinerlake.session import checkpoint_dir
+from dinerlake.operators import live
+from dinerlake.operators.documents import nested_lines, with_fallback_names
+from dinerlake.operators.history import order_versions
+from dinerlake.operators.replay import ReplayResult, ReplayState, replay_order_commands
+from dinerlake.operators.shaping import BROADCAST_ROW_LIMIT, broadcast_if_small
+from dinerlake.session import checkpoint_dir, cut_lineage, reuse
 
 BOARD_DAYS = 180
 BOARD_REFRESH = "5 seconds"
+# Batches of up to so many commands are applied in one task; longer ones are replayed with joins.
+FEW_COMMANDS = 2_000
+BUCKETS = 64
 
 
 def stream_path(path: str) -> str:
@@ -61,180 +68,270 @@ def read_command_stream(spark: SparkSession, path: str, files_per_batch: int | N
     return reader.parquet(stream_path(path))
 
 
-def _batch_dir(root: str, name: str, batch_id: int) -> str:
-    return f"{root}/{name}/batch_id={batch_id}"
-
-
 def write(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path``, replacing what an earlier attempt of the same batch left."""
     df.write.mode("overwrite").parquet(path)
 
 
-def _daily_figures(orders: DataFrame) -> DataFrame:
-    paid = F.col("status") == "paid"
-    return (orders.where(F.col("created_at").isNotNull())
-            .groupBy(F.to_date("created_at").alias("date"))
-            .agg(F.coalesce(F.sum(F.when(paid, F.col("total_amount"))), F.lit(0).cast("decimal(20,2)"))
-                 .alias("total_cash"),
-                 F.count_if(paid).alias("paid_orders"),
-                 F.count_if(F.col("status") == "cancelled").alias("cancelled_orders")))
-
-
-def relevant_state(state: ReplayState, commands: DataFrame) -> tuple[ReplayState, DataFrame]:
-    """The part of the order state a batch of commands can read or change.
-
-    That is the orders the commands name, the orders of the lines they cancel,
-    and the active orders on the tables they create orders on -- with those
-    orders' lines and cancellations, and the batch's create ids among the ids
-    ever created. Returns that slice and the touched order ids (``order_id``).
-    The key sets come from the batch (at most two keys per command), so they are
-    broadcast when a bounded count of the batch proves it small.
-    """
-    cmds = commands.dropDuplicates(["seq"])
-
-    def small(df: DataFrame) -> DataFrame:
-        return broadcast_if_small(df, probe=commands)
-
-    named = cmds.where(F.col("order_id").isNotNull()).select("order_id")
-    cancelled_lines = cmds.where(F.col("op") == "cancel_item").select(F.col("item_id").alias("id"))
-    lines_hit = state.items.join(small(cancelled_lines.distinct()), "id", "left_semi").select("order_id")
-    tables = cmds.where(F.col("op") == "create").select("table_number").distinct()
-    blocking = (state.orders.where(F.col("status") == "active").join(small(tables), "table_number", "left_semi")
-                .select(F.col("id").alias("order_id")))
-    touched = named.unionByName(lines_hit).unionByName(blocking).distinct().persist()
-    keys = small(touched)
-    creates = cmds.where(F.col("op") == "create").select("order_id").distinct()
-    part = ReplayState(
-        state.orders.join(keys.withColumnRenamed("order_id", "id"), "id", "left_semi"),
-        state.items.join(keys, "order_id", "left_semi"),
-        state.cancellations.join(keys, "order_id", "left_semi"),
-        state.created_ids.join(small(creates), "order_id", "left_semi"),
-    )
-    return part, touched
+@dataclass
+class Buckets:
+    """Tables in hash buckets under ``folder``, each bucket in the version of the last batch that changed it."""
+
+    spark: SparkSession
+    folder: str
+    schemas: dict[str, StructType | str]
+    versions: dict[tuple[str, int], int] = field(default_factory=dict)
+
+    @staticmethod
+    def of(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        paths = [f"{self.folder}/{name}/{batch}/bucket={bucket}" for (table, bucket), batch in sorted(self.versions.items())
+                 if table == name and (buckets is None or bucket in buckets)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """Rows whose first column is among the distinct ``keys``, of which there are few: only their buckets are read."""
+        column = keys.columns[0]
+        found = {r.bucket: r.n for r in keys.groupBy(self.of(F.col(column)).alias("bucket")).agg(F.count(F.lit(1)).alias("n")).collect()}
+        return self.read(name, list(found)).join(F.broadcast(keys) if sum(found.values()) <= BROADCAST_ROW_LIMIT else keys, column, "left_semi")
+
+    def replace(self, name: str, rows: DataFrame, batch_id: int, replaced: DataFrame | None = None, few: bool = False) -> None:
+        """Put ``rows`` in place of those with the same first column; with ``replaced``, only in place of those among its keys.
+
+        A few rows are written by one task, which saves a shuffle.
+        """
+        key = rows.columns[0]
+        buckets = [r[0] for r in rows.select(self.of(F.col(key))).distinct().collect()]
+        if not buckets:
+            return
+        old = self.read(name, buckets).join(rows.select(key) if replaced is None else replaced, key, "left_anti")
+        if replaced is not None:
+            old = old.join(rows, rows.columns, "left_anti")
+        changed = old.unionByName(rows).withColumn("bucket", self.of(F.col(key)))
+        (changed.coalesce(1) if few else changed.repartition("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/{name}/{batch_id}")
+        self.versions |= {(name, bucket): batch_id for bucket in buckets}
+
+
+def _nodes() -> Column:
+    """What a command hangs together with others through: its table, its order and its lines."""
+    op, items = F.col("op"), F.when(F.col("op").isin("create", "add_items"), F.col("items"))
+    name = lambda kind, key: F.concat(F.lit(kind), key.cast("string"))
+    own = F.array(F.when(op == "create", name("table ", F.col("table_number"))), F.when(op != "cancel_item", name("order ", F.col("order_id"))),
+                  F.when(op == "cancel_item", name("line ", F.col("item_id"))))
+    lines = F.coalesce(F.transform(items, lambda i: name("line ", i["id"])), F.array().cast("array<string>"))
+    return F.array_compact(F.concat(own, lines))
+
+
+def connected_commands(received: DataFrame, late: DataFrame) -> DataFrame:
+    """All commands of ``received`` whose outcome can hang on one of ``late``."""
+    links = received.select("seq", F.explode(_nodes()).alias("node"))
+    nodes, known = late.select(F.explode(_nodes()).alias("node")).distinct(), -1
+    while True:
+        seqs = links.join(nodes, "node").select("seq").unionByName(late.select("seq")).distinct()
+        nodes = cut_lineage(links.join(seqs, "seq").select("node").distinct())
+        found = nodes.count()
+        if found == known:
+            return received.join(seqs, "seq", "left_semi")
+        known = found
+
+
+def _replayed(result: ReplayResult, ids: DataFrame, before: DataFrame) -> DataFrame:
+    """``live.OUTCOME`` rows of a replay that gives all there is to know about the orders ``ids``."""
+    versions = order_versions(result).select("seq", "type", F.col("order_id").alias("changed_id"), "document")
+    changes = result.decisions.join(versions, "seq", "left").select(F.struct(
+        "seq", "op", "order_id", "table_number", "error", "type", "changed_id", "document").cast(live.CHANGE).alias("change"))
+    nest = lambda df, schema, name: df.groupBy("order_id").agg(F.collect_list(F.struct(*[f.name for f in schema.fields])).alias(name))
+    rows = (ids.join(result.created_ids.distinct().withColumn("created", F.lit(True)), "order_id", "left")
+            .join(result.orders.select(F.col("id").alias("order_id"), F.struct(*schemas.ORDER_COLUMNS).alias("order")), "order_id", "left")
+            .join(nest(result.items, schemas.ORDER_ITEMS, "lines"), "order_id", "left")
+            .join(nest(result.cancellations, schemas.CANCELLATIONS, "cancellations"), "order_id", "left")
+            .join(before.select("order_id", F.col("order").alias("_before")), "order_id", "left"))
+    full = lambda name, schema: F.coalesce(name, F.array().cast(schemas.T.ArrayType(schema))).alias(name)
+    kept = rows.select(F.struct("order_id", F.coalesce("created", F.lit(False)).alias("created"), "order", full("lines", schemas.ORDER_ITEMS), full(
+        "cancellations", schemas.CANCELLATIONS)).cast(live.KEPT_ORDER).alias("kept"), F.col("_before").cast(schemas.ORDERS).alias("before"))
+    return changes.unionByName(kept, allowMissingColumns=True)
+
+
+def _as_tables(kept: DataFrame) -> ReplayState:
+    return ReplayState(kept.where("order is not null").select("order.*"), kept.select(F.inline("lines")), kept.select(F.inline("cancellations")),
+                       kept.where("created").select("order_id"))
 
 
 @dataclass
-class OrderViews:
-    """foreachBatch handler that keeps the order state and publishes the live views."""
+class OrderStream:
+    """foreachBatch handler that keeps the orders and publishes what became of every command."""
 
     spark: SparkSession
     out_root: str
-    waiters: DataFrame
-    sessions: DataFrame
-    as_of: dt.datetime
-
-    def _state(self, batch_id: int) -> tuple[ReplayState, DataFrame, DataFrame, int | None]:
-        if batch_id == 0:
-            empty = ReplayState.empty(self.spark)
-            board = self.spark.createDataFrame([], _board_schema(self))
-            dash = self.spark.createDataFrame([], "date date, total_cash decimal(20,2), paid_orders bigint, "
-                                                  "cancelled_orders bigint")
-            return empty, board, dash, None
-        prev = f"{self.out_root}/state/{batch_id - 1}"
-        read = self.spark.read.parquet
-        state = ReplayState(read(f"{prev}/orders"), read(f"{prev}/items"), read(f"{prev}/cancellations"),
-                            read(f"{prev}/created_ids"))
-        high = read(f"{prev}/progress").first()["high_water"]
-        board = read(_batch_dir(self.out_root, "board", batch_id - 1))
-        dash = read(_batch_dir(self.out_root, "dashboard", batch_id - 1))
-        return state, board, dash, high
+    few: int = FEW_COMMANDS
+    state: Buckets | None = None
+    last_batch: int = -1
+    last_seq: int | None = None
+
+    def _resume(self, batch_id: int) -> None:
+        """Take up the state that the batch before left, from its manifest unless this very handler wrote it."""
+        if self.state and self.last_batch == batch_id - 1:
+            return
+        self.state = Buckets(self.spark, f"{self.out_root}/state", {
+            "orders": live.KEPT_ORDER, "places": "key string, order_id long"})
+        self.last_seq = None
+        if batch_id:
+            rows = self.spark.read.parquet(f"{self.out_root}/manifest/{batch_id - 1}").collect()
+            self.state.versions = {(r.name, r.bucket): r.version for r in rows if r.name}
+            self.last_seq = next(r.last_seq for r in rows if not r.name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        state, board, dash, high = self._state(batch_id)
-        commands = batch
-        if high is not None:
-            # A command may arrive after later ones; only those that were decided before are repeats.
-            late = batch.where(F.col("seq") <= F.lit(high)).select("seq").distinct()
-            decided = self.spark.read.parquet(f"{self.out_root}/decisions").where(F.col("batch_id") < batch_id).select("seq")
-            commands = batch.join(late.join(decided, "seq", "left_semi"), "seq", "left_anti").persist()
-        # Replay the batch against only the state it can touch, then carry the
-        # untouched rows over unchanged (a broadcast anti join, no shuffle). The
-        # first batch starts from empty tables and needs no slicing.
-        if batch_id == 0:
-            part, touched = state, self.spark.createDataFrame([], "order_id bigint")
-        else:
-            part, touched = relevant_state(state, commands)
-        result = replay_order_commands(commands, part)
-        nxt = f"{self.out_root}/state/{batch_id}"
-        write(result.decisions, _batch_dir(self.out_root, "decisions", batch_id))
-        write(result.events, _batch_dir(self.out_root, "events", batch_id))
-        write(result.events.where(F.col("type") == "order_ready").select("seq", "order_id", "table_number"),
-              _batch_dir(self.out_root, "alerts", batch_id))
-        keys = broadcast_if_small(touched, probe=commands)
-        created = result.events.where(F.col("type") == "new_order").select("order_id")
-        carried = (
-            ("orders", state.orders.join(keys.withColumnRenamed("order_id", "id"), "id", "left_anti"),
-             result.orders),
-            ("items", state.items.join(keys, "order_id", "left_anti"), result.items),
-            ("cancellations", state.cancellations.join(keys, "order_id", "left_anti"), result.cancellations),
-            ("created_ids", state.created_ids, created),
-        )
-        for name, kept, changed in carried:
-            write(kept.unionByName(changed.select(*kept.columns)), f"{nxt}/{name}")
-        stored = self.spark.read.parquet(f"{nxt}/orders")
-        changed = result.events.select("order_id").distinct()
-        # Board: drop the orders the batch changed, rebuild them from the new state.
-        recent = stored.where(since_midnight("created_at", self.as_of, BOARD_DAYS))
-        rebuilt = documents_with_fallback_names(
-            recent.join(changed, recent["id"] == changed["order_id"], "left_semi"),
-            self.spark.read.parquet(f"{nxt}/items"), self.waiters, self.sessions, narrow=True)
-        kept = board.join(changed, board["id"] == changed["order_id"], "left_anti")
-        write(kept.unionByName(rebuilt), _batch_dir(self.out_root, "board", batch_id))
-        # Dashboard: recompute the creation days of changed orders, before and after.
-        before = state.orders.join(changed, state.orders["id"] == changed["order_id"], "left_semi")
-        after = stored.join(changed, stored["id"] == changed["order_id"], "left_semi")
-        days = before.select(F.to_date("created_at").alias("date")).unionByName(
-            after.select(F.to_date("created_at").alias("date"))).where(F.col("date").isNotNull()).distinct()
-        fresh = _daily_figures(stored.join(days, F.to_date(stored["created_at"]) == days["date"], "left_semi"))
-        write(dash.join(days, "date", "left_anti").unionByName(fresh),
-              _batch_dir(self.out_root, "dashboard", batch_id))
-        seen = batch.agg(F.max("seq").alias("m")).first()["m"]
-        marks = [x for x in (high, seen) if x is not None]
-        high_water = max(marks) if marks else None
-        # Written last: a batch whose progress marker exists has written everything.
-        write(self.spark.createDataFrame([(high_water,)], "high_water bigint"), f"{nxt}/progress")
-        result.release()
-        if commands is not batch:
-            commands.unpersist()
-        touched.unpersist()
-
-
-def _board_schema(views: OrderViews):
-    empty = views.spark.createDataFrame([], schemas.ORDERS)
-    return documents_with_fallback_names(empty, views.spark.createDataFrame([], schemas.ORDER_ITEMS),
-                                         views.waiters, views.sessions).schema
-
-
-def run_order_views(spark: SparkSession, source: str, out_root: str, waiters: DataFrame, sessions: DataFrame,
-                    as_of: dt.datetime, until_drained: bool = True, files_per_batch: int | None = None):
-    """Start (or resume, from ``out_root/_checkpoint``) the order-view stream.
+        self._resume(batch_id)
+        published = lambda name: f"{self.out_root}/{name}/batch_id={batch_id}"
+        write(batch.dropDuplicates(["seq"]), published("received"))
+        commands = self.spark.read.schema(schemas.ORDER_COMMANDS).parquet(published("received"))
+        first, last, n = commands.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
+        late = n > 0 and self.last_seq is not None and first <= self.last_seq
+        if late:
+            earlier = _published(self.spark, self.out_root, "received", _ddl(schemas.ORDER_COMMANDS)).where(F.col("batch_id") < batch_id)
+            commands = cut_lineage(commands.join(earlier.where(F.col("seq").between(first, last)).select("seq"), "seq", "left_anti"))
+            n = commands.count()
+            late = n > 0 and commands.agg(F.min("seq")).first()[0] < self.last_seq
+        if n:
+            outcome, release = self._decide_again(commands, earlier.drop("batch_id"), batch_id) if late else self._decide(commands, n)
+            write(outcome, published("outcome"))
+            release()
+            self._keep(self.spark.read.schema(live.OUTCOME).parquet(published("outcome")), batch_id, n <= self.few and not late)
+        self.last_seq = max((s for s in (self.last_seq, last) if s is not None), default=None)
+        # Written last: a batch with a manifest has written everything.
+        rows = [(name, bucket, version, None) for (name, bucket), version in self.state.versions.items()]
+        write(self.spark.createDataFrame([*rows, (None, None, None, self.last_seq)], "name string, bucket int, version long, last_seq long").coalesce(1),
+              f"{self.out_root}/manifest/{batch_id}")
+        self.last_batch = batch_id
+
+    def _decide(self, commands: DataFrame, n: int) -> tuple[DataFrame, Callable[[], None]]:
+        """Outcome of commands that come after all others, and what to call once it is written."""
+        places = commands.where("op in ('create', 'cancel_item')").select(F.explode(F.filter(_nodes(), lambda node: ~node.startswith("order "))).alias("key"))
+        held = self.state.lookup("places", places.distinct()).select("order_id")
+        ids = reuse(commands.where("order_id is not null").select("order_id").unionByName(held).distinct())
+        kept = self.state.lookup("orders", ids)
+        if n <= self.few:
+            return live.apply_commands(commands, kept), ids.unpersist
+        kept = cut_lineage(kept)
+        ids.unpersist()
+        result = replay_order_commands(commands, _as_tables(kept))
+        changed = result.steps.select("order_id").distinct()
+        return _replayed(result, changed, kept), result.release
+
+    def _decide_again(self, commands: DataFrame, earlier: DataFrame, batch_id: int) -> tuple[DataFrame, Callable[[], None]]:
+        """Outcome of all that hangs together with commands of which some come before others already decided."""
+        connected = cut_lineage(connected_commands(earlier.unionByName(commands), commands))
+        ids = connected.where("order_id is not null").select("order_id").distinct()
+        before = self.state.lookup("orders", ids)
+        result = replay_order_commands(connected)
+        ids = ids.join(before.select("order_id").unionByName(result.created_ids).distinct(), "order_id", "left_semi")
+        outcome = _replayed(result, ids, before)
+        told = changes(self.spark, self.out_root, batch_id).select(F.col("seq").alias("_seq"), F.struct("error", "type", "changed_id", "document").alias("_told"))
+        news = outcome.join(told, F.col("change.seq") == F.col("_seq"), "left").where(
+            "_told is null or not (_told <=> struct(change.error, change.type, change.changed_id, change.document))")
+        return news.select("change", "kept", "before"), result.release
+
+    def _keep(self, outcome: DataFrame, batch_id: int, few: bool) -> None:
+        kept = outcome.where("kept is not null").select("kept.*")
+        lines = kept.select(F.explode(F.transform("lines", lambda line: F.concat(F.lit("line "), line["id"].cast("string")))).alias("key"), "order_id")
+        tables = kept.where("order.status = 'active'").select(F.concat(F.lit("table "), F.col("order.table_number").cast("string")).alias("key"), "order_id")
+        # Three independent writes, each too small to fill the cluster when a few commands arrive.
+        with ThreadPoolExecutor(3) as pool:
+            for done in [pool.submit(self.state.replace, "orders", kept, batch_id, few=few),
+                         pool.submit(self.state.replace, "places", lines.unionByName(tables), batch_id, tables.select("key"), few),
+                         pool.submit(write, _day_changes(outcome), f"{self.out_root}/days/batch_id={batch_id}")]:
+                done.result()
+
+
+def _day_changes(outcome: DataFrame) -> DataFrame:
+    """What changed orders add to their creation day as they are now, less what they had added before."""
+    changed = outcome.where("kept is not null")
+    sides = changed.select(F.lit(1).alias("sign"), "kept.order.*").unionByName(changed.select(F.lit(-1).alias("sign"), "before.*"))
+    paid = F.col("status") == "paid"
+    return sides.where("created_at is not null").groupBy(F.to_date("created_at").alias("date")).agg(
+        F.sum("sign").alias("orders"), F.sum(F.when(paid, F.col("total_amount") * F.col("sign"))).cast("decimal(20,2)").alias("cash"),
+        F.sum(F.when(paid, F.col("sign"))).alias("paid"), F.sum(F.when(F.col("status") == "cancelled", F.col("sign"))).alias("cancelled"))
+
+
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def run_order_stream(spark: SparkSession, source: str, out_root: str, until_drained: bool = True, files_per_batch: int | None = None,
+                     few: int = FEW_COMMANDS) -> StreamingQuery:
+    """Start (or resume, from ``out_root/_checkpoint``) the stream of order commands.
 
     ``until_drained`` processes what is available and stops (``availableNow``);
-    otherwise the stream keeps running with a 5-second trigger, so the board is
-    refreshed at least that often. Returns the streaming query.
+    otherwise the stream keeps running and looks for new commands every 5 seconds.
     """
-    handler = OrderViews(spark, out_root, waiters, sessions, as_of)
     writer = (read_command_stream(spark, source, files_per_batch).writeStream
-              .foreachBatch(handler)
+              .foreachBatch(OrderStream(spark, out_root, few))
               .option("checkpointLocation", f"{out_root}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if until_drained else writer.trigger(processingTime=BOARD_REFRESH)
     return writer.start()
 
 
-def live_board(spark: SparkSession, out_root: str, waiters: DataFrame, sessions: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The kitchen screen at ``as_of`` over the orders and lines of the last finished batch."""
-    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/state/(\d+)/progress/", 1).cast("long")
+def _published(spark: SparkSession, out_root: str, name: str, schema: str) -> DataFrame:
+    """All rows that any batch published under ``name``; none before the first has."""
+    try:
+        return spark.read.schema(f"{schema}, batch_id long").parquet(f"{out_root}/{name}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, batch_id long")
+
+
+def changes(spark: SparkSession, out_root: str, before: int | None = None) -> DataFrame:
+    """What became of every command by the latest word on it: ``live.CHANGE`` and ``batch_id``; ``before`` leaves out later batches."""
+    rows = _published(spark, out_root, "outcome", _ddl(live.OUTCOME)).where("change is not null")
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    latest = rows.groupBy("change.seq").agg(F.max("batch_id").alias("batch_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    corrected = broadcast_if_small(latest.select("seq", F.col("batch_id").alias("_latest")))
+    told = rows.select("change.*", "batch_id")
+    return told.join(corrected, "seq", "left").where("_latest is null or _latest = batch_id").drop("_latest")
+
+
+def events(spark: SparkSession, out_root: str) -> DataFrame:
+    """``seq, type, order_id, table_number, document`` of every applied command."""
+    applied = changes(spark, out_root).where("type is not null")
+    return applied.select("seq", "type", F.col("changed_id").alias("order_id"), F.coalesce("document.table_number", "table_number").alias("table_number"), "document")
+
+
+def daily_figures(spark: SparkSession, out_root: str) -> DataFrame:
+    """Cash, paid and cancelled counts per creation day that has orders."""
+    days = _published(spark, out_root, "days", "date date, orders long, cash decimal(20,2), paid long, cancelled long").groupBy("date").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "cash", "paid", "cancelled")])
+    return days.where("orders > 0").select("date", F.col("cash").cast("decimal(20,2)").alias("total_cash"), F.col("paid").alias("paid_orders"),
+                                           F.col("cancelled").alias("cancelled_orders"))
+
+
+def current_orders(spark: SparkSession, out_root: str) -> DataFrame:
+    """``live.KEPT_ORDER`` rows after the last finished batch."""
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/manifest/(\d+)/", 1).cast("long")
     try:
-        last = spark.read.parquet(f"{out_root}/state/*/progress").agg(F.max(batch)).first()[0]
+        last = spark.read.parquet(f"{out_root}/manifest/*").agg(F.max(batch)).first()[0]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        # No batch has finished yet.
-        empty = ReplayState.empty(spark)
-        return kitchen_board(empty.orders, empty.items, waiters, sessions, as_of)
-    read = spark.read.parquet
-    state = f"{out_root}/state/{last}"
-    return kitchen_board(read(f"{state}/orders"), read(f"{state}/items"), waiters, sessions, as_of)
+        return spark.createDataFrame([], live.KEPT_ORDER)
+    stream = OrderStream(spark, out_root)
+    stream._resume(last + 1)
+    return stream.state.read("orders")
+
+
+def board(spark: SparkSession, out_root: str, waiters: DataFrame, sessions: DataFrame, as_of: dt.datetime, flag_new: bool = False) -> DataFrame:
+    """The kitchen's orders of the last 180 days at ``as_of``, after the last finished batch.
+
+    Orders are kept with their lines, so the names are the only join.
+    """
+    kept = current_orders(spark, out_root).where("order is not null").select("order.*", "lines")
+    recent = with_fallback_names(kept.where(since_midnight("created_at", as_of, BOARD_DAYS)), waiters, sessions)
+    return recent.select(*schemas.ORDER_COLUMNS, "waiter_name", nested_lines(F.col("lines"), as_of if flag_new else None).alias("items"))
 
 
 def refresh_while_running(query: StreamingQuery, publish: Callable[[dt.datetime], None], seconds: float = 5.0) -> None:
@@ -248,13 +345,6 @@ def refresh_while_running(query: StreamingQuery, publish: Callable[[dt.datetime]
             query.awaitTermination(max(0.1, seconds - (time.monotonic() - started)))
 
 
-def latest_version(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """The newest batch's copy of a per-batch view (board or dashboard)."""
-    versions = spark.read.parquet(f"{out_root}/{name}")
-    newest = versions.agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(F.broadcast(newest), "batch_id", "left_semi").drop("batch_id")
-
-
 def appended(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """Every batch's rows of an appended view (decisions, events, alerts)."""
     return spark.read.parquet(f"{out_root}/{name}").drop("batch_id")

@@ -32,7 +32,14 @@ def replay(commands, given=((), (), ()), parents=None):
     orders = {o["id"]: dict(o) for o in given[0]}
     lines = [dict(ln) for ln in {ln["id"]: ln for ln in given[1]}.values()]
     cancels = {("given", c["id"]): dict(c) for c in given[2]}
-    rejects, events = {}, []
+    rejects, events, documents = {}, [], {}
+
+    def changed(seq, kind, order_id):
+        events.append((seq, kind))
+        of = [dict(ln) for ln in lines if order_id is not None and ln["order_id"] == order_id]
+        of.sort(key=lambda ln: (ln["added_at"] is None, ln["added_at"], ln["id"]))
+        documents[seq] = (kind, order_id, dict(orders[order_id]) if order_id in orders else None, of)
+
     claimed_ids = set(orders)
     for seq in sorted(seen):
         c = seen[seq]
@@ -60,7 +67,7 @@ def replay(commands, given=((), (), ()), parents=None):
             for i in c["items"]:
                 lines.append(dict(id=i["id"], order_id=oid, item_name=i["name"], quantity=i["quantity"],
                                   price=i["price"], status="active", added_at=c["ts"], added_by=c["waiter_id"]))
-            events.append((seq, "new_order"))
+            changed(seq, "new_order", oid)
             continue
         if op == "cancel_item":
             found = [ln for ln in lines if ln["id"] == c["item_id"]]
@@ -77,7 +84,7 @@ def replay(commands, given=((), (), ()), parents=None):
                 o["total_amount"] -= line["price"] * line["quantity"]
             cancels[seq] = dict(id=seq, order_id=line["order_id"], item_id=c["item_id"], reason=c["reason"],
                                 canceled_by=c["waiter_id"], canceled_at=c["ts"], type="item")
-            events.append((seq, "item_cancelled"))
+            changed(seq, "item_cancelled", line["order_id"])
             continue
         if oid not in orders:
             rejects[seq] = "not_found"
@@ -94,7 +101,7 @@ def replay(commands, given=((), (), ()), parents=None):
                                   price=i["price"], status="active", added_at=c["ts"], added_by=c["waiter_id"]))
             if o["total_amount"] is not None:
                 o["total_amount"] += sum((i["price"] * i["quantity"] for i in items), Decimal("0"))
-            events.append((seq, "order_updated"))
+            changed(seq, "order_updated", oid)
         elif op == "cancel_order":
             if c["reason"] is None:
                 rejects[seq] = "constraint"
@@ -105,19 +112,19 @@ def replay(commands, given=((), (), ()), parents=None):
                     ln["status"] = "cancelled"
             cancels[seq] = dict(id=seq, order_id=oid, item_id=None, reason=c["reason"], canceled_by=c["waiter_id"],
                                 canceled_at=c["ts"], type="full_order")
-            events.append((seq, "order_cancelled"))
+            changed(seq, "order_cancelled", oid)
         elif op == "ready":
             o["status"] = "ready"
-            events.append((seq, "order_ready"))
+            changed(seq, "order_ready", oid)
         elif op == "pay":
             o["status"] = "paid"
             o["paid_at"] = c["ts"]
-            events.append((seq, "order_paid"))
+            changed(seq, "order_paid", oid)
         elif op == "delete":
             del orders[oid]
             gone = {ln["id"] for ln in lines if ln["order_id"] == oid}
             lines = [ln for ln in lines if ln["order_id"] != oid]
             cancels = {k: v for k, v in cancels.items() if v["order_id"] != oid and v["item_id"] not in gone}
-            events.append((seq, "order_deleted"))
+            changed(seq, "order_deleted", oid)
     return dict(orders=list(orders.values()), items=lines, cancellations=list(cancels.values()),
-                rejects=rejects, events=events)
+                rejects=rejects, events=events, documents=documents)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dinerlake import schemas
 from dinerlake.operators.changes import create_orders
-from dinerlake.operators.replay import replay_order_commands
+from dinerlake.operators.history import change_documents
+from dinerlake.operators.replay import ReplayState, replay_order_commands
 from dinerlake.plans import stream_jobs
 from tests import sequential
 from tests.compare import norm
@@ -38,6 +39,19 @@ def check_same(spark, commands_df, command_dicts):
     assert _spark_rows(got.cancellations, CANCEL_COLS) == _rows(want["cancellations"], CANCEL_COLS)
     assert sorted((r.seq, r.error) for r in got.rejects.collect()) == sorted(want["rejects"].items())
     assert sorted((r.seq, r.type) for r in got.events.collect()) == sorted(want["events"])
+    staff = spark.createDataFrame([(1, "Asha")], "id long, name string")
+    documents = {r.seq: r for r in change_documents(got, staff).collect()}
+    assert len(documents) == len(want["documents"])
+    for seq, (kind, order_id, order, lines) in want["documents"].items():
+        r = documents[seq]
+        assert (r.type, r.order_id) == (kind, order_id)
+        if order is None:
+            assert r.status is None and r["items"] is None
+            continue
+        assert [norm(r[c]) for c in ORDER_COLS[1:]] == [norm(order[c]) for c in ORDER_COLS[1:]]
+        assert r.waiter_name == ("Asha" if order["waiter_id"] == 1 else None)
+        assert [[norm(v) for v in line] for line in r["items"]] == [
+            [norm(line[c]) for c in ("id", "item_name", "quantity", "price", "status", "added_at")] for line in lines]
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
@@ -167,3 +181,11 @@ def test_log_applied_to_current_tables(spark, scale, scratch_dir):
     assert _spark_rows(result.items, ITEM_COLS) == _rows(want["items"], ITEM_COLS)
     assert _spark_rows(result.cancellations, CANCEL_COLS) == _rows(want["cancellations"], CANCEL_COLS)
     assert sorted((r.seq, r.error) for r in result.rejects.collect()) == sorted(want["rejects"].items())
+
+
+def test_given_line_without_an_order_is_cancelled(spark):
+    line = dict(id=7, order_id=None, item_name="soup", quantity=1, price=Decimal("3.00"), status="active", added_at=T0, added_by=None)
+    state = ReplayState.empty(spark)
+    state.items = spark.createDataFrame([line], schemas.ORDER_ITEMS)
+    result = replay_order_commands(spark.createDataFrame([_cmd(1, "cancel_item", 5, item_id=7)], schemas.ORDER_COMMANDS), state)
+    assert [(r.id, r.status) for r in result.items.collect()] == [(7, "cancelled")]

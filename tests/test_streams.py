@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from dinerlake import schemas
 from dinerlake.operators import changes
 from dinerlake.operators.documents import documents_with_fallback_names
+from dinerlake.operators.history import change_documents, with_waiter_names
 from dinerlake.operators.replay import replay_order_commands
 from dinerlake.functions.windows import since_midnight
 from dinerlake.plans import stream_jobs
@@ -35,37 +38,47 @@ def _split(path, out_dir, parts):
     return files
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_order_views_equal_batch_after_restart(spark, scratch_dir, scale):
-    root = data_dir(scale)
-    snap = Snapshot(spark, root)
-    staged = os.path.join(scratch_dir, "staged")
-    files = _split(f"{root}/order_commands.parquet", staged, 3)
-    source = os.path.join(scratch_dir, "incoming")
-    os.makedirs(source)
-    out = os.path.join(scratch_dir, "views")
-    # First run sees two files, one per micro-batch; the restart picks up the third.
-    for f in files[:2]:
-        os.link(f, os.path.join(source, os.path.basename(f)))
-    orders.run_order_views(spark, source, out, snap.waiters, snap.daily_sessions, DEFAULT_AS_OF,
-                           files_per_batch=1).awaitTermination()
-    os.link(files[2], os.path.join(source, os.path.basename(files[2])))
-    orders.run_order_views(spark, source, out, snap.waiters, snap.daily_sessions, DEFAULT_AS_OF,
-                           files_per_batch=1).awaitTermination()
-    assert sorted(r.batch_id for r in spark.read.parquet(f"{out}/decisions").select("batch_id").distinct()
-                  .collect()) == [0, 1, 2]
+def _arrive(files, source, order):
+    """Put files into the folder that a stream watches, in the given order of arrival."""
+    os.makedirs(source, exist_ok=True)
+    already = len(os.listdir(source))
+    for place, part in enumerate(order, already):
+        name = os.path.join(source, f"{place:03d}.parquet")
+        pq.write_table(pq.read_table(files[part]), name)
+        os.utime(name, (1_000_000 + place, 1_000_000 + place))
+
 
+def check_views(spark, snap, out):
+    """All that the stream publishes equals a replay of the whole log."""
     batch = replay_order_commands(snap.order_commands)
-    decided = orders.appended(spark, out, "decisions")
-    assert spark_rows(decided.select("seq", "error")) == spark_rows(
-        batch.decisions.select("seq", "error"))
-    assert spark_rows(orders.appended(spark, out, "alerts")) == spark_rows(
-        batch.events.where(F.col("type") == "order_ready").select("seq", "order_id", "table_number"))
+    told = orders.changes(spark, out)
+    assert spark_rows(told.select("seq", "op", "order_id", "error")) == spark_rows(batch.decisions.select("seq", "op", "order_id", "error"))
+    versions = orders.events(spark, out).select("seq", "type", "order_id", "document")
+    assert spark_rows(with_waiter_names(versions, snap.waiters)) == spark_rows(change_documents(batch, snap.waiters))
+    kept = orders.current_orders(spark, out)
+    assert spark_rows(kept.where("order is not null").select("order.*")) == spark_rows(batch.orders)
+    assert spark_rows(kept.select(F.inline("lines"))) == spark_rows(batch.items)
+    assert spark_rows(kept.select(F.inline("cancellations"))) == spark_rows(batch.cancellations)
     recent = batch.orders.where(since_midnight("created_at", DEFAULT_AS_OF, 180))
     board = documents_with_fallback_names(recent, batch.items, snap.waiters, snap.daily_sessions)
-    assert spark_rows(orders.latest_version(spark, out, "board")) == spark_rows(board)
-    dash = orders._daily_figures(batch.orders)
-    assert spark_rows(orders.latest_version(spark, out, "dashboard")) == spark_rows(dash)
+    assert spark_rows(orders.board(spark, out, snap.waiters, snap.daily_sessions, DEFAULT_AS_OF)) == spark_rows(board)
+    paid = F.col("status") == "paid"
+    days = batch.orders.where("created_at is not null").groupBy(F.to_date("created_at").alias("date")).agg(
+        F.coalesce(F.sum(F.when(paid, F.col("total_amount"))), F.lit(0)).cast("decimal(20,2)").alias("total_cash"),
+        F.count_if(paid).alias("paid_orders"), F.count_if(F.col("status") == "cancelled").alias("cancelled_orders"))
+    assert spark_rows(orders.daily_figures(spark, out)) == spark_rows(days)
+
+
+@pytest.mark.parametrize("scale, few", [("sf0.001", 10_000), ("sf0.001", 0), ("odd", 10_000)])
+def test_order_views_equal_batch_after_restart(spark, scratch_dir, scale, few):
+    root = data_dir(scale)
+    files = _split(f"{root}/order_commands.parquet", os.path.join(scratch_dir, "staged"), 3)
+    source, out = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "views")
+    # The first run sees two files, one per micro-batch; the restart picks up the third.
+    for arriving in ([0, 1], [2]):
+        _arrive(files, source, arriving)
+        orders.run_order_stream(spark, source, out, files_per_batch=1, few=few).awaitTermination()
+    check_views(spark, Snapshot(spark, root), out)
 
 
 def test_dimension_streams_equal_batch(spark, scratch_dir):
@@ -136,21 +149,35 @@ def test_request_stream_equals_batch_decoding(spark, scratch_dir):
     assert orders.appended(spark, out, "rejects").count() == parse_order_requests(raw).where("error is not null").count()
 
 
-def test_late_commands_are_decided_once(spark, scratch_dir):
-    """Files that arrive out of seq order, the last one with a repeated file's rows."""
-    snap = Snapshot(spark, data_dir("sf0.001"))
-    files = _split(f"{data_dir('sf0.001')}/order_commands.parquet", os.path.join(scratch_dir, "staged"), 3)
-    source = os.path.join(scratch_dir, "incoming")
+@pytest.mark.parametrize("scale, order", [("sf0.001", [0, 2, 1, 2]), ("odd", [3, 2, 1, 0])])
+def test_order_of_arrival_changes_nothing(spark, scratch_dir, scale, order):
+    """Files that arrive out of seq order, one of them twice."""
+    root = data_dir(scale)
+    files = _split(f"{root}/order_commands.parquet", os.path.join(scratch_dir, "staged"), 1 + max(order))
+    source, out = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "views")
+    _arrive(files, source, order)
+    orders.run_order_stream(spark, source, out, files_per_batch=1).awaitTermination()
+    check_views(spark, Snapshot(spark, root), out)
+
+
+def test_few_commands_touch_few_buckets(spark, scratch_dir):
+    path, out = f"{data_dir('sf0.001')}/order_commands.parquet", os.path.join(scratch_dir, "views")
+    log, source = pq.read_table(path), os.path.join(scratch_dir, "incoming")
     os.makedirs(source)
-    for place, part in enumerate((0, 2, 1, 2)):
-        name = os.path.join(source, f"{place}.parquet")
-        pq.write_table(pq.read_table(files[part]), name)
-        os.utime(name, (1_000_000 + place, 1_000_000 + place))
-    out = os.path.join(scratch_dir, "views")
-    orders.run_order_views(spark, source, out, snap.waiters, snap.daily_sessions, DEFAULT_AS_OF,
-                           files_per_batch=1).awaitTermination()
-    decided = sorted(r.seq for r in orders.appended(spark, out, "decisions").select("seq").collect())
-    assert decided == sorted(r.seq for r in snap.order_commands.select("seq").distinct().collect())
+    pq.write_table(log, os.path.join(source, "0.parquet"))
+    orders.run_order_stream(spark, source, out).awaitTermination()
+    # Five commands made up for the test: a guest orders, adds a dish and pays, and the table is taken again.
+    last, item = max(log["seq"].to_pylist()), {"id": 9 * 10**12, "name": "soup", "quantity": 1, "price": Decimal("3.00")}
+    ops = [("create", 1), ("add_items", 1), ("ready", 1), ("pay", 1), ("create", 2)]
+    rows = [dict(seq=last + n, ts=dt.datetime(2026, 12, 31, 20), op=op, order_id=8 * 10**12 + order, table_number=999_999, waiter_id=2,
+                 items=[dict(item, id=item["id"] + n)] if op in ("create", "add_items") else None) for n, (op, order) in enumerate(ops, 1)]
+    pq.write_table(pa.Table.from_pylist(rows, log.schema), os.path.join(source, "1.parquet"))
+    orders.run_order_stream(spark, source, out).awaitTermination()
+    told = orders.events(spark, out).where(F.col("seq") > last).orderBy("seq").collect()
+    assert [(r.type, r.document.status, r.document.total_amount, len(r.document["items"])) for r in told] == [
+        ("new_order", "active", 3, 1), ("order_updated", "active", 6, 2), ("order_ready", "ready", 6, 2), ("order_paid", "paid", 6, 2), ("new_order", "active", 3, 1)]
+    rewritten = [d for d in os.listdir(f"{out}/state/orders/1") if d.startswith("bucket=")]
+    assert 1 <= len(rewritten) <= 2 < orders.BUCKETS
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
@@ -163,16 +190,15 @@ def test_board_refreshes_without_new_commands(spark, scratch_dir):
     snap = Snapshot(spark, data_dir("sf0.001"))
     source, out = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "views")
     snap.order_commands.where("op = 'create' and size(items) > 0").orderBy("seq").limit(40).coalesce(1).write.parquet(source)
-    query = orders.run_order_views(spark, source, out, snap.waiters, snap.daily_sessions, DEFAULT_AS_OF,
-                                   until_drained=False)
+    query = orders.run_order_stream(spark, source, out, until_drained=False)
     query.processAllAvailable()
-    last = spark.read.parquet(f"{out}/state/*/items").agg(F.max("added_at")).first()[0]
+    last = orders.current_orders(spark, out).select(F.inline("lines")).agg(F.max("added_at")).first()[0]
     boards = []
 
     def publish(_now):
         # The clock is made up: it starts at the last line and moves on by a minute a refresh, then by 200 days.
         moment = last + dt.timedelta(minutes=len(boards)) + dt.timedelta(days=200 * (len(boards) > 1))
-        board = orders.live_board(spark, out, snap.waiters, snap.daily_sessions, moment)
+        board = orders.board(spark, out, snap.waiters, snap.daily_sessions, moment, flag_new=True)
         boards.append([any(i.is_new for i in r["items"]) for r in board.collect()])
         if len(boards) == 3:
             query.stop()
