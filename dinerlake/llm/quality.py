@@ -11,12 +11,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinerlake.operators.shaping import broadcast_if_small
 from dinerlake.session import cut_lineage, shared_folder
 
-# Characters in an n-gram.
-ORDER = 7
+# Characters in an n-gram. Each takes BITS bits, so that an n-gram is one integer, its ending a
+# remainder and its context a shifted integer.
+ORDER = 5
+BITS = 10
 # Characters of texts that are looked up in the model together, so that each n-gram is asked for once.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 16_000_000
+# Characters that are turned into n-grams at once.
+PART_CHARS = 1_000_000
+# Parts of the model, and blocks that one copy of a part answers.
+SHARDS = 64
+BLOCKS_PER_COPY = 128
 # A text is rejected when it is more perplexing than this share of the trusted texts of its
 # language by more than the margin.
 TRUSTED_QUANTILE = 0.99
@@ -26,144 +34,166 @@ PRIOR_CHARS = 100
 
 # Stands before the first character of every text.
 _START = "\x02"
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def gram_keys(grams: np.ndarray) -> np.ndarray:
-    """64-bit keys of n-grams of one length, given as a row of code points each."""
-    first = np.full(len(grams), grams.shape[1], np.uint64)
-    return reduce(lambda keys, i: keys * _FACTOR + grams[:, i], range(grams.shape[1]), first).view(np.int64)
+def _ending(grams, length: int):
+    return grams & ((1 << BITS * length) - 1)
 
 
 def text_grams(texts: list[str]) -> np.ndarray:
-    """The n-gram that ends at each character of each text, as a row of code points."""
+    """The n-gram that ends at each character of each text.
+
+    Characters up to U+03FF are told apart; later ones share the upper half of the codes.
+    """
     before = _START * (ORDER - 1)
-    codes = np.frombuffer("".join(before + text for text in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    # A string array drops zeros at the end, and half a surrogate pair is no text.
-    codes = np.where((codes == 0) | (codes >> 11 == 0x1B), np.uint32(0xFFFD), codes)
+    codes = np.frombuffer("".join(before + text for text in texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    codes = np.where(codes < 1 << BITS, codes, (1 << BITS - 1) + codes % (1 << BITS - 1))
+    grams = reduce(lambda found, i: found << BITS | codes[i:len(codes) - ORDER + 1 + i], range(ORDER), np.int64(0)) if len(codes) else codes
     lengths = np.array([len(text) for text in texts], np.int64)
-    skipped = np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)
-    if not len(skipped):
-        return np.empty((0, ORDER), np.uint32)
-    return np.lib.stride_tricks.sliding_window_view(codes, ORDER)[np.arange(len(skipped)) + skipped]
+    return grams[np.arange(lengths.sum()) + np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)]
+
+
+def _parts(texts: pd.Series) -> Iterator[tuple[int, list[str]]]:
+    """Neighbouring texts of about PART_CHARS characters in all, each time with the place of the first."""
+    start, size = 0, 0
+    for end, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= PART_CHARS or end == len(texts):
+            yield start, [text or "" for text in texts.iloc[start:end]]
+            start, size = end, 0
 
 
 def _gram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of a whole partition's n-grams, handed on together to save repeats."""
+    found, times = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
-        texts = [text for text in batch["text"] if text]
-        for start in range(0, len(texts), 500):
-            grams = text_grams(texts[start:start + 500])
-            _, places, counts = np.unique(gram_keys(grams), return_index=True, return_counts=True)
-            yield pd.DataFrame({"gram": grams[places].view(f"<U{ORDER}")[:, 0].astype(object), "n": counts})
+        for _, texts in _parts(batch["text"]):
+            grams, counts = np.unique(text_grams(texts), return_counts=True)
+            found, where = np.unique(np.concatenate([found, grams]), return_inverse=True)
+            times = np.bincount(where, np.concatenate([times, counts]), len(found)).astype(np.int64)
+    yield pd.DataFrame({"gram": found, "n": times})
 
 
-def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        codes = np.array(batch["gram"], f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
-        lengths, keys = batch["gram"].str.len().to_numpy(), np.empty(len(batch), np.int64)
-        for length in np.unique(lengths):
-            keys[lengths == length] = gram_keys(codes[lengths == length, :length])
-        yield batch.drop(columns="gram").assign(key=keys)
+class Basis(NamedTuple):
+    """What all parts of the model share."""
 
+    cuts: list[list[float]]  # by order from 1: what n-grams seen once, twice and more often give up
+    pairs: np.ndarray  # the probability of each second character after each first one
 
-class Discounts(NamedTuple):
-    """What n-grams seen once, twice and more often give up, by order, and the even probability below single characters."""
 
-    cuts: list[list[float]]
-    even: float
+def _smoothed(grams: np.ndarray, counts: np.ndarray, cuts: list[float], asked: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """The probability of the last character of ``asked`` n-grams, from the sorted ones that are known and the probabilities one order lower."""
+    if not len(grams):
+        return lower
+    cut = np.array([0.0, *cuts])
+    before, first = np.unique(grams >> BITS, return_index=True)
+    total, spared = np.add.reduceat(counts, first), np.add.reduceat(cut[np.minimum(counts, 3)], first)
+    at = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
+    times = np.where(grams[at] == asked, counts[at], 0)
+    context = np.minimum(np.searchsorted(before, asked >> BITS), len(before) - 1)
+    found = (times - cut[np.minimum(times, 3)] + spared[context] * lower) / total[context]
+    return np.where(before[context] == asked >> BITS, found, lower)
 
 
-def train(trusted: DataFrame) -> tuple[DataFrame, Discounts]:
-    """The model of ``trusted(text)``: ``key, n, once, twice, more``, and its discounts.
+def train(trusted: DataFrame) -> tuple[DataFrame, Basis]:
+    """The counts ``gram, n`` of all n-grams of ``trusted(text)``, and the model's basis.
 
-    A row has the count ``n`` of an n-gram or, with the last three columns, the
-    count of a context and how many n-grams follow it once, twice and more often. Counts of
-    the highest order are those of all trusted texts; a lower order counts in how
-    many ways its n-grams are continued to the left. The model grows with the
-    texts, so it stays a table in shards.
+    Counts of the highest order are those of the texts; a lower order counts in how
+    many ways its n-grams are continued to the left, which follows from the order
+    above. The counts grow with the texts, so they stay a table; of pairs of characters there can't be
+    more than ``4 ** BITS``.
     """
-    spark, folder = trusted.sparkSession, shared_folder(trusted.sparkSession, "grams")
-
-    def stored(grams: DataFrame, order: int) -> DataFrame:
-        # Parquet takes a fraction of a checkpoint's room.
-        grams.write.parquet(f"{folder}/{order}")
-        return spark.read.schema("gram string, n long").parquet(f"{folder}/{order}")
-
-    orders = [stored(trusted.select("text").mapInPandas(_gram_counts, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")), ORDER)]
-    for order in range(ORDER - 1, 0, -1):
-        orders.append(stored(orders[-1].groupBy(F.substring("gram", 2, order).alias("gram")).agg(F.count(F.lit(1)).alias("n")), order))
-    grams = reduce(DataFrame.union, orders)
-    seen = {row.order: row for row in grams.groupBy(F.length("gram").alias("order")).agg(
-        F.count(F.lit(1)).alias("all"), *[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in range(1, 5)]).collect()}
+    spark, path = trusted.sparkSession, shared_folder(trusted.sparkSession, "grams")
+    trusted.select("text").mapInPandas(_gram_counts, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(path)
+    counts = spark.read.schema("gram long, n long").parquet(path)
+    orders = [counts]
+    for length in range(ORDER - 1, 0, -1):
+        orders.insert(0, orders[0].groupBy(F.col("gram").bitwiseAND(F.lit((1 << BITS * length) - 1)).alias("gram")).agg(
+            F.count(F.lit(1)).alias("n")))
     cuts = []
-    for order in range(1, ORDER + 1):
-        n = [max(1, seen[order][f"n{i}"]) if order in seen else 1 for i in range(1, 5)]
+    for grams in orders:
+        seen = grams.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()
+        n = [max(1, times) for times in seen]
         share = n[0] / (n[0] + 2 * n[1])
         cuts.append([min(i + 0.9, max(0.1, i + 1 - (i + 2) * share * n[i + 1] / n[i])) for i in range(3)])
-    often = [F.count(F.when(when, 1)).alias(name) for name, when in (("once", F.col("n") == 1), ("twice", F.col("n") == 2), ("more", F.col("n") > 2))]
-    contexts = grams.groupBy(F.expr("substring(gram, 1, length(gram) - 1)").alias("gram")).agg(F.sum("n").alias("n"), *often)
-    rows = grams.unionByName(contexts, allowMissingColumns=True)
-    # All characters that no trusted text has count as one more.
-    return rows.mapInPandas(_keyed, "key long, n long, once long, twice long, more long"), \
-        Discounts(cuts, 1.0 / (1 + (seen[1]["all"] if seen else 0)))
-
+    chars, pairs = (grams.orderBy("gram").toPandas().to_numpy(np.int64).reshape(-1, 2) for grams in orders[:2])
+    each = np.arange(1 << BITS)
+    single = _smoothed(chars[:, 0], chars[:, 1], cuts[0], each, np.full(len(each), 1.0 / len(each)))
+    double = _smoothed(pairs[:, 0], pairs[:, 1], cuts[1], np.arange(1 << 2 * BITS), np.tile(single, len(each)))
+    return counts, Basis(cuts, double.astype(np.float32))
 
-def _distinct(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The different n-grams of some texts, and for each character the place of its own among them."""
-    grams = text_grams(texts)
-    _, places, which = np.unique(gram_keys(grams), return_index=True, return_inverse=True)
-    return grams[places], which
 
+def surprises(asked: np.ndarray, grams: np.ndarray, counts: np.ndarray, basis: Basis) -> np.ndarray:
+    """Minus the log-probability of the last character of ``asked`` n-grams.
 
-def _asked(block: pd.DataFrame) -> pd.DataFrame:
-    """Keys of all that the model may know of a block's n-grams: their endings, and the contexts at the start of texts."""
-    grams, _ = _distinct([text for text in block["text"] if text])
-    starts = np.full((1, ORDER - 1), ord(_START), np.uint32)
-    keys = [np.unique(gram_keys(grams[:, i:])) for i in range(ORDER)] + [gram_keys(starts[:, i:]) for i in range(ORDER)]
-    return pd.DataFrame({"key": np.concatenate(keys)}).assign(block=block["block"].iloc[0])
-
-
-def surprises(grams: np.ndarray, model: pd.DataFrame, discounts: Discounts) -> np.ndarray:
-    """Minus the log-probability of each n-gram's last character by the rows of ``model`` that concern it."""
-    of_context = model["once"].notna()
-    counts, contexts = model[~of_context], model[of_context]
-    known, before = pd.Index(counts["key"]), pd.Index(contexts["key"])
-    n = np.append(counts["n"].to_numpy(np.float64), 0.0)  # the last, at -1, is for what the model does not know
-    total, follow = contexts["n"].to_numpy(np.float64), contexts[["once", "twice", "more"]].to_numpy(np.float64)
-    p, rows = np.full(len(grams), discounts.even), np.arange(len(grams))
-    for order, cuts in enumerate(discounts.cuts, 1):
-        endings = grams[rows, ORDER - order:]
-        places = before.get_indexer(gram_keys(endings[:, :-1]))
-        # A context that is unknown has no longer one that is known.
-        rows, endings, places = rows[places >= 0], endings[places >= 0], places[places >= 0]
-        times = n[known.get_indexer(gram_keys(endings))]
-        cut = np.array([0.0, *cuts])[np.minimum(times, 3).astype(int)]
-        p[rows] = (times - cut + follow[places] @ np.array(cuts) * p[rows]) / total[places]
+    ``grams`` (sorted) and their ``counts`` must hold all that share the two characters before the last with one that is asked for.
+    """
+    levels = [(grams, counts)]
+    for length in range(ORDER - 1, 2, -1):
+        levels.append(np.unique(_ending(levels[-1][0], length), return_counts=True))
+    p = basis.pairs[_ending(asked, 2)].astype(np.float64)
+    for length, (known, times) in enumerate(reversed(levels), 3):
+        p = _smoothed(known, times, basis.cuts[length - 1], _ending(asked, length), p)
     return -np.log(p)
 
 
-def _scored(discounts: Discounts) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def run(block: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        texts = [text or "" for text in block["text"]]
-        grams, which = _distinct(texts)
-        ends = np.cumsum([0, *map(len, texts)])
-        sums = np.concatenate([[0.0], np.cumsum(surprises(grams, model, discounts)[which])])[ends]
-        return pd.DataFrame({"doc_id": block["doc_id"], "lang": block["lang"], "surprise": np.diff(sums), "chars": np.diff(ends)})
+def _shard(grams):
+    """The part of the model that knows an n-gram and all its endings: by the two characters before the last."""
+    middle = grams // (1 << BITS) % (1 << 2 * BITS)
+    return middle * 7919 % 65_521 % SHARDS
+
+
+def _distinct(texts: pd.Series) -> np.ndarray:
+    """The different n-grams of a block, by shard and size."""
+    grams = reduce(lambda found, part: np.union1d(found, text_grams(part[1])), _parts(texts), np.empty(0, np.int64))
+    return grams[np.argsort(_shard(grams), kind="stable")]
+
+
+def _asked(block: pd.DataFrame) -> pd.DataFrame:
+    grams = _distinct(block["text"])
+    ends = np.searchsorted(_shard(grams), np.arange(SHARDS + 1))
+    rows = [(shard, grams[a:b].tobytes()) for shard, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+    return pd.DataFrame(rows, columns=["shard", "grams"]).assign(block=block["block"].iloc[0])
+
+
+def _answered(basis: Basis) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def run(asked: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        model = model.sort_values("gram")
+        wanted = [np.frombuffer(grams, np.int64) for grams in asked["grams"]]
+        each = np.unique(np.concatenate(wanted)) if wanted else np.empty(0, np.int64)
+        found = surprises(each, model["gram"].to_numpy(np.int64), model["n"].to_numpy(np.int64), basis).astype(np.float32)
+        return pd.DataFrame({"block": asked["block"], "shard": asked["shard"], "surprises": [found[np.searchsorted(each, grams)].tobytes() for grams in wanted]})
     return run
 
 
-def text_surprises(docs: DataFrame, model: DataFrame, discounts: Discounts) -> DataFrame:
+def _scored(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    grams, found = _distinct(block["text"]), b"".join(answers.sort_values("shard")["surprises"])
+    order = np.argsort(grams)
+    grams, found = grams[order], np.frombuffer(found, np.float32)[order]
+    sums, chars = np.zeros(len(block)), np.array([len(text or "") for text in block["text"]], np.int64)
+    for start, texts in _parts(block["text"]):
+        running = np.concatenate([[0.0], np.cumsum(found[np.searchsorted(grams, text_grams(texts))], dtype=np.float64)])
+        sums[start:start + len(texts)] = np.diff(running[np.cumsum([0, *map(len, texts)])])
+    return pd.DataFrame({"doc_id": block["doc_id"], "lang": block["lang"], "surprise": sums, "chars": chars})
+
+
+def text_surprises(docs: DataFrame, model: DataFrame, basis: Basis) -> DataFrame:
     """``doc_id, lang, surprise, chars`` for every row of ``docs(doc_id, text, lang)``.
 
-    Texts are dealt into blocks. The different n-grams of a block are joined with
-    the model, and what it knows of them goes back to the block.
+    Texts are dealt into blocks. The different n-grams of a block are sent once, each to the part of
+    the model that knows it and all its endings, and only their surprises come back.
     """
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // BLOCK_CHARS + 1)))
-    asked = blocks.groupBy("block").applyInPandas(_asked, "key long, block long")
-    known = asked.join(model, "key")
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
-        _scored(discounts), "doc_id long, lang string, surprise double, chars long")
+    blocks = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = blocks // BLOCK_CHARS + 1
+    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    asked = dealt.groupBy("block").applyInPandas(_asked, "shard long, grams binary, block long").withColumn("copy", F.floor(F.col("block") / BLOCKS_PER_COPY))
+    # A part that very many blocks ask has several copies.
+    middle = F.shiftright("gram", BITS) % (1 << 2 * BITS)
+    parts = model.withColumn("shard", middle * 7919 % 65_521 % SHARDS).withColumn(
+        "copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit((blocks - 1) // BLOCKS_PER_COPY).cast("long"))))
+    answers = asked.groupBy("shard", "copy").cogroup(parts.groupBy("shard", "copy")).applyInPandas(
+        _answered(basis), "block long, shard long, surprises binary")
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_scored, "doc_id long, lang string, surprise double, chars long")
 
 
 def quality_report(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
@@ -180,7 +210,7 @@ def quality_report(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.col("lang").cast("string").alias("lang"))
     ids = trusted_ids.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    scored = cut_lineage(text_surprises(docs, *train(docs.join(ids, "doc_id", "left_semi"))))
+    scored = cut_lineage(text_surprises(docs, *train(docs.join(broadcast_if_small(ids), "doc_id", "left_semi"))))
     usual = scored.agg(F.sum("surprise") / F.sum("chars")).first()[0] or 0.0
     mean = (F.col("surprise") + F.lit(usual * PRIOR_CHARS)) / (F.col("chars") + PRIOR_CHARS)
     scored = scored.withColumn("perplexity", F.when(F.col("chars") > 0, F.exp(mean)))
