@@ -142,22 +142,15 @@ def mix_documents(docs: DataFrame) -> DataFrame:
         (F.col("whole") * F.col("size") + F.coalesce("part", F.lit(0))).cast("long").alias("taken"))
 
 
-def first_words(text: Column, count: Column) -> Column:
-    """The text up to the end of its ``count``-th word."""
-    pieces = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    return F.array_join(F.slice(pieces, F.lit(1), count.cast("int")), "")
-
-
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """The mix itself: rows of ``docs`` with all their columns, as often as ``mix_documents`` takes them.
 
-    The one document of a source that is taken in part comes with its first words
-    as text and their length as ``n_chars``.
+    Texts stay whole. The one document of a source that is taken in part gets one more copy or none, by a
+    draw that hangs on its ``doc_id`` and comes out as often as the part is large.
     """
     taken = mix_documents(docs).groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken")).where(
         "_taken > 0")
-    size, count = F.col("_size"), F.col("_taken")
-    chosen = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(count / size))))
-    cut = F.col("_copy") * size > count
-    chosen = chosen.withColumn("text", F.when(cut, first_words(F.col("text"), count % size)).otherwise(F.col("text")))
-    return chosen.withColumn("n_chars", F.when(cut, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("last copy")), F.col("_size"))
+    copies = F.floor(F.col("_taken") / F.col("_size")) + F.when(draw < F.col("_taken") % F.col("_size"), 1).otherwise(0)
+    taken = taken.select("doc_id", copies.alias("_copies")).where("_copies > 0")
+    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*docs.columns)

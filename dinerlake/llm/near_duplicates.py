@@ -20,6 +20,8 @@ LINK_PERCENT = 75
 # link threshold meet in at least one of the HALF_KEYS ** 2 tables with probability 0.999.
 HALF_KEYS = 14
 MINIMA_PER_HALF = 3
+# Texts in a bucket when candidates are compared.
+BUCKET_TEXTS = 4_000
 
 _FEATURES = "doc_id long, n_shingles long, set_key string, halves array<long>"
 
@@ -92,13 +94,35 @@ def _linkable(sets: DataFrame) -> DataFrame:
         100 * (F.col("size") - F.col("own")) >= LINK_PERCENT * F.col("size")).select("id", "own")
 
 
+def _alike(pairs: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """The ``pairs`` that are linked; every text is held against all its partners at once."""
+    places = pd.Index(members["id"])
+    found = [np.sort(np.asarray(shingle_set, np.int64)) for shingle_set in members["found"]]
+    linked = []
+    for a, partners in pairs.groupby("a")["b"]:
+        own = found[places.get_loc(a)]
+        ids = partners.to_numpy()
+        for start in range(0, len(ids), 2_000):
+            others = [found[place] for place in places.get_indexer(ids[start:start + 2_000])]
+            sizes, every = np.array(list(map(len, others))), np.concatenate(others)
+            same = own[np.minimum(np.searchsorted(own, every), len(own) - 1)] == every
+            both = np.add.reduceat(same, np.cumsum(sizes) - sizes, dtype=np.int64)
+            linked.append(pd.DataFrame({"a": a, "b": ids[start:start + 2_000][100 * both >= LINK_PERCENT * (len(own) + sizes - both)]}))
+    return pd.concat(linked) if linked else pairs[["a", "b"]]
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are alike enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("found").alias("found_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("found").alias("found_b"))
-    both = F.size(F.array_intersect("found_a", "found_b"))
-    return pairs.join(left, "a").join(right, "b").where(
-        100 * both >= LINK_PERCENT * (F.size("found_a") + F.size("found_b") - both)).select("a", "b")
+    """The pairs ``(a, b)`` whose full shingle sets are alike enough.
+
+    Texts are dealt into buckets and pairs into cells of two buckets. A set is sent once to each cell
+    that needs it, however many partners it has there.
+    """
+    pairs = cut_lineage(pairs)
+    texts = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().count()
+    bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(texts // BUCKET_TEXTS + 1))
+    cells = pairs.withColumn("cell", F.xxhash64(bucket("a"), bucket("b")))
+    members = cells.select(F.col("cell").alias("in_cell"), F.explode(F.array("a", "b")).alias("id")).distinct().join(sets, "id")
+    return cells.groupBy("cell").cogroup(members.groupBy("in_cell")).applyInPandas(_alike, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from dinerlake.llm import near_duplicates
 from dinerlake.llm.near_duplicates import near_duplicate_groups
 from dinerlake.llm.vector_duplicates import linked, near_duplicate_vectors
 from dinerlake.llm.words import shingles
@@ -44,6 +45,22 @@ def test_text_groups_equal_all_pairs(spark):
         i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+def test_large_group_of_edited_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_TEXTS", 100)
+    rng = random.Random(8)
+    text = [f"w{n}" for n in range(180)]
+    rows = []
+    for n in range(500):
+        copy = list(text)
+        for _ in range(rng.randint(1, 7)):
+            copy[rng.randrange(len(copy))] = f"new{rng.randrange(1000)}"
+        rows.append((n, " ".join(copy)))
+    sets = {i: set(shingles(t).tolist()) for i, t in rows}
+    want = _components(sets, [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])])
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_text_groups_of_nothing(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -27,15 +27,17 @@ def test_mix_meets_its_targets(spark):
     assert targets[sizes["a"]] == 2 * sizes["a"]
 
 
-def test_mixed_rows_hold_the_words_taken(spark):
+def test_mixed_texts_are_whole(spark):
     rows = [(n, "a  b\tc d e", ["x", "y"][n % 2], 10) for n in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
     taken = {r.doc_id: r.taken for r in mix_documents(docs).collect()}
-    words = Counter()
+    copies = Counter()
     for r in mixed_corpus(docs).collect():
-        words[r.doc_id] += len(r.text.split())
-        assert r.n_chars == len(r.text) and "a  b\tc d e".startswith(r.text)
-    assert words == Counter({i: n for i, n in taken.items() if n})
+        copies[r.doc_id] += 1
+        assert (r.n_chars, r.text) == (10, "a  b\tc d e")
+    assert sorted(mixed_corpus(docs).collect()) == sorted(mixed_corpus(docs.repartition(3)).collect())
+    # A document taken in part comes once more or not.
+    assert all(n // 5 <= copies[i] <= -(-n // 5) for i, n in taken.items())
     assert mix_documents(docs.limit(0)).collect() == []
 
 
