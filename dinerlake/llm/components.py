@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinerlake.session import cut_lineage
 
+# Links that one task joins up; it takes seconds and some 100 MB, where the steps for more links take dozens of shuffles.
+FEW_LINKS = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component_id)`` for every id in ``links(a, b)``: the smallest id it reaches.
@@ -16,13 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     component shrinks to a star around its smallest id in a logarithmic number of
     steps. The smallest neighbour is a ``min`` aggregate joined back, never a list
     of neighbours, so a node with very many links is no single task's work. Each
-    step is stored in the checkpoint folder. Null ends and self-links are ignored;
-    an empty table gives an empty result.
+    step is stored in the checkpoint folder. Once there are at most ``FEW_LINKS``, one task does the
+    rest. Null ends and self-links are ignored; an empty table gives an empty result.
     """
     edges = cut_lineage(links.select("a", "b").where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = _summary(edges)
-    while state[0]:
+    while state[0] > FEW_LINKS:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # Larger neighbours go to the smallest node known.
         large = _to_smallest(both, "b > a")
@@ -31,6 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, state = state, _summary(edges)
         if state == before:
             break
+    else:
+        return edges.coalesce(1).mapInPandas(_joined, "id long, component_id long")
     roots = edges.select(F.col("b").alias("id")).distinct().withColumn("component_id", F.col("id"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(roots)
 
@@ -47,3 +56,19 @@ def _to_smallest(pairs: DataFrame, which: str, include_self: bool = False) -> Da
 def _summary(edges: DataFrame) -> tuple:
     """Row count and an order-free checksum: equal for equal edge tables."""
     return tuple(edges.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0))).first())
+
+
+def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The smallest id that each id of some links reaches."""
+    links = np.concatenate([np.empty((0, 2), np.int64), *[batch.to_numpy(np.int64) for batch in batches]])
+    ids, ends = np.unique(links, return_inverse=True)
+    ends, least = ends.reshape(-1, 2), np.arange(len(ids))
+    while True:
+        # Both ends' smallest known ids point to the smaller one; then all pointers are followed to their end.
+        a, b = least[ends[:, 0]], least[ends[:, 1]]
+        if (a == b).all():
+            break
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (least[least] != least).any():
+            least = least[least]
+    yield pd.DataFrame({"id": ids, "component_id": ids[least]})

@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
-from dinerlake.llm import near_duplicates
+from dinerlake.llm import components, near_duplicates
 from dinerlake.llm.near_duplicates import near_duplicate_groups
 from dinerlake.llm.vector_duplicates import linked, near_duplicate_vectors
 from dinerlake.llm.words import shingles
@@ -22,6 +23,16 @@ def _components(ids, links):
     return least
 
 
+@pytest.mark.parametrize("few", [0, 30, 10_000])
+def test_components(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW_LINKS", few)
+    rng = random.Random(few)
+    links = [(n, n + 1) for n in range(200, 230)] + [(rng.randrange(150), rng.randrange(150)) for _ in range(90)] + [(7, 7), (5, None)]
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    real = [(a, b) for a, b in links if b is not None and a != b]
+    assert sorted(map(tuple, got)) == sorted(_components({i for link in real for i in link}, real).items())
+
+
 def test_text_groups_equal_all_pairs(spark):
     rng = random.Random(3)
     words = [f"w{n}" for n in range(400)]
