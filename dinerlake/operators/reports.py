@@ -54,6 +54,27 @@ def paid_sales(orders: DataFrame, grain: str) -> DataFrame:
     )
 
 
+def refreshed_days(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Stored daily sales brought up to date: ``period`` with the old and new ``order_count`` and ``total_sales``.
+
+    ``before`` and ``after`` are the orders that changed, as they were and are. Their sales are
+    taken from and added to their days; no other order is read. Days without paid orders on one side have 0 there.
+    """
+    sides = [paid_sales(side, "daily").select("period", (F.col("order_count") * sign).alias("_n"), (F.col("total_sales") * sign).alias("_sum"))
+             for side, sign in ((before, -1), (after, 1))]
+    moved = sides[0].unionByName(sides[1]).groupBy("period").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    number, money = F.coalesce("order_count", F.lit(0).cast("long")), F.coalesce("total_sales", F.lit(0)).cast("decimal(20,2)")
+    return stored.join(moved, "period", "full").select(
+        "period", number.alias("old_order_count"), (number + F.coalesce("_n", F.lit(0))).alias("new_order_count"),
+        money.alias("old_total_sales"), (money + F.coalesce("_sum", F.lit(0))).cast("decimal(20,2)").alias("new_total_sales"))
+
+
+def merged_sales(days: DataFrame, grain: str) -> DataFrame:
+    """Weekly or monthly sales from those of the days."""
+    return days.groupBy(_GRAINS[grain](F.col("period")).alias("period")).agg(
+        F.sum("order_count").alias("order_count"), _money_sum("total_sales").cast("decimal(20,2)").alias("total_sales"))
+
+
 def sales(orders: DataFrame, grain: str, limit: int | None = 30) -> DataFrame:
     """The ``limit`` latest sales buckets, newest first (all of them for ``None``)."""
     rows = paid_sales(orders, grain).orderBy(F.desc("period"))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dinerlake.operators import history, intake, replay
+from dinerlake.operators import history, intake, replay, reports
 from dinerlake.plans.quality_jobs import PARSED_REQUESTS_SQL
 from dinerlake.session import cut_lineage, resolve_as_of
 from dinerlake.sources.requests import parse_order_requests
@@ -69,6 +69,35 @@ def write_order_log_applied(spark: SparkSession, root: str, out_root: str, seqs:
     result.release()
 
 
+def cash_vs_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose counted sales are not the cash taken, after the log was applied to the current tables."""
+    result = order_log_applied(spark, root)
+    return stored(history.cash_against_sales(result), result)
+
+
+def _refreshed_sales(spark: SparkSession, root: str, known: DataFrame | None = None) -> DataFrame:
+    given, result = Snapshot(spark, root).dining_orders, order_log_applied(spark, root)
+    changed = result.steps.select(F.col("order_id").alias("id")).distinct()
+    known = reports.paid_sales(given, "daily") if known is None else known
+    return stored(reports.refreshed_days(known, given.join(changed, "id", "left_semi"), result.orders.join(changed, "id", "left_semi")), result)
+
+
+def refresh_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose paid-order count or sales the command log changed, with the old and new figures."""
+    return _refreshed_sales(spark, root).where("old_order_count <> new_order_count or old_total_sales <> new_total_sales")
+
+
+def write_refreshed_sales(spark: SparkSession, root: str, out_root: str, known: str | None = None) -> None:
+    """Write daily sales brought up to date with the log, and the weeks and months they add up to, into a new folder.
+
+    ``known`` names the daily sales that an earlier run wrote; without it they are worked out from the current orders.
+    """
+    fresh = _refreshed_sales(spark, root, spark.read.parquet(known) if known else None)
+    days = fresh.where("new_order_count > 0").select("period", F.col("new_order_count").alias("order_count"), F.col("new_total_sales").alias("total_sales"))
+    for grain, rows in (("daily", days), ("weekly", reports.merged_sales(days, "weekly")), ("monthly", reports.merged_sales(days, "monthly"))):
+        rows.write.mode("errorifexists").parquet(f"{out_root}/{grain}")
+
+
 def order_intake_result(spark: SparkSession, root: str, handled: DataFrame | None = None) -> intake.IntakeResult:
     s = Snapshot(spark, root)
     return intake.order_intake(parse_order_requests(s.raw_requests), s.dining_orders, s.order_items, s.waiters,

@@ -3,7 +3,7 @@
 import json
 import os
 
-from dinerlake.__main__ import jobs, main
+from dinerlake.__main__ import jobs, main, writers
 from tests.conftest import data_dir
 
 
@@ -21,3 +21,10 @@ def test_run_writes_json(spark, scratch_dir):
     rows = [json.loads(line) for f in os.listdir(out) if f.endswith(".json")
             for line in open(os.path.join(out, f))]
     assert 0 < len(rows) <= 15 and set(rows[0]) == {"item_name", "order_count", "total_quantity", "total_revenue"}
+
+
+def test_start_writes_tables(spark, scratch_dir):
+    assert {"write_replay", "run_live_kitchen_board", "run_order_stream"} <= set(writers())
+    out = os.path.join(scratch_dir, "intake")
+    assert main(["start", "write_order_intake", "--root", data_dir("odd"), "--out", out]) == 0
+    assert {"dining_orders.parquet", "rejects.parquet"} <= set(os.listdir(out))

@@ -13,7 +13,9 @@ from dinerlake import schemas
 from dinerlake.operators.changes import create_orders
 from dinerlake.operators.history import change_documents
 from dinerlake.operators.replay import ReplayState, replay_order_commands
+from dinerlake.operators.reports import paid_sales
 from dinerlake.plans import stream_jobs
+from dinerlake.sources.tables import Snapshot
 from tests import sequential
 from tests.compare import norm
 from tests.conftest import data_dir
@@ -181,6 +183,14 @@ def test_log_applied_to_current_tables(spark, scale, scratch_dir):
     assert _spark_rows(result.items, ITEM_COLS) == _rows(want["items"], ITEM_COLS)
     assert _spark_rows(result.cancellations, CANCEL_COLS) == _rows(want["cancellations"], CANCEL_COLS)
     assert sorted((r.seq, r.error) for r in result.rejects.collect()) == sorted(want["rejects"].items())
+    # Cash is what an order came to when it was last paid, sales what it counts for in the end.
+    cash = {o["id"]: o["total_amount"] for o in dicts["dining_orders"] if o["status"] == "paid" or o["paid_at"]}
+    cash |= {order_id: order["total_amount"] for _, (kind, order_id, order, _) in sorted(want["documents"].items()) if kind == "order_paid"}
+    final = {o["id"]: o for o in want["orders"]}
+    sales = {i: o["total_amount"] for i, o in final.items() if o["status"] == "paid"}
+    differ = {i: (cash.get(i) or 0, sales.get(i) or 0, i not in final, final[i]["status"] if i in final else None)
+              for i in cash.keys() | sales.keys() if (cash.get(i) or 0) != (sales.get(i) or 0)}
+    assert {r.order_id: (r.cash, r.sales, r.deleted, r.status) for r in stream_jobs.cash_vs_sales(spark, root).collect()} == differ
 
 
 def test_given_line_without_an_order_is_cancelled(spark):
@@ -189,3 +199,16 @@ def test_given_line_without_an_order_is_cancelled(spark):
     state.items = spark.createDataFrame([line], schemas.ORDER_ITEMS)
     result = replay_order_commands(spark.createDataFrame([_cmd(1, "cancel_item", 5, item_id=7)], schemas.ORDER_COMMANDS), state)
     assert [(r.id, r.status) for r in result.items.collect()] == [(7, "cancelled")]
+
+
+def test_refreshed_sales_equal_a_full_run(spark, scratch_dir):
+    root = data_dir("odd")
+    given, result = Snapshot(spark, root).dining_orders, stream_jobs.order_log_applied(spark, root)
+    old, new = ({r.period: (r.order_count, r.total_sales) for r in paid_sales(orders, "daily").collect()} for orders in (given, result.orders))
+    none = (0, Decimal(0))
+    want = {day: (*old.get(day, none), *new.get(day, none)) for day in old.keys() | new.keys() if old.get(day) != new.get(day)}
+    got = {r.period: (r.old_order_count, r.old_total_sales, r.new_order_count, r.new_total_sales) for r in stream_jobs.refresh_daily_sales(spark, root).collect()}
+    assert got == want and want
+    stream_jobs.write_refreshed_sales(spark, root, f"{scratch_dir}/sales")
+    for grain in ("daily", "weekly", "monthly"):
+        assert sorted(spark.read.parquet(f"{scratch_dir}/sales/{grain}").collect()) == sorted(paid_sales(result.orders, grain).collect())
