@@ -98,6 +98,34 @@ def write_refreshed_sales(spark: SparkSession, root: str, out_root: str, known:
         rows.write.mode("errorifexists").parquet(f"{out_root}/{grain}")
 
 
+def raw_requests_result(spark: SparkSession, root: str, earlier: str | None = None) -> intake.RequestsApplied:
+    """The requests of a snapshot applied to its tables, or to those that an ``earlier`` run wrote and to requests new since."""
+    s, tables = Snapshot(spark, root), Snapshot(spark, earlier or root)
+    state = replay.ReplayState(tables.dining_orders, tables.order_items, tables.cancellations,
+                               tables.dining_orders.select(F.col("id").alias("order_id")))
+    handled = spark.read.parquet(f"{earlier}/handled_requests.parquet") if earlier else None
+    return intake.apply_requests(parse_order_requests(s.raw_requests), state, s.waiters, tables.daily_sessions, handled)
+
+
+def apply_raw_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every request the order system received with its outcome and the order's total right after it."""
+    result = raw_requests_result(spark, root)
+    return stored(result.report, result.replay)
+
+
+def write_requests_applied(spark: SparkSession, root: str, out_root: str, earlier: str | None = None) -> None:
+    """Write the tables after all requests, the refused ones with their bodies, and which were handled, into a new folder.
+
+    ``earlier`` names the folder of the run before: its tables are carried on, and requests that it handled are not applied again.
+    """
+    result = raw_requests_result(spark, root, earlier)
+    refused = result.report.where("error is not null").join(Snapshot(spark, root).raw_requests.select("seq", "received_at", "method", "path", "body"), "seq")
+    for name, df in (("dining_orders", result.orders), ("order_items", result.items), ("cancellations", result.cancellations),
+                     ("daily_sessions", result.sessions), ("rejects", refused), ("handled_requests", result.ledger)):
+        df.write.mode("errorifexists").parquet(f"{out_root}/{name}.parquet")
+    result.replay.release()
+
+
 def order_intake_result(spark: SparkSession, root: str, handled: DataFrame | None = None) -> intake.IntakeResult:
     s = Snapshot(spark, root)
     return intake.order_intake(parse_order_requests(s.raw_requests), s.dining_orders, s.order_items, s.waiters,
