@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinerlake.operators.shaping import broadcast_if_small
 from dinerlake.session import cut_lineage
 
 # Families by language code. A language that is missing here is a family of its own.
@@ -58,7 +59,8 @@ def _separator(sample: DataFrame, label) -> tuple[np.ndarray, float]:
 
 def train(texts: DataFrame) -> dict:
     """SVMs for ``texts(doc_id, text, lang)``: one for each family against the others, one for each two languages in a family."""
-    counts = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
+    # One row per language goes to the texts, which stay where they are.
+    counts = broadcast_if_small(texts.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
     chosen = texts.join(counts, "lang").where(draw * F.col("texts") < TEXTS_PER_LANGUAGE).select("text", "lang")
     sample = cut_lineage(chosen.mapInPandas(_featured, "lang string, found array<double>"))
