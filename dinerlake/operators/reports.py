@@ -237,15 +237,21 @@ def recent_outcomes(orders: DataFrame, as_of: dt.datetime, period: str = "15days
     return latest.select("date", "completed_orders", "cancelled_orders", position.alias("position"))
 
 
+# Order lines whose copies and sums one task looks for; it takes some 230 MB.
+LINES_PER_PARTITION = 250_000
+
+
 def live_bills(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Amount due per order from its active lines; 0.00 when it has none.
 
     Lines are repartitioned by order once; deduplication and the per-order sum
-    both reuse that partitioning.
+    both reuse that partitioning. Both hold a partition's keys in memory, so the number of
+    partitions follows the lines; left open, small partitions would be merged by their compressed size.
     """
     active = items.where(F.col("status") == "active").select("id", "order_id", "quantity", "price")
+    partitions = max(items.sparkSession.sparkContext.defaultParallelism, -(-items.count() // LINES_PER_PARTITION))
     per_order = (
-        distinct_lines(active.repartition("order_id"))
+        distinct_lines(active.repartition(partitions, "order_id"))
         .groupBy("order_id")
         .agg(F.sum(F.col("price") * F.col("quantity")).alias("bill"))
     )

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from dinerlake.operators import reports
 from dinerlake.plans import change_jobs, document_jobs, menu_jobs, quality_jobs, report_jobs
 from dinerlake.session import DEFAULT_AS_OF
 from tests.conftest import data_dir
@@ -50,3 +51,9 @@ def test_lines_are_nested_on_the_join_partitioning(spark):
     join = next(i for i, line in enumerate(tree) if i > first_agg and "SortMergeJoin" in line)
     # The grouping by order reuses the join's partitioning: no exchange in between.
     assert not any("Exchange" in line for line in tree[first_agg:join])
+
+
+def test_bills_get_more_partitions_with_more_lines(spark, monkeypatch):
+    lines = spark.read.parquet(data_dir("sf0.001") + "/order_items.parquet").count()
+    monkeypatch.setattr(reports, "LINES_PER_PARTITION", 100)
+    assert f"{-(-lines // 100)}), REPARTITION_BY_NUM" in plan_text(report_jobs.live_bills(spark, data_dir("sf0.001")))
