@@ -44,7 +44,7 @@ from dinerlake.operators.documents import nested_lines, with_fallback_names
 from dinerlake.operators.history import order_versions
 from dinerlake.operators.replay import ReplayResult, ReplayState, replay_order_commands
 from dinerlake.operators.shaping import BROADCAST_ROW_LIMIT, broadcast_if_small
-from dinerlake.session import checkpoint_dir, cut_lineage, reuse
+from dinerlake.session import checkpoint_dir, cut_lineage
 
 BOARD_DAYS = 180
 BOARD_REFRESH = "5 seconds"
@@ -197,9 +197,8 @@ class OrderStream:
             n = commands.count()
             late = n > 0 and commands.agg(F.min("seq")).first()[0] < self.last_seq
         if n:
-            outcome, release = self._decide_again(commands, earlier.drop("batch_id"), batch_id) if late else self._decide(commands, n)
+            outcome = self._decide_again(commands, earlier.drop("batch_id"), batch_id) if late else self._decide(commands, n)
             write(outcome, published("outcome"))
-            release()
             self._keep(self.spark.read.schema(live.OUTCOME).parquet(published("outcome")), batch_id, n <= self.few and not late)
         self.last_seq = max((s for s in (self.last_seq, last) if s is not None), default=None)
         # Written last: a batch with a manifest has written everything.
@@ -208,21 +207,20 @@ class OrderStream:
               f"{self.out_root}/manifest/{batch_id}")
         self.last_batch = batch_id
 
-    def _decide(self, commands: DataFrame, n: int) -> tuple[DataFrame, Callable[[], None]]:
-        """Outcome of commands that come after all others, and what to call once it is written."""
+    def _decide(self, commands: DataFrame, n: int) -> DataFrame:
+        """Outcome of commands that come after all others."""
         places = commands.where("op in ('create', 'cancel_item')").select(F.explode(F.filter(_nodes(), lambda node: ~node.startswith("order "))).alias("key"))
         held = self.state.lookup("places", places.distinct()).select("order_id")
-        ids = reuse(commands.where("order_id is not null").select("order_id").unionByName(held).distinct())
+        ids = cut_lineage(commands.where("order_id is not null").select("order_id").unionByName(held).distinct())
         kept = self.state.lookup("orders", ids)
         if n <= self.few:
-            return live.apply_commands(commands, kept), ids.unpersist
+            return live.apply_commands(commands, kept)
         kept = cut_lineage(kept)
-        ids.unpersist()
         result = replay_order_commands(commands, _as_tables(kept))
         changed = result.steps.select("order_id").distinct()
-        return _replayed(result, changed, kept), result.release
+        return _replayed(result, changed, kept)
 
-    def _decide_again(self, commands: DataFrame, earlier: DataFrame, batch_id: int) -> tuple[DataFrame, Callable[[], None]]:
+    def _decide_again(self, commands: DataFrame, earlier: DataFrame, batch_id: int) -> DataFrame:
         """Outcome of all that hangs together with commands of which some come before others already decided."""
         connected = cut_lineage(connected_commands(earlier.unionByName(commands), commands))
         ids = connected.where("order_id is not null").select("order_id").distinct()
@@ -233,7 +231,7 @@ class OrderStream:
         told = changes(self.spark, self.out_root, batch_id).select(F.col("seq").alias("_seq"), F.struct("error", "type", "changed_id", "document").alias("_told"))
         news = outcome.join(told, F.col("change.seq") == F.col("_seq"), "left").where(
             "_told is null or not (_told <=> struct(change.error, change.type, change.changed_id, change.document))")
-        return news.select("change", "kept", "before"), result.release
+        return news.select("change", "kept", "before")
 
     def _keep(self, outcome: DataFrame, batch_id: int, few: bool) -> None:
         kept = outcome.where("kept is not null").select("kept.*")

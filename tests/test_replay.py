@@ -212,3 +212,10 @@ def test_refreshed_sales_equal_a_full_run(spark, scratch_dir):
     stream_jobs.write_refreshed_sales(spark, root, f"{scratch_dir}/sales")
     for grain in ("daily", "weekly", "monthly"):
         assert sorted(spark.read.parquet(f"{scratch_dir}/sales/{grain}").collect()) == sorted(paid_sales(result.orders, grain).collect())
+
+
+def test_replay_outputs_read_no_cached_tables(spark):
+    """A cached table keeps a task, which reports to the driver, for each shuffle partition."""
+    result = replay_order_commands(Snapshot(spark, data_dir("sf0.001")).order_commands)
+    for rows in (result.orders, result.items, result.cancellations, result.decisions):
+        assert "InMemoryTableScan" not in rows._jdf.queryExecution().executedPlan().toString()
