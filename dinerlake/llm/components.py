@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             break
     else:
-        return edges.coalesce(1).mapInPandas(_joined, "id long, component_id long")
+        return edges.coalesce(1).mapInPandas(joined, "id long, component_id long")
     roots = edges.select(F.col("b").alias("id")).distinct().withColumn("component_id", F.col("id"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(roots)
 
@@ -58,7 +58,7 @@ def _summary(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0))).first())
 
 
-def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The smallest id that each id of some links reaches."""
     links = np.concatenate([np.empty((0, 2), np.int64), *[batch.to_numpy(np.int64) for batch in batches]])
     ids, ends = np.unique(links, return_inverse=True)

@@ -2,46 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinerlake.llm.components import connected_components
+from dinerlake.llm.components import connected_components, joined
 from dinerlake.session import cut_lineage
 
 LINK_COSINE = 0.9
 # Vectors in a tile: a pair of tiles is one task's unit of work, so this bounds its memory.
 TILE_ROWS = 4096
+# Tiles that meet in one task are read in two parts of about so many bytes.
+PART_BYTES = 64 << 20
+# Rows of links that a task gathers before it merges those of the same vector.
+GATHERED_LINKS = 1_000_000
 # Rounding slack of the float32 bound arithmetic, far above its real error for vectors of length one.
 _SLACK = 1e-5
 
-_TILE = "tile long, ids binary, units binary, size long"
+_TILE = "tile long, ids binary, vectors binary, size long"
 _LINKED = "id long, n_links long, other long"
 
 
-def _usable(vector) -> np.ndarray | None:
-    """The vector at length one in double precision, or None if it has no direction."""
-    if vector is None:
-        return None
-    vector = np.asarray(vector, dtype=np.float64)
-    if not len(vector) or not np.isfinite(vector).all() or not vector.any():
-        return None
-    vector = vector / np.abs(vector).max()  # keeps the squares of extreme components finite
-    return vector / np.sqrt(vector @ vector)
+def _usable(vector: np.ndarray) -> bool:
+    """Whether the vector has a direction."""
+    return bool(len(vector) and np.isfinite(vector).all() and vector.any())
 
 
-def _pack(tile: pd.DataFrame) -> pd.DataFrame:
-    """All usable vectors of a tile as packed arrays, one row per vector length."""
-    found = [(i, u) for i, u in zip(tile["id"], map(_usable, tile["vector"])) if u is not None]
-    rows = []
-    for size in sorted({len(u) for _, u in found}):
-        same = [(i, u) for i, u in found if len(u) == size]
-        rows.append((tile["tile"].iloc[0], np.array([i for i, _ in same], np.int64).tobytes(),
-                     np.array([u for _, u in same]).tobytes(), size))
-    return pd.DataFrame(rows, columns=["tile", "ids", "units", "size"])
+def _packer(kind: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """All usable vectors of a tile as packed arrays of the numpy type ``kind``, one row per vector length."""
+    def pack(tile: pd.DataFrame) -> pd.DataFrame:
+        found = [(i, v) for i, v in zip(tile["id"], (np.asarray(v, kind) for v in tile["vector"])) if _usable(v)]
+        rows = []
+        for size in sorted({len(v) for _, v in found}):
+            same = [(i, v) for i, v in found if len(v) == size]
+            rows.append((tile["tile"].iloc[0], np.array([i for i, _ in same], np.int64).tobytes(),
+                         np.array([v for _, v in same]).tobytes(), size))
+        return pd.DataFrame(rows, columns=["tile", "ids", "vectors", "size"])
+    return pack
+
+
+def _units(vectors: bytes, kind: str, size: int) -> np.ndarray:
+    """Packed vectors at length one in double precision."""
+    found = np.frombuffer(vectors, kind).reshape(-1, size).astype(np.float64)
+    found /= np.abs(found).max(axis=1)[:, None]  # keeps the squares of extreme components finite
+    return found / np.sqrt(np.einsum("ij,ij->i", found, found))[:, None]
 
 
 def quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,24 +106,36 @@ def _spanning(links: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[
     return low_a, low_b
 
 
-def _compare(pair: pd.DataFrame) -> pd.DataFrame:
-    """Links between the vectors of two tiles (or within one), as counts and one link each."""
-    out = []
-    for _, same in pair.groupby("size"):
-        tiles = [(np.frombuffer(t.ids, np.int64), np.frombuffer(t.units).reshape(-1, t.size_))
-                 for t in same.rename(columns={"size": "size_"}).sort_values("tile").itertuples()]
-        within = pair["one"].iloc[0] == pair["two"].iloc[0]
-        if len(tiles) < 2 and not within:
-            continue
-        (ids_a, a), (ids_b, b) = tiles[0], tiles[-1]
-        links = linked(a, b, LINK_COSINE)
-        if within:
-            np.fill_diagonal(links, False)
-        low_a, low_b = _spanning(links, ids_a, ids_b)
-        for ids, counts, low in [(ids_a, links.sum(axis=1), low_a)] + [(ids_b, links.sum(axis=0), low_b)] * (not within):
-            some = counts > 0
-            out.append(pd.DataFrame({"id": ids[some], "n_links": counts[some], "other": low[some]}))
-    return pd.concat(out) if out else pd.DataFrame({"id": [], "n_links": [], "other": []}, dtype="int64")
+def _merged(found: list[pd.DataFrame]) -> pd.DataFrame:
+    """Links in one row per vector: their number, and the smallest id that it reaches over them."""
+    rows = pd.concat(found)
+    reached = pd.concat(joined([rows[["id", "other"]]])).set_index("id")["component_id"]
+    counts = rows.groupby("id", as_index=False)["n_links"].sum()
+    return counts.assign(other=reached.loc[counts["id"]].to_numpy())
+
+
+def _comparer(kind: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Links between the vectors of two tiles (or within one), as counts and one link for each vector of a task."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, n = [], 0
+        for pair in chain.from_iterable(batch.itertuples() for batch in batches):
+            within = pair.tile == pair.tile_b
+            ids_a, ids_b = np.frombuffer(pair.ids, np.int64), np.frombuffer(pair.ids_b, np.int64)
+            links = linked(_units(pair.vectors, kind, pair.size), _units(pair.vectors_b, kind, pair.size), LINK_COSINE)
+            if within:
+                np.fill_diagonal(links, False)
+            if not links.any():
+                continue
+            low_a, low_b = _spanning(links, ids_a, ids_b)
+            for ids, counts, low in [(ids_a, links.sum(axis=1), low_a)] + [(ids_b, links.sum(axis=0), low_b)] * (not within):
+                some = counts > 0
+                found.append(pd.DataFrame({"id": ids[some], "n_links": counts[some], "other": low[some]}))
+                n += len(found[-1])
+            if n > GATHERED_LINKS:
+                found, n = [_merged(found)], 0
+        if found:
+            yield _merged(found)
+    return compare
 
 
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
@@ -128,18 +149,26 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     equals) and come out as often as they came in. Other columns are ignored.
 
     Vectors are dealt into tiles of bounded size and every two tiles are compared
-    once, as a matrix product. A tile pair returns at most one row per vector,
-    however many links it finds, so a large group of alike vectors stays linear.
+    once, as a matrix product. The tiles are stored once, and each task reads two parts of them from there, so
+    the disk space grows with the vectors and not with the pairs of tiles. A task returns at most one row per
+    vector, however many links it finds.
     """
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.col("embedding").cast("array<double>").alias("vector"))
-    n_tiles = max(1, -(-rows.count() // TILE_ROWS))
-    dealt = rows.where("vector is not null").groupBy(F.col("vec_id").alias("id")).agg(
-        F.min("vector").alias("vector")).withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(n_tiles)))
-    tiles = cut_lineage(dealt.groupBy("tile").applyInPandas(_pack, _TILE))
-    pairs = tiles.withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))).select(
-        F.least("tile", "with").alias("one"), F.greatest("tile", "with").alias("two"), *tiles.columns)
-    found = cut_lineage(pairs.groupBy("one", "two").applyInPandas(_compare, _LINKED))
+                          F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector"))
+    kind = "f4" if single else "f8"
+    count, longest = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    n_tiles = max(1, -(-count // TILE_ROWS))
+    # Every two parts are a task: enough of them to keep all cores busy, and each small enough to be held.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = max(min(n_tiles, math.ceil(2 * math.sqrt(cores))), -(-count * max(longest, 1) * np.dtype(kind).itemsize // PART_BYTES))
+    # Rows of one vector share their tile, so that one shuffle serves both groupings.
+    dealt = rows.where("vector is not null").select(F.col("vec_id").alias("id"), "vector", F.pmod(F.xxhash64("vec_id"), F.lit(n_tiles)).alias("tile"))
+    alone = dealt.repartition(parts, "tile").groupBy("tile", "id").agg(F.min("vector").alias("vector"))
+    tiles = cut_lineage(alone.groupBy("tile").applyInPandas(_packer(kind), _TILE)).coalesce(parts)
+    others = tiles.select(*[F.col(c).alias(f"{c}_b") for c in tiles.columns])
+    pairs = tiles.hint("shuffle_replicate_nl").join(others, F.expr("size = size_b and tile <= tile_b"))
+    found = cut_lineage(pairs.mapInPandas(_comparer(kind), _LINKED))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     told = counts.join(groups, "id", "left").withColumnRenamed("id", "vec_id")

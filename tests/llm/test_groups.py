@@ -7,6 +7,7 @@ import pytest
 
 from dinerlake.llm import components, near_duplicates
 from dinerlake.llm.near_duplicates import near_duplicate_groups
+from dinerlake.llm import vector_duplicates
 from dinerlake.llm.vector_duplicates import linked, near_duplicate_vectors
 from dinerlake.llm.words import shingles
 
@@ -95,3 +96,14 @@ def test_bounds_settle_pairs_like_full_precision():
     units = rng.normal(size=(300, 24)) + 2
     units /= np.linalg.norm(units, axis=1)[:, None]
     assert (linked(units, units, 0.9) == (units @ units.T >= 0.9)).all()
+
+
+def test_vector_tiles_meet_without_a_shuffle(spark, monkeypatch):
+    stored, plans = vector_duplicates.cut_lineage, []
+    monkeypatch.setattr(vector_duplicates, "TILE_ROWS", 10)
+    monkeypatch.setattr(vector_duplicates, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    rng = np.random.default_rng(7)
+    rows = [(n, (1 + 0.1 * rng.normal(size=8)).tolist()) for n in range(60)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(59, 0)}
+    assert "CartesianProduct" in plans[1] and "Exchange" not in plans[1]
