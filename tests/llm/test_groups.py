@@ -5,9 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from dinerlake.llm import components, near_duplicates
+from dinerlake.llm import components, near_duplicates, vector_duplicates
 from dinerlake.llm.near_duplicates import near_duplicate_groups
-from dinerlake.llm import vector_duplicates
 from dinerlake.llm.vector_duplicates import linked, near_duplicate_vectors
 from dinerlake.llm.words import shingles
 
