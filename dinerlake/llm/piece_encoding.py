@@ -5,9 +5,8 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Callable, Iterator
-from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -17,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-# Words remembered per worker process, the longest that are scored in bulk, and the characters of text taken at once.
-CACHED_WORDS = 800_000
-BULK_LENGTH = 40
+# Words remembered per worker process, and the characters of text taken at once.
+CACHED_WORDS = 1_500_000
 BULK_CHARS = 2_000_000
 
 # A word with the blanks before it, a line end, or other blanks. No piece reaches across such a boundary.
@@ -40,57 +38,6 @@ class Segmentation(NamedTuple):
     ids: tuple[int, ...]
 
 
-class Scored(NamedTuple):
-    """The best segmentation of a chunk and how much worse the second best is."""
-
-    ids: tuple[int, ...]
-    score: float
-    gap: float
-
-
-class PieceTable:
-    """Finds many substrings among the pieces at once, by rolling hashes."""
-
-    FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-    def __init__(self, known: dict[str, tuple[int, float]]):
-        hashes = [reduce(lambda h, c: (h * int(self.FACTOR) + ord(c) + 1) % 2**64, text, 0) for text in known]
-        keys = np.array(hashes, np.uint64)
-        # Pieces that share their slot with another one go on to the next, smaller table.
-        self.tables, left = [], np.arange(len(keys))
-        while len(left):
-            bits = np.uint64(64 - 5 - len(left).bit_length())
-            slots = self._slots(keys[left], bits, len(self.tables))
-            slot_keys, places = np.zeros(1 << (64 - int(bits)), np.uint64), np.zeros(1 << (64 - int(bits)), np.int32)
-            slot_keys[slots], places[slots] = keys[left], left
-            lost = places[slots] != left
-            shared = np.zeros(len(places), bool)
-            shared[slots[lost]] = True
-            self.tables.append((bits, slot_keys, places, shared))
-            left = left[lost]
-        values = list(known.values())
-        self.ids = np.array([i for i, _ in values] + [0], np.int32)
-        self.scores = np.array([score for _, score in values] + [-np.inf])
-
-    def _slots(self, hashes: np.ndarray, bits: np.uint64, level: int) -> np.ndarray:
-        return ((hashes ^ (hashes >> np.uint64(29 + level))) * self.FACTOR) >> bits
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Places in ``ids`` and ``scores``; the last one, with score minus infinity, for strangers."""
-        found = np.full(len(hashes), len(self.ids) - 1, np.int32)
-        open_rows = slice(None)
-        for level, (bits, keys, places, shared) in enumerate(self.tables):
-            slots = self._slots(hashes[open_rows], bits, level)
-            same = keys[slots] == hashes[open_rows]
-            found[open_rows] = np.where(same, places[slots], found[open_rows])
-            # Only hashes whose slot several pieces wanted can be in the next table.
-            further = np.nonzero(shared[slots] & ~same)[0]
-            open_rows = further if level == 0 else open_rows[further]
-            if not len(further):
-                break
-        return found
-
-
 def load_vocabulary(model_path: str) -> Vocabulary:
     """Read a SentencePiece model file that has byte pieces.
 
@@ -114,15 +61,49 @@ def load_vocabulary(model_path: str) -> Vocabulary:
     return Vocabulary(tuple(pieces), known, tuple(single_bytes), max(map(len, known)))
 
 
+class _Remembered(dict):
+    """Places of chunks in arrays of their best segmentations; a new chunk is searched when it is first asked for."""
+
+    def __init__(self, encoder: Encoder):
+        self._encoder = encoder
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        # Ids of all chunks in a row and where those of each chunk end; scores, and how much worse the second best is.
+        self._ids, self._ends, self._scores, self._gaps = array("i"), array("q", [0]), array("d"), array("d")
+
+    def __missing__(self, chunk: str) -> int:
+        best, *others = self._encoder.segment(chunk, 2)
+        self._ids.extend(best.ids)
+        self._ends.append(len(self._ids))
+        self._scores.append(best.score)
+        self._gaps.append(best.score - others[0].score if others else math.inf)
+        place = self[chunk] = len(self)
+        return place
+
+    def look_up(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all ``chunks`` in a row; for each chunk where its ids end, its score, and how much worse the second best is."""
+        if len(self) > CACHED_WORDS:
+            self._forget()
+        places = np.fromiter(map(self.__getitem__, chunks), np.int64, len(chunks))
+        all_ids, ends, scores, gaps = map(np.asarray, (self._ids, self._ends, self._scores, self._gaps))
+        lengths = ends[places + 1] - ends[places]
+        id_ends = np.cumsum(lengths)
+        rows = np.arange(lengths.sum()) + np.repeat(ends[places + 1] - id_ends, lengths)
+        return all_ids[rows], id_ends, scores[places], gaps[places]
+
+
 class Encoder:
     """Segments texts into the pieces of a vocabulary. Texts come back exactly from ``decode``."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._spelled = 2 * min(score for _, score in vocabulary.known.values())
-        self._table = PieceTable(vocabulary.known)
-        self._letters = {text for text in vocabulary.known if len(text) == 1}
-        self._remembered: dict[str, Scored] = {}
+        # Beginnings of pieces are there too, as None, to tell where no longer piece can follow.
+        self._pieces = dict.fromkeys(text[:end] for text in vocabulary.known for end in range(1, len(text)))
+        self._pieces |= {text: ((i,), score) for text, (i, score) in vocabulary.known.items()}
+        self._remembered = _Remembered(self)
 
     def segment(self, chunk: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of a chunk, best first.
@@ -130,104 +111,48 @@ class Encoder:
         The forward pass gives every position the score of the best way to reach it.
         Searching backwards from the end, that is exactly what a partial path
         can still gain at most, so A* pops complete paths in order of their score.
+        Paths are ordered by what they lose against the best one, which is nothing for the best one itself.
         The first ``n`` paths that reach a position from the end are its best ones; no later one is among
         the ``n`` best of all, so it is not followed.
         A character without a piece of its own is spelled in bytes, at a price.
         """
-        known, longest = self.vocabulary.known, self.vocabulary.longest
-        best, arcs = [0.0], [()]
-        for end in range(1, len(chunk) + 1):
-            into = []
-            for start in range(max(0, end - longest), end):
-                piece = known.get(chunk[start:end])
-                if piece:
-                    into.append((start, (piece[0],), piece[1]))
-            if not into or into[-1][0] != end - 1:
-                spelled = tuple(self.vocabulary.single_bytes[b] for b in chunk[end - 1].encode("utf-8"))
-                into.append((end - 1, spelled, self._spelled))
-            best.append(max([best[start] + score for start, _, score in into]))
-            arcs.append(into)
-        found, order, reached = [], 0, [0] * len(best)
-        paths = [(-best[-1], 0, len(chunk), 0.0, None)]
+        find, size = self._pieces.get, len(chunk)
+        best, arcs = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
+        for start in range(size):
+            reached = best[start]
+            for end in range(start + 1, size + 1):
+                piece = find(chunk[start:end], ())
+                if not piece and end == start + 1:
+                    spelled = tuple([self.vocabulary.single_bytes[b] for b in chunk[start].encode("utf-8")])
+                    arcs[end].append((reached + self._spelled, start, spelled))
+                elif piece:
+                    arcs[end].append((reached + piece[1], start, piece[0]))
+                elif piece is not None:
+                    break
+                else:
+                    continue
+                if arcs[end][-1][0] > best[end]:
+                    best[end] = arcs[end][-1][0]
+        found, order, visits = [], 0, [0] * (size + 1)
+        paths = [(0.0, size, 0, None)]
         while paths and len(found) < n:
-            cost, _, place, gained, tail = heapq.heappop(paths)
+            loss, place, _, tail = heapq.heappop(paths)
             if not place:
                 ids = []
                 while tail:
                     ids += tail[0]
                     tail = tail[1]
-                found.append(Segmentation(-cost, tuple(ids)))
+                found.append(Segmentation(best[size] - loss, tuple(ids)))
                 continue
-            reached[place] += 1
-            if reached[place] > n:
+            visits[place] += 1
+            if visits[place] > n:
                 continue
-            for start, ids, score in arcs[place]:
+            loss += best[place]
+            for score, start, ids in arcs[place]:
                 order += 1
-                heapq.heappush(paths, (-(best[start] + gained + score), order, start, gained + score, (ids, tail)))
+                heapq.heappush(paths, (loss - score, start, order, (ids, tail)))
         return found
 
-    def _score_one(self, chunk: str) -> Scored:
-        found = self.segment(chunk, 2)
-        return Scored(found[0].ids, found[0].score, found[0].score - found[1].score if len(found) > 1 else math.inf)
-
-    def _score_equally_long(self, chunks: list[str]) -> list[Scored]:
-        """Best segmentations of chunks of one length, all at once.
-
-        With the best scores from the start to each position and from each
-        position to the end, the best path through any piece is known; the second
-        best path is the best one through a piece that the best path lacks.
-        """
-        length, rows = len(chunks[0]), np.arange(len(chunks))
-        codes = np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32).reshape(-1, length).T.astype(np.uint64)
-        pieces = {}
-        for start in range(length):
-            hashes = np.zeros(len(chunks), np.uint64)
-            for end in range(start + 1, min(length, start + self.vocabulary.longest) + 1):
-                hashes = hashes * PieceTable.FACTOR + codes[end - 1] + np.uint64(1)
-                pieces[start, end] = self._table.find(hashes)
-        scores = {arc: self._table.scores[place] for arc, place in pieces.items()}
-        ahead = np.full((length + 1, len(chunks)), -np.inf)
-        behind, came = ahead.copy(), np.zeros((length + 1, len(chunks)), np.int8)
-        ahead[0] = behind[length] = 0
-        for end in range(1, length + 1):
-            for start in range(max(0, end - self.vocabulary.longest), end):
-                score = ahead[start] + scores[start, end]
-                better = score > ahead[end]
-                ahead[end][better], came[end][better] = score[better], start
-        for start in range(length - 1, -1, -1):
-            for end in range(start + 1, min(length, start + self.vocabulary.longest) + 1):
-                np.maximum(behind[start], scores[start, end] + behind[end], out=behind[start])
-        on_path = np.zeros((length + 1, len(chunks)), bool)
-        ids = [[] for _ in chunks]
-        on_path[length] = True
-        for end in range(length, 0, -1):
-            here = on_path[end]
-            on_path[came[end][here], rows[here]] = True
-        second = np.full(len(chunks), -np.inf)
-        for (start, end), score in scores.items():
-            best = on_path[end] & (came[end] == start)
-            through = ahead[start] + score + behind[end]
-            through[best] = -np.inf
-            np.maximum(second, through, out=second)
-            for row, piece in zip(rows[best].tolist(), self._table.ids[pieces[start, end][best]].tolist()):
-                ids[row].append(piece)
-        gaps = ahead[length] - second
-        return list(map(Scored._make, zip(map(tuple, ids), ahead[length].tolist(), gaps.tolist())))
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Remember the best segmentations of new chunks."""
-        by_length = defaultdict(list)
-        for chunk in chunks:
-            # Long chunks and spelling in bytes are left to the one-by-one search.
-            odd = len(chunk) > BULK_LENGTH or not self._letters.issuperset(chunk)
-            by_length[0 if odd else len(chunk)].append(chunk)
-        for chunk in by_length.pop(0, ()):
-            self._remembered[chunk] = self._score_one(chunk)
-        for same in by_length.values():
-            for start in range(0, len(same), 20_000):
-                part = same[start:start + 20_000]
-                self._remembered.update(zip(part, self._score_equally_long(part)))
-
     def encode(self, texts: list[str]) -> list[tuple[list[int], float, float | None]]:
         """For each text the piece ids of the best segmentation, its score, and the score of the second best.
 
@@ -235,19 +160,16 @@ class Encoder:
         from the best in the one word where that costs least.
         """
         split = [_CHUNK.findall(f" {text}") if text else [] for text in texts]
-        new = set().union(*split)
-        if not new <= self._remembered.keys():
-            if len(self._remembered) + len(new) > CACHED_WORDS:
-                self._remembered.clear()
-            self._learn(new - self._remembered.keys())
-        out = []
-        for chunks in split:
-            if not chunks:
+        chunk_ends = np.cumsum([len(chunks) for chunks in split], dtype=np.int64)
+        ids, id_ends, scores, gaps = self._remembered.look_up(list(chain.from_iterable(split)))
+        out, first, first_id = [], 0, 0
+        for end in chunk_ends.tolist():
+            if end == first:
                 out.append(([], 0.0, None))
                 continue
-            ids, scores, gaps = zip(*map(self._remembered.__getitem__, chunks))
-            total, gap = sum(scores), min(gaps)
-            out.append((list(chain.from_iterable(ids)), total, total - gap if gap < math.inf else None))
+            total, gap, end_id = sum(scores[first:end].tolist()), float(gaps[first:end].min()), int(id_ends[end - 1])
+            out.append((ids[first_id:end_id].tolist(), total, total - gap if gap < math.inf else None))
+            first, first_id = end, end_id
         return out
 
     def n_best(self, text: str, n: int) -> list[Segmentation]:

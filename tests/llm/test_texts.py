@@ -53,6 +53,17 @@ def test_n_best_of_long_and_repetitive_words(encoder):
         assert [s.score for s in encoder.segment(word, 9)] == pytest.approx(sorted(every, reverse=True)[:9])
 
 
+def test_every_distinct_word_is_searched_once(encoder, monkeypatch):
+    fresh, asked = piece_encoding.Encoder(encoder.vocabulary), []
+    monkeypatch.setattr(fresh, "segment", lambda word, n: asked.append(word) or encoder.segment(word, n))
+    got = fresh.encode(["some words, some more", "", "more words"]) + fresh.encode(["more"])
+    assert sorted(asked) == [" more", " some", " words", " words,"]
+    for text, (ids, score, second) in zip(("some words, some more", "", "more words", "more"), got):
+        best, *others = encoder.n_best(text, 2)
+        assert (tuple(ids), score) == (best.ids, pytest.approx(best.score))
+        assert second == (pytest.approx(others[0].score) if others else None)
+
+
 def test_encoding_of_odd_rows(spark):
     rows = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "good day", 5)], "doc_id long, text string, score int")
     got = piece_encoding.encode_documents(rows, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
