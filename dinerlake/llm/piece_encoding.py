@@ -62,7 +62,7 @@ def load_vocabulary(model_path: str) -> Vocabulary:
 
 
 class _Remembered(dict):
-    """Places of chunks in arrays of their best segmentations; a new chunk is searched when it is first asked for."""
+    """Places of chunks in arrays of their best segmentations; new chunks are searched when they are first asked for."""
 
     def __init__(self, encoder: Encoder):
         self._encoder = encoder
@@ -70,27 +70,38 @@ class _Remembered(dict):
 
     def _forget(self) -> None:
         self.clear()
-        # Ids of all chunks in a row and where those of each chunk end; scores, and how much worse the second best is.
-        self._ids, self._ends, self._scores, self._gaps = array("i"), array("q", [0]), array("d"), array("d")
+        self._new = []
+        # Ids of all chunks in a row; by place where those of a chunk start and end, its score, and how much worse the second best is.
+        self._ids, self._starts, self._ends, self._scores, self._gaps = array("i"), array("q"), array("q"), array("d"), array("d")
 
     def __missing__(self, chunk: str) -> int:
-        best, *others = self._encoder.segment(chunk, 2)
-        self._ids.extend(best.ids)
-        self._ends.append(len(self._ids))
-        self._scores.append(best.score)
-        self._gaps.append(best.score - others[0].score if others else math.inf)
+        self._new.append(chunk)
         place = self[chunk] = len(self)
         return place
 
+    def _search(self) -> None:
+        """Find the best segmentations of new chunks, in order: each takes over the lattice of the one before as far as both begin alike."""
+        for values in (self._starts, self._ends, self._scores, self._gaps):
+            values.frombytes(bytes(8 * len(self._new)))
+        for chunk in sorted(self._new):
+            place, (best, *others) = self[chunk], self._encoder.segment(chunk, 2)
+            self._starts[place] = len(self._ids)
+            self._ids.extend(best.ids)
+            self._ends[place] = len(self._ids)
+            self._scores[place] = best.score
+            self._gaps[place] = best.score - others[0].score if others else math.inf
+        self._new.clear()
+
     def look_up(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all ``chunks`` in a row; for each chunk where its ids end, its score, and how much worse the second best is."""
         if len(self) > CACHED_WORDS:
             self._forget()
         places = np.fromiter(map(self.__getitem__, chunks), np.int64, len(chunks))
-        all_ids, ends, scores, gaps = map(np.asarray, (self._ids, self._ends, self._scores, self._gaps))
-        lengths = ends[places + 1] - ends[places]
+        self._search()
+        all_ids, starts, ends, scores, gaps = map(np.asarray, (self._ids, self._starts, self._ends, self._scores, self._gaps))
+        lengths = ends[places] - starts[places]
         id_ends = np.cumsum(lengths)
-        rows = np.arange(lengths.sum()) + np.repeat(ends[places + 1] - id_ends, lengths)
+        rows = np.arange(lengths.sum()) + np.repeat(ends[places] - id_ends, lengths)
         return all_ids[rows], id_ends, scores[places], gaps[places]
 
 
@@ -100,57 +111,80 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self._spelled = 2 * min(score for _, score in vocabulary.known.values())
-        # Beginnings of pieces are there too, as None, to tell where no longer piece can follow.
-        self._pieces = dict.fromkeys(text[:end] for text in vocabulary.known for end in range(1, len(text)))
-        self._pieces |= {text: ((i,), score) for text, (i, score) in vocabulary.known.items()}
+        # Endings of pieces are there too, without ids, to tell where no longer piece can end.
+        self._pieces = dict.fromkeys((text[start:] for text in vocabulary.known for start in range(1, len(text))), (-math.inf, ()))
+        self._pieces |= {text: (score, (i,)) for text, (i, score) in vocabulary.known.items()}
+        self._pieces |= {text: self._in_bytes(text) for text, (_, ids) in self._pieces.items() if len(text) == 1 and not ids}
+        # The lattice of the chunk searched last: for every position the best score, the arcs that end there, and the best of them.
+        self._chunk, self._best, self._arcs, self._best_arcs = "", [0.0], [[]], [None]
         self._remembered = _Remembered(self)
 
+    def _in_bytes(self, character: str) -> tuple[float, tuple[int, ...]]:
+        return self._spelled, tuple([self.vocabulary.single_bytes[b] for b in character.encode("utf-8")])
+
+    def _build_lattice(self, chunk: str) -> None:
+        """Make the lattice that of ``chunk``; positions up to where it differs from the last chunk stay as they are."""
+        find, best, arcs, best_arcs = self._pieces.get, self._best, self._arcs, self._best_arcs
+        same = 0
+        for ours, theirs in zip(chunk, self._chunk):
+            if ours != theirs:
+                break
+            same += 1
+        del best[same + 1:], arcs[same + 1:], best_arcs[same + 1:]
+        self._chunk = chunk
+        for end in range(same + 1, len(chunk) + 1):
+            highest, best_arc, ending = -math.inf, None, []
+            for start in range(end - 1, -1, -1):
+                piece = find(chunk[start:end])
+                if piece is None:
+                    if start < end - 1:
+                        break
+                    piece = self._in_bytes(chunk[start])
+                score, ids = piece
+                if ids:
+                    score += best[start]
+                    arc = score, start, ids
+                    ending.append(arc)
+                    if score >= highest:
+                        highest, best_arc = score, arc
+            best.append(highest)
+            arcs.append(ending)
+            best_arcs.append(best_arc)
+
     def segment(self, chunk: str, n: int) -> list[Segmentation]:
         """The ``n`` best segmentations of a chunk, best first.
 
-        The forward pass gives every position the score of the best way to reach it.
+        The lattice gives every position the score of the best way to reach it.
         Searching backwards from the end, that is exactly what a partial path
         can still gain at most, so A* pops complete paths in order of their score.
         Paths are ordered by what they lose against the best one, which is nothing for the best one itself.
-        The first ``n`` paths that reach a position from the end are its best ones; no later one is among
-        the ``n`` best of all, so it is not followed.
+        A path loses nothing more by the best arc of each position, so it follows those to the start at once, and only
+        the other arcs wait in the queue. None has to wait once the last path wanted is found.
         A character without a piece of its own is spelled in bytes, at a price.
         """
-        find, size = self._pieces.get, len(chunk)
-        best, arcs = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
-        for start in range(size):
-            reached = best[start]
-            for end in range(start + 1, size + 1):
-                piece = find(chunk[start:end], ())
-                if not piece and end == start + 1:
-                    spelled = tuple([self.vocabulary.single_bytes[b] for b in chunk[start].encode("utf-8")])
-                    arcs[end].append((reached + self._spelled, start, spelled))
-                elif piece:
-                    arcs[end].append((reached + piece[1], start, piece[0]))
-                elif piece is not None:
-                    break
-                else:
-                    continue
-                if arcs[end][-1][0] > best[end]:
-                    best[end] = arcs[end][-1][0]
-        found, order, visits = [], 0, [0] * (size + 1)
+        self._build_lattice(chunk)
+        best, arcs, best_arcs, size = self._best, self._arcs, self._best_arcs, len(chunk)
+        found, order = [], 0
         paths = [(0.0, size, 0, None)]
         while paths and len(found) < n:
             loss, place, _, tail = heapq.heappop(paths)
-            if not place:
-                ids = []
-                while tail:
-                    ids += tail[0]
-                    tail = tail[1]
-                found.append(Segmentation(best[size] - loss, tuple(ids)))
-                continue
-            visits[place] += 1
-            if visits[place] > n:
-                continue
-            loss += best[place]
-            for score, start, ids in arcs[place]:
-                order += 1
-                heapq.heappush(paths, (loss - score, start, order, (ids, tail)))
+            more = len(found) < n - 1
+            while place:
+                best_arc = best_arcs[place]
+                if more:
+                    reached = loss + best[place]
+                    for arc in arcs[place]:
+                        if arc is not best_arc:
+                            score, start, ids = arc
+                            order += 1
+                            heapq.heappush(paths, (reached - score, start, order, (ids, tail)))
+                _, place, ids = best_arc
+                tail = ids, tail
+            ids = []
+            while tail:
+                ids += tail[0]
+                tail = tail[1]
+            found.append(Segmentation(best[size] - loss, tuple(ids)))
         return found
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], float, float | None]]:

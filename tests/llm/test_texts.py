@@ -64,6 +64,24 @@ def test_every_distinct_word_is_searched_once(encoder, monkeypatch):
         assert second == (pytest.approx(others[0].score) if others else None)
 
 
+def test_words_that_begin_alike_share_their_lattice(encoder):
+    words = [" strong", " stronger", " strongest", " string", " st漢", " st漢字", "st", "", " strong"]
+    looked_up = []
+
+    class Counted(dict):
+        def get(self, key, default=None):
+            looked_up.append(key)
+            return super().get(key, default)
+
+    shared = piece_encoding.Encoder(encoder.vocabulary)
+    shared._pieces = Counted(shared._pieces)
+    for word in words:
+        assert shared.segment(word, 5) == piece_encoding.Encoder(encoder.vocabulary).segment(word, 5)
+    looked_up.clear()
+    shared.segment(" stronger", 2)
+    assert looked_up and all(" stronger".endswith(key) or " stronge".endswith(key) for key in looked_up)
+
+
 def test_encoding_of_odd_rows(spark):
     rows = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "good day", 5)], "doc_id long, text string, score int")
     got = piece_encoding.encode_documents(rows, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()
